@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ladderflow.operators import book as book_ops
 from ladderflow.operators import depth as depth_ops
+from ladderflow.operators import feed as feed_ops
 from ladderflow.operators import quality, report
 from ladderflow.operators import quotes as quote_ops
+from ladderflow.sources import log as log_source
 from ladderflow.sources.tables import TableStore, output_dir, read_input
 
 log = logging.getLogger(__name__)
@@ -206,3 +208,87 @@ def request_views(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write(rejected.withColumnRenamed("reject_reason", "reason"), "request_rejects")
     book, quote = _book_and_quotes(spark, data_dir)
     return report.request_views(requests, markets, book, quote)
+
+
+# ------------------------------------------------------------------ feed
+
+
+def _frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "feed_frames"), read_input(spark, data_dir, "markets")
+
+
+def parse_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct feed frame parsed once into typed fields."""
+    frames, _ = _frames(spark, data_dir)
+    return feed_ops.parse_frames(frames)
+
+
+def route_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route of every frame; the number of frames per route is stored and logged."""
+    frames, _ = _frames(spark, data_dir)
+    routes = feed_ops.route_frames(feed_ops.parse_frames(frames))
+    store = store_for(spark, data_dir, "route_frames")
+    store.write(routes.groupBy("route").agg(F.count(F.lit(1)).alias("frames")), "route_counts")
+    dropped = store.read("route_counts").filter(F.col("route") == "other").select("frames").first()
+    log.info("feed frames of other types dropped: %d", dropped["frames"] if dropped else 0)
+    return routes
+
+
+def select_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot and update frames of listed markets: the stand-in for the subscription."""
+    frames, markets = _frames(spark, data_dir)
+    return feed_ops.select_products(feed_ops.parse_frames(frames), markets).select("frame_seq", "type", "product_id")
+
+
+def explode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One message per level of each accepted snapshot frame, asks first."""
+    return feed_ops.explode_snapshot(*_frames(spark, data_dir))
+
+
+def explode_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One message per change of each accepted update frame."""
+    return feed_ops.explode_update(*_frames(spark, data_dir))
+
+
+def reject_bad_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames that cannot be flattened, stored as the frame rejects table."""
+    store = store_for(spark, data_dir, "reject_bad_frames")
+    store.write(feed_ops.reject_bad_frames(*_frames(spark, data_dir)), "frame_rejects")
+    return store.read("frame_rejects")
+
+
+def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed frames flattened into level messages and written as the keyed log.
+
+    Stores the messages, the keyed log (``key``, JSON ``value``, ``seq``; each
+    key's records in one file, in seq order) and the rejected frames.
+    """
+    frames, markets = _frames(spark, data_dir)
+    store = store_for(spark, data_dir, "normalize_frames")
+    store.write(feed_ops.normalize_frames(frames, markets), "messages")
+    messages = store.read("messages")
+    store.write(log_source.keyed_layout(feed_ops.encode_value(messages)), "keyed_log")
+    store.write(feed_ops.reject_bad_frames(frames, markets), "frame_rejects")
+    return messages.select(*feed_ops.LOG_MESSAGE_COLUMNS)
+
+
+# ------------------------------------------------------------------- log
+
+
+def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed topic as raw records, one row per distinct record."""
+    return log_source.log_scan(_log(spark, data_dir))
+
+
+def log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rewritten as a keyed log and read back."""
+    store = store_for(spark, data_dir, "log_sink")
+    store.write(log_source.keyed_layout(_log(spark, data_dir).select("key", "value", "seq")), "keyed_log")
+    return store.read("keyed_log").select("seq", "key", "value")
+
+
+def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log compacted to one record per key with old deletes purged, stored as the new log."""
+    store = store_for(spark, data_dir, "compact_log")
+    store.write(log_source.keyed_layout(log_source.compact_log(_log(spark, data_dir))), "level_log")
+    return store.read("level_log").select("seq", "key", "value", "ingested_at")

@@ -265,3 +265,116 @@ SELECT request_id, side, level_rank, price, size, cumulative_size FROM ranked WH
 )
 
 BUILD_MODELS_SQL = QUOTES_SQL
+
+# Frames: copies dropped, parsed once, kept frames classified.
+_FRAME_CTES = r"""
+frames AS (
+    SELECT frame_seq, any_value(received_at) AS received_at, any_value(raw) AS raw FROM feed_frames GROUP BY frame_seq
+),
+objects AS (
+    SELECT *, CASE WHEN json_valid(raw) THEN (CASE WHEN json_type(raw) = 'OBJECT' THEN raw END) END AS js FROM frames
+),
+parsed AS (
+    SELECT frame_seq, received_at, js IS NOT NULL AS valid_json,
+        js->>'$.type' AS type, js->>'$.product_id' AS product_id, js->>'$.time' AS time,
+        from_json(js->'$.bids', '[["VARCHAR"]]') AS bids,
+        from_json(js->'$.asks', '[["VARCHAR"]]') AS asks,
+        from_json(js->'$.changes', '[["VARCHAR"]]') AS changes
+    FROM objects
+),
+kept AS (
+    SELECT * FROM parsed
+    WHERE valid_json AND type IN ('snapshot', 'l2update') AND product_id IN (SELECT product_id FROM markets)
+),
+classified AS (
+    SELECT *, CASE
+        WHEN time IS NULL THEN 'missing_time'
+        WHEN NOT regexp_full_match(time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z')
+             OR try_strptime(substr(time, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NULL THEN 'bad_time'
+        WHEN type = 'snapshot' AND (
+             len(list_filter(coalesce(asks, []::VARCHAR[][]), lambda e: coalesce(len(e), -1) < 2)) > 0
+             OR len(list_filter(coalesce(bids, []::VARCHAR[][]), lambda e: coalesce(len(e), -1) < 2)) > 0) THEN 'short_entry'
+        WHEN type = 'l2update'
+             AND len(list_filter(coalesce(changes, []::VARCHAR[][]), lambda e: coalesce(len(e), -1) < 3)) > 0 THEN 'short_entry'
+    END AS reason
+    FROM kept
+),
+entry_lists AS (
+    SELECT frame_seq, type, product_id, time,
+        CASE WHEN type = 'snapshot' THEN list_concat(
+                list_transform(coalesce(asks, []::VARCHAR[][]), lambda e: {'side': 'sell', 'price': e[1], 'size': e[2]}),
+                list_transform(coalesce(bids, []::VARCHAR[][]), lambda e: {'side': 'buy', 'price': e[1], 'size': e[2]}))
+             ELSE list_transform(coalesce(changes, []::VARCHAR[][]), lambda e: {'side': e[1], 'price': e[2], 'size': e[3]})
+        END AS entries
+    FROM classified WHERE reason IS NULL
+),
+unnested AS (
+    SELECT frame_seq, type, product_id, time, unnest(entries) AS entry, generate_subscripts(entries, 1) AS pos
+    FROM entry_lists
+),
+messages AS (
+    SELECT frame_seq, CAST(pos - 1 AS INTEGER) AS position, type AS message_type,
+        product_id || '-' || entry.side || '-' || entry.price AS message_key,
+        product_id, entry.side AS side, entry.price AS price, entry.size AS size,
+        substr(time, 1, 10) || ' ' || substr(time, 12, 8) AS message_created_at_utc
+    FROM unnested
+)"""
+
+PARSE_FRAMES_SQL = "WITH " + _FRAME_CTES + "\nSELECT * FROM parsed"
+
+ROUTE_FRAMES_SQL = (
+    "WITH "
+    + _FRAME_CTES
+    + """
+SELECT frame_seq, type, CASE
+    WHEN NOT valid_json OR type IS NULL THEN 'unreadable'
+    WHEN type = 'snapshot' THEN 'snapshot'
+    WHEN type = 'l2update' THEN 'update'
+    WHEN type = 'subscriptions' THEN 'ack'
+    ELSE 'other' END AS route
+FROM parsed"""
+)
+
+SELECT_PRODUCTS_SQL = "WITH " + _FRAME_CTES + "\nSELECT frame_seq, type, product_id FROM kept"
+
+EXPLODE_SNAPSHOT_SQL = "WITH " + _FRAME_CTES + "\nSELECT * FROM messages WHERE message_type = 'snapshot'"
+
+EXPLODE_UPDATE_SQL = "WITH " + _FRAME_CTES + "\nSELECT * FROM messages WHERE message_type = 'l2update'"
+
+REJECT_BAD_FRAMES_SQL = (
+    "WITH "
+    + _FRAME_CTES
+    + """
+SELECT p.frame_seq, 'invalid_json' AS reason, f.raw FROM parsed p JOIN frames f USING (frame_seq) WHERE NOT p.valid_json
+UNION ALL
+SELECT c.frame_seq, c.reason, f.raw FROM classified c JOIN frames f USING (frame_seq) WHERE c.reason IS NOT NULL"""
+)
+
+NORMALIZE_FRAMES_SQL = (
+    "WITH "
+    + _FRAME_CTES
+    + """
+SELECT frame_seq * 16777216 + position AS seq, encode(message_key) AS key,
+    message_type, message_key, product_id, side, price, size, message_created_at_utc
+FROM messages"""
+)
+
+LOG_SCAN_SQL = "SELECT DISTINCT seq, key, value, partition, ingested_at FROM level_log"
+
+LOG_SINK_SQL = "SELECT DISTINCT seq, key, value FROM level_log"
+
+# Each key's last record, except deletes older than an hour before the newest record.
+COMPACT_LOG_SQL = r"""
+WITH latest AS (
+    SELECT seq, key, value, ingested_at FROM level_log
+    QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1
+),
+texts AS (SELECT *, try(decode(value)) AS txt FROM latest),
+objects AS (
+    SELECT *, CASE WHEN json_valid(txt) THEN (CASE WHEN json_type(txt) = 'OBJECT' THEN txt END) END AS js FROM texts
+),
+newest AS (SELECT max(ingested_at) AS t FROM level_log)
+SELECT seq, key, value, ingested_at FROM objects, newest
+WHERE NOT coalesce(
+    (value IS NULL OR coalesce(try_cast(js->>'$.size' AS DOUBLE) = 0, false)) AND ingested_at < newest.t - INTERVAL 1 HOUR,
+    false)"""

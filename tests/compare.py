@@ -22,6 +22,10 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 def _norm(value, digits: int):
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v, digits) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"

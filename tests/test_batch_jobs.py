@@ -28,6 +28,16 @@ CASES = {
     "depth_by_offset": ref.DEPTH_BY_OFFSET_SQL,
     "market_view": ref.MARKET_VIEW_SQL,
     "request_views": ref.REQUEST_VIEWS_SQL,
+    "parse_frames": ref.PARSE_FRAMES_SQL,
+    "route_frames": ref.ROUTE_FRAMES_SQL,
+    "select_products": ref.SELECT_PRODUCTS_SQL,
+    "explode_snapshot": ref.EXPLODE_SNAPSHOT_SQL,
+    "explode_update": ref.EXPLODE_UPDATE_SQL,
+    "reject_bad_frames": ref.REJECT_BAD_FRAMES_SQL,
+    "normalize_frames": ref.NORMALIZE_FRAMES_SQL,
+    "log_scan": ref.LOG_SCAN_SQL,
+    "log_sink": ref.LOG_SINK_SQL,
+    "compact_log": ref.COMPACT_LOG_SQL,
 }
 
 
@@ -37,5 +47,5 @@ def test_job_matches_reference_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, data_dir)
     n = assert_same_rows(df, CASES[name], data_dir)
-    if name in ("order_book", "quotes", "depth_curve", "binned_depth", "latest_by_key"):
+    if name in ("order_book", "quotes", "depth_curve", "binned_depth", "latest_by_key", "normalize_frames"):
         assert n > 0
