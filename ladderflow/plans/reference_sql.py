@@ -378,3 +378,8 @@ SELECT seq, key, value, ingested_at FROM objects, newest
 WHERE NOT coalesce(
     (value IS NULL OR coalesce(try_cast(js->>'$.size' AS DOUBLE) = 0, false)) AND ingested_at < newest.t - INTERVAL 1 HOUR,
     false)"""
+
+# The final upsert state of the log stream: every key, deletes included.
+STREAM_UPSERT_SQL = """
+SELECT key, seq, value FROM level_log
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1"""

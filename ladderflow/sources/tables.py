@@ -36,14 +36,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for outputs and stream checkpoints.
+    """Shared folder for stored tables and stream checkpoints.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
     which a cluster points at shared storage that survives executor loss.
+    Without one, the session's table warehouse folder is used, which is
+    where a cluster keeps its tables.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_ladderflow"
     return root.rstrip("/")
 
 

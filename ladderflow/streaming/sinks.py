@@ -1,0 +1,160 @@
+"""Exactly-once table sinks for ``foreachBatch``.
+
+A stream keeps its tables under one folder. Each trigger writes new files
+into version folders of its own and records them in a per-table manifest;
+the trigger is then committed in the stream's commit log. Readers consider
+only committed triggers, so they never see half a trigger, and a replayed
+batch id finds its work already recorded and writes nothing again. No
+existing file is ever rewritten or deleted.
+
+Two kinds of table:
+
+* append tables (a log, a rejects output): every trigger adds rows;
+* partitioned tables (the book, quotes): a trigger replaces whole
+  partitions -- one market each -- and leaves the others as they were.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_MANIFEST = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("part", T.StringType()),
+    ]
+)
+_TRIGGERS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("committed_at", T.TimestampNTZType())])
+
+VERSION_COLUMN = "_version"
+PART_COLUMN = "_part"
+
+
+class StreamTables:
+    """The tables one stream maintains, with their manifests and commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- reading the logs ---------------------------------------------
+    def _read_or_none(self, path: str, schema: T.StructType) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+                return None
+            raise
+
+    def _triggers(self) -> DataFrame | None:
+        return self._read_or_none(f"{self.root}/_triggers", _TRIGGERS)
+
+    def _manifest(self, table: str) -> DataFrame | None:
+        return self._read_or_none(f"{self.root}/{table}/_manifest", _MANIFEST)
+
+    def is_committed(self, batch_id: int) -> bool:
+        triggers = self._triggers()
+        return triggers is not None and triggers.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def has_batch(self, table: str, batch_id: int) -> bool:
+        manifest = self._manifest(table)
+        return manifest is not None and manifest.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def commit(self, batch_id: int) -> None:
+        row = self.spark.createDataFrame([(batch_id,)], "batch_id long").withColumn("committed_at", F.localtimestamp())
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_triggers")
+
+    # -- writing ------------------------------------------------------
+    def _write_version(self, table: str, df: DataFrame) -> str:
+        version = uuid.uuid4().hex
+        df.withColumn(VERSION_COLUMN, F.lit(version)).write.mode("errorifexists").parquet(
+            f"{self.root}/{table}/v-{version}"
+        )
+        return version
+
+    def append(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Add ``df`` to an append table as the rows of ``batch_id`` (once)."""
+        if self.has_batch(table, batch_id):
+            return
+        version = self._write_version(table, df)
+        self.spark.createDataFrame([(batch_id, version, None)], _MANIFEST).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/{table}/_manifest"
+        )
+
+    def replace_parts(self, table: str, df: DataFrame, part: str, touched: DataFrame, batch_id: int) -> None:
+        """Replace the partitions ``touched`` (a one-column DataFrame of part values).
+
+        ``df`` holds the new rows of exactly those partitions; a touched part
+        without rows becomes empty. Nothing is written twice for a batch id.
+        """
+        if self.has_batch(table, batch_id):
+            return
+        version = self._write_version(table, df.withColumn(PART_COLUMN, F.col(part).cast("string")))
+        entries = touched.select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(version).alias("version"),
+            F.col(touched.columns[0]).cast("string").alias("part"),
+        ).distinct()
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/{table}/_manifest")
+
+    # -- reading tables -----------------------------------------------
+    def _committed_entries(self, table: str, pending: int | None = None) -> DataFrame | None:
+        """Manifest rows of committed triggers, plus those of ``pending`` if given.
+
+        A trigger reads its own writes through ``pending`` before it commits.
+        """
+        manifest, triggers = self._manifest(table), self._triggers()
+        if manifest is None:
+            return None
+        own = manifest.filter(F.col("batch_id") == F.lit(pending if pending is not None else -1))
+        if triggers is None:
+            return own
+        return manifest.join(triggers.select("batch_id"), on="batch_id", how="left_semi").unionByName(own)
+
+    def _read_versions(self, table: str, entries: DataFrame, schema: T.StructType) -> DataFrame:
+        versions = [r["version"] for r in entries.select("version").distinct().collect()]
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType(
+            schema.fields + [T.StructField(PART_COLUMN, T.StringType()), T.StructField(VERSION_COLUMN, T.StringType())]
+        )
+        paths = [f"{self.root}/{table}/v-{v}" for v in versions]
+        return self.spark.read.schema(full).parquet(*paths)
+
+    def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
+        """All committed rows of an append table."""
+        entries = self._committed_entries(table)
+        if entries is None:
+            return self.spark.createDataFrame([], schema)
+        per_batch = entries.groupBy("batch_id").agg(F.max("version").alias("version"))
+        rows = self._read_versions(table, per_batch, T.StructType([f for f in schema.fields if f.name != PART_COLUMN]))
+        return rows.join(per_batch.select(F.col("version").alias(VERSION_COLUMN)), on=VERSION_COLUMN, how="left_semi").select(
+            *schema.fieldNames()
+        )
+
+    def current_entries(self, table: str, pending: int | None = None) -> DataFrame | None:
+        """The version holding each partition's newest committed rows."""
+        entries = self._committed_entries(table, pending)
+        if entries is None:
+            return None
+        newest = Window.partitionBy("part").orderBy(F.col("batch_id").desc(), F.col("version").desc())
+        return entries.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).drop("_n")
+
+    def read_current(self, table: str, schema: T.StructType, pending: int | None = None) -> DataFrame:
+        """Current rows of a partitioned table: each partition as last replaced."""
+        entries = self.current_entries(table, pending)
+        if entries is None:
+            return self.spark.createDataFrame([], schema)
+        rows = self._read_versions(table, entries, schema)
+        keep = entries.select(F.col("part").alias(PART_COLUMN), F.col("version").alias(VERSION_COLUMN))
+        matched = rows.join(
+            keep,
+            on=rows[PART_COLUMN].eqNullSafe(keep[PART_COLUMN]) & (rows[VERSION_COLUMN] == keep[VERSION_COLUMN]),
+            how="left_semi",
+        )
+        return matched.select(*schema.fieldNames())
