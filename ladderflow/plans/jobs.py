@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ladderflow.operators import book as book_ops
 from ladderflow.operators import depth as depth_ops
 from ladderflow.operators import feed as feed_ops
+from ladderflow.operators import history
 from ladderflow.operators import quality, report
 from ladderflow.operators import quotes as quote_ops
 from ladderflow.sources import log as log_source
@@ -292,3 +293,11 @@ def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, data_dir, "compact_log")
     store.write(log_source.keyed_layout(log_source.compact_log(_log(spark, data_dir))), "level_log")
     return store.read("level_log").select("seq", "key", "value", "ingested_at")
+
+
+# --------------------------------------------------------------- history
+
+
+def quote_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log position at which a market's best bid or offer price or size changed."""
+    return history.quote_changes(_log(spark, data_dir))

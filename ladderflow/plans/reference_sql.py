@@ -383,3 +383,75 @@ WHERE NOT coalesce(
 STREAM_UPSERT_SQL = """
 SELECT key, seq, value FROM level_log
 QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1"""
+
+# Top-of-book history by brute force: the best levels alive at every
+# position where a level version of the market starts or ends.
+QUOTE_CHANGES_SQL = r"""
+WITH records AS (SELECT DISTINCT seq, key, value FROM level_log),
+texts AS (SELECT key, seq, value, try(decode(value)) AS txt FROM records),
+objects AS (
+    SELECT *, CASE WHEN json_valid(txt) THEN (CASE WHEN json_type(txt) = 'OBJECT' THEN txt END) END AS js FROM texts
+),
+fields AS (
+    SELECT key, seq, value, txt, js,
+        js->>'$.message_key' AS message_key, js->>'$.product_id' AS product_id, js->>'$.side' AS side,
+        js->>'$.price' AS price_text, js->>'$.size' AS size_text, js->>'$.message_created_at_utc' AS time_text
+    FROM objects
+),
+decoded AS (
+    SELECT *, try_cast(price_text AS DOUBLE) AS price, try_cast(size_text AS DOUBLE) AS size,
+        CASE WHEN regexp_full_match(time_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+             THEN try_strptime(time_text, '%Y-%m-%d %H:%M:%S') END AS created
+    FROM fields
+),
+classified AS (
+    SELECT *, value IS NOT NULL AND txt IS NOT NULL AND js IS NOT NULL
+        AND NOT (price_text IS NOT NULL AND price IS NULL)
+        AND NOT (size_text IS NOT NULL AND size IS NULL)
+        AND NOT (time_text IS NOT NULL AND created IS NULL)
+        AND size <> 0 AS live
+    FROM decoded
+),
+versions AS (
+    SELECT *, lead(seq) OVER (PARTITION BY key ORDER BY seq) AS end_seq FROM classified
+),
+alive AS (SELECT * FROM versions WHERE live AND side IN ('buy', 'sell')),
+events AS (
+    SELECT product_id, seq FROM alive
+    UNION
+    SELECT product_id, end_seq FROM alive WHERE end_seq IS NOT NULL
+),
+candidates AS (
+    SELECT e.product_id, e.seq, v.side, v.price, v.size,
+        row_number() OVER (
+            PARTITION BY e.product_id, e.seq, v.side
+            ORDER BY CASE WHEN v.side = 'buy' THEN -v.price ELSE v.price END ASC NULLS LAST,
+                     v.message_key ASC NULLS LAST, v.size
+        ) AS rn
+    FROM events e JOIN alive v ON v.product_id IS NOT DISTINCT FROM e.product_id
+        AND v.seq <= e.seq AND (v.end_seq IS NULL OR v.end_seq > e.seq)
+),
+best AS (
+    SELECT product_id, seq,
+        max(CASE WHEN side = 'buy' THEN price END) AS nbb_price,
+        max(CASE WHEN side = 'buy' THEN size END) AS nbb_size,
+        max(CASE WHEN side = 'sell' THEN price END) AS nbo_price,
+        max(CASE WHEN side = 'sell' THEN size END) AS nbo_size
+    FROM candidates WHERE rn = 1 GROUP BY product_id, seq
+),
+timeline AS (
+    SELECT e.product_id, e.seq, b.nbb_price, b.nbb_size, b.nbo_price, b.nbo_size
+    FROM events e LEFT JOIN best b ON b.product_id IS NOT DISTINCT FROM e.product_id AND b.seq = e.seq
+),
+compared AS (
+    SELECT *,
+        lag(nbb_price) OVER w AS p1, lag(nbb_size) OVER w AS p2, lag(nbo_price) OVER w AS p3, lag(nbo_size) OVER w AS p4,
+        row_number() OVER w AS n
+    FROM timeline WINDOW w AS (PARTITION BY product_id ORDER BY seq)
+)
+SELECT product_id, seq, nbb_price, nbb_size, nbo_price, nbo_size,
+    (nbb_price + nbo_price) / 2 AS nbbo_midpoint, nbo_price - nbb_price AS nbbo_spread
+FROM compared
+WHERE (n = 1 AND NOT (nbb_price IS NULL AND nbb_size IS NULL AND nbo_price IS NULL AND nbo_size IS NULL))
+   OR (n > 1 AND (nbb_price IS DISTINCT FROM p1 OR nbb_size IS DISTINCT FROM p2
+                  OR nbo_price IS DISTINCT FROM p3 OR nbo_size IS DISTINCT FROM p4))"""
