@@ -64,9 +64,16 @@ def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("message_rejects")
 
 
-def _store_book(store: TableStore, log_df: DataFrame) -> None:
-    """Store the book (partitioned by market), its rejects and both checks' failures."""
+def _store_book(store: TableStore, log_df: DataFrame, keep: bool = False) -> DataFrame | None:
+    """Store the book (partitioned by market), its rejects and both checks' failures.
+
+    The log is compacted and decoded once and kept while its outputs are
+    written. The checks run on that kept book, which holds exactly the rows
+    stored. With ``keep`` the kept book is returned for further tables and
+    the caller unpersists it.
+    """
     decoded = book_ops.decode_values(book_ops.latest_by_key(log_df)).persist(StorageLevel.MEMORY_AND_DISK)
+    book = book_ops.book_from_decoded(decoded)
     try:
         store.write(
             decoded.filter(F.col("reject_reason").isNotNull()).select(
@@ -74,13 +81,21 @@ def _store_book(store: TableStore, log_df: DataFrame) -> None:
             ),
             "message_rejects",
         )
-        store.write(book_ops.book_from_decoded(decoded), "book", partition_by=["product_id"])
-    finally:
+        # Rebalancing on the partition column gives few files per market while
+        # adaptive execution still splits a market too large for one writer.
+        store.write(book.hint("rebalance", "product_id"), "book", partition_by=["product_id"])
+        _store_checks(store, book)
+    except Exception:
         decoded.unpersist()
-    _store_checks(store, store.read("book"))
+        raise
+    if keep:
+        return book
+    decoded.unpersist()
+    return None
 
 
 def _store_checks(store: TableStore, book: DataFrame) -> DataFrame:
+    """Store each book check's failures as its own table; return them labelled."""
     for name, failures in quality.book_checks(book).items():
         store.write(failures, f"failures_{name}")
     return quality.label_failures({name: store.read(f"failures_{name}") for name in quality.book_checks(book)})
@@ -117,17 +132,18 @@ def quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store book, best levels and quotes, run both book checks, keep failures.
 
-    Each later table is derived from the stored one before it, so the log is
-    compacted once. A rerun commits new versions that replace the old ones.
+    The log is compacted and decoded once; every table comes from that one
+    version of the book. A rerun commits new versions that replace the old.
     """
     store = store_for(spark, data_dir, "build_models")
-    _store_book(store, _log(spark, data_dir))
-    top = quote_ops.top_of_book(store.read("book")).persist(StorageLevel.MEMORY_AND_DISK)
+    book = _store_book(store, _log(spark, data_dir), keep=True)
     try:
+        top = quote_ops.top_of_book(book).persist(StorageLevel.MEMORY_AND_DISK)
         store.write(quote_ops.best_levels_from_top(top), "best_levels")
         store.write(quote_ops.quotes_from_top(top), "quotes")
-    finally:
         top.unpersist()
+    finally:
+        book.unpersist()
     return store.read("quotes")
 
 

@@ -49,6 +49,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the stored layout (tables, manifests, stream state). Outputs
+# of another layout live in another folder, so a stream never resumes from
+# a checkpoint it cannot read.
+LAYOUT_VERSION = 2
+
+
 def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Output folder of ``job`` for the input tables in ``data_dir``.
 
@@ -57,7 +63,7 @@ def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
     leaf = data_dir.rstrip("/").rsplit("/", 1)[-1] or "data"
-    return f"{work_root(spark)}/ladderflow/{leaf}-{tag}/{job}"
+    return f"{work_root(spark)}/ladderflow/layout-{LAYOUT_VERSION}/{leaf}-{tag}/{job}"
 
 
 _COMMIT_SCHEMA = T.StructType(
