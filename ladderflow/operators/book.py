@@ -62,7 +62,12 @@ def decode_values(upserts: DataFrame) -> DataFrame:
     failure. Input columns are kept.
     """
     text = utf8_text(F.col("value"))
-    decoded = upserts.withColumn("_text", text).withColumn("_msg", parse_object(F.col("_text"), LEVEL_PAYLOAD))
+    # The parse sits inside a generator so that it runs once per value: a
+    # plain projection would be copied into every filter on its fields.
+    decoded = upserts.select(
+        *upserts.columns,
+        F.inline(F.array(F.struct(text.alias("_text"), parse_object(text, LEVEL_PAYLOAD).alias("_msg")))),
+    )
     msg = F.col("_msg")
     price = msg["price"].try_cast("double")
     size = msg["size"].try_cast("double")
