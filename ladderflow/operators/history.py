@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from ladderflow.functions.prices import SIDES
 from ladderflow.operators.book import decode_values
+from ladderflow.sources.tables import checkpointed
 
 # Version starts and ends replayed together per market and seq range.
 DEFAULT_EVENTS_PER_RANGE = 200_000
@@ -81,12 +82,21 @@ def level_versions(log: DataFrame, per_chunk: int = DEFAULT_EVENTS_PER_RANGE) ->
     ``start`` (the record's seq) and ``end`` (the seq of the key's next
     record, NULL while it is still the latest).
     """
-    records = decode_values(log.dropDuplicates(["seq"]).select("key", "seq", "value"))
-    live = F.col("value").isNotNull() & F.col("reject_reason").isNull() & (F.col("size") != 0)
-    records = records.select("key", "seq", live.alias("live"), "product_id", "side", "price", "size", "message_key")
-    stats = _chunk_width(records, per_chunk)
+    stats = _chunk_width(log.select("seq"), per_chunk)
     lo, width = stats.select("lo").scalar(), stats.select("width").scalar()
-    chunked = records.withColumn("chunk", F.floor((F.col("seq") - lo) / width))
+    # One shuffle on (key, seq chunk) serves the removal of copies (which
+    # share key and seq), the per-chunk window and the per-chunk aggregate.
+    records = (
+        log.select("key", "seq", "value")
+        .withColumn("chunk", F.floor((F.col("seq") - lo) / width))
+        .repartition("key", "chunk")
+        .dropDuplicates(["key", "chunk", "seq"])
+    )
+    decoded = decode_values(records)
+    live = F.col("value").isNotNull() & F.col("reject_reason").isNull() & (F.col("size") != 0)
+    chunked = decoded.select(
+        "key", "chunk", "seq", live.alias("live"), "product_id", "side", "price", "size", "message_key"
+    )
     in_chunk = Window.partitionBy("key", "chunk").orderBy("seq")
     chunked = chunked.withColumn("next_in_chunk", F.lead("seq").over(in_chunk))
     firsts = chunked.groupBy("key", "chunk").agg(F.min("seq").alias("first_seq"))
@@ -170,7 +180,8 @@ def _emit(out, product, seq, q, previous):
 
 def quote_changes(log: DataFrame, per_range: int = DEFAULT_EVENTS_PER_RANGE) -> DataFrame:
     """Every (market, seq) at which best bid or ask price or size changed."""
-    versions = level_versions(log, per_range).filter(F.col("side").isin(*SIDES))
+    # Read by four branches below, so computed once and checkpointed.
+    versions = checkpointed(level_versions(log, per_range).filter(F.col("side").isin(*SIDES)))
     versions = versions.withColumn("vid", F.col("start"))
     starts = versions.select("product_id", F.col("start").alias("seq"))
     ends = versions.filter(F.col("end").isNotNull()).select("product_id", F.col("end").alias("seq"))

@@ -55,6 +55,19 @@ def work_root(spark: SparkSession) -> str:
 LAYOUT_VERSION = 2
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder.
+
+    For intermediates read by several branches of a plan: the lineage is cut
+    and the rows live on shared storage, so a lost executor does not force
+    recomputation from the source.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{work_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Output folder of ``job`` for the input tables in ``data_dir``.
 
