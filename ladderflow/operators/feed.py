@@ -7,8 +7,9 @@ message key is ``PRODUCT-SIDE-PRICE``. Position ``p`` of a message within its
 frame orders the log: ``seq = frame_seq * 2**24 + p``.
 
 Both frame kinds are flattened by one generator over one array of entries,
-so flattening is a single narrow stage; the only shuffle is the removal of
-copied frames.
+so flattening is a single narrow stage where the frames are read. Copied
+frames are removed on narrow columns afterwards (or, for the keyed log, in
+the sink's own shuffle on the key), so raw frames are never shuffled.
 """
 
 from __future__ import annotations
@@ -39,13 +40,19 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
     return frames.dropDuplicates(["frame_seq"])
 
 
-def parse_frames(frames: DataFrame) -> DataFrame:
-    """Each distinct frame parsed into typed fields; prices and sizes stay text.
+def parse_raw(frames: DataFrame) -> DataFrame:
+    """Every frame row parsed once, copies included, with ``raw`` kept.
 
-    ``valid_json`` is true when ``raw`` is a JSON object; otherwise every
-    parsed column is NULL.
+    Copies are removed later by each operator on the narrowest columns it
+    needs, so whole frames are never shuffled just to drop copies. The parse
+    sits inside a generator so that filters on its fields do not repeat it.
     """
-    parsed = distinct_frames(frames).withColumn("_f", parse_object(F.col("raw"), FRAME_PAYLOAD))
+    parsed = frames.select(
+        "frame_seq",
+        "received_at",
+        "raw",
+        F.inline(F.array(F.struct(parse_object(F.col("raw"), FRAME_PAYLOAD).alias("_f")))),
+    )
     ok = is_object(F.col("_f"))
 
     def field(name: str) -> Column:
@@ -54,13 +61,23 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     return parsed.select(
         "frame_seq",
         "received_at",
+        "raw",
         F.coalesce(ok, F.lit(False)).alias("valid_json"),
         *[field(n) for n in ("type", "product_id", "time", "bids", "asks", "changes")],
     )
 
 
-def route_frames(parsed: DataFrame) -> DataFrame:
-    """``snapshot``, ``update``, ``ack``, ``other`` or ``unreadable`` per frame, by type."""
+def parse_frames(frames: DataFrame) -> DataFrame:
+    """Each distinct frame parsed into typed fields; prices and sizes stay text.
+
+    ``valid_json`` is true when ``raw`` is a JSON object; otherwise every
+    parsed column is NULL.
+    """
+    return parse_raw(distinct_frames(frames)).drop("raw")
+
+
+def route_frames(frames: DataFrame) -> DataFrame:
+    """``snapshot``, ``update``, ``ack``, ``other`` or ``unreadable`` per distinct frame, by type."""
     t = F.col("type")
     route = (
         F.when(~F.col("valid_json") | t.isNull(), F.lit("unreadable"))
@@ -69,11 +86,11 @@ def route_frames(parsed: DataFrame) -> DataFrame:
         .when(t == ACK, F.lit("ack"))
         .otherwise(F.lit("other"))
     )
-    return parsed.select("frame_seq", "type", route.alias("route"))
+    return parse_raw(frames).select("frame_seq", "type", route.alias("route")).dropDuplicates(["frame_seq"])
 
 
-def select_products(parsed: DataFrame, markets: DataFrame) -> DataFrame:
-    """Snapshot and update frames of listed markets (exact product id match).
+def _listed(parsed: DataFrame, markets: DataFrame) -> DataFrame:
+    """Parsed snapshot and update frames whose product id is a listed market.
 
     The market list is a small dimension table; Spark broadcasts it on its
     file size, so the frames are not shuffled for this filter.
@@ -84,11 +101,16 @@ def select_products(parsed: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+def select_products(frames: DataFrame, markets: DataFrame) -> DataFrame:
+    """Distinct snapshot and update frames of listed markets (exact product id match)."""
+    return _listed(parse_raw(frames), markets).select("frame_seq", "type", "product_id").dropDuplicates(["frame_seq"])
+
+
 def _has_short_entry(entries: Column, min_items: int) -> Column:
     return F.coalesce(F.exists(entries, lambda e: F.coalesce(F.size(e), F.lit(-1)) < min_items), F.lit(False))
 
 
-def frame_reject_reason(kept: DataFrame) -> Column:
+def frame_reject_reason() -> Column:
     """First failing test of a kept frame, NULL when it can be flattened."""
     snapshot = F.col("type") == SNAPSHOT
     short = F.when(
@@ -103,25 +125,24 @@ def frame_reject_reason(kept: DataFrame) -> Column:
 
 def classify_frames(parsed: DataFrame, markets: DataFrame) -> DataFrame:
     """Kept frames with ``reject_reason`` (NULL when the frame can be flattened)."""
-    return select_products(parsed, markets).withColumn("reject_reason", frame_reject_reason(parsed))
+    return _listed(parsed, markets).withColumn("reject_reason", frame_reject_reason())
 
 
 def reject_bad_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
-    """Frames that cannot be flattened, with the first reason and the raw text.
+    """Distinct frames that cannot be flattened, with the first reason and the raw text.
 
     Non-JSON frames are rejected whatever they are; other tests apply only to
     snapshot and update frames of listed markets. Other frames are dropped,
-    not rejected.
+    not rejected. Only the (few) rejected rows are shuffled to drop copies.
     """
-    distinct = distinct_frames(frames)
-    parsed = parse_frames(distinct)
-    unreadable = parsed.filter(~F.col("valid_json")).select("frame_seq", F.lit("invalid_json").alias("reason"))
+    parsed = parse_raw(frames)
+    unreadable = parsed.filter(~F.col("valid_json")).select("frame_seq", F.lit("invalid_json").alias("reason"), "raw")
     failing = (
         classify_frames(parsed, markets)
         .filter(F.col("reject_reason").isNotNull())
-        .select("frame_seq", F.col("reject_reason").alias("reason"))
+        .select("frame_seq", F.col("reject_reason").alias("reason"), "raw")
     )
-    return unreadable.unionByName(failing).join(distinct.select("frame_seq", "raw"), on="frame_seq", how="inner")
+    return unreadable.unionByName(failing).dropDuplicates(["frame_seq"])
 
 
 def _entries() -> Column:
@@ -162,19 +183,20 @@ def flatten_frames(accepted: DataFrame) -> DataFrame:
 
 
 def accepted_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
-    return classify_frames(parse_frames(frames), markets).filter(F.col("reject_reason").isNull())
+    """Parsed frames that flatten, copies included."""
+    return classify_frames(parse_raw(frames), markets).filter(F.col("reject_reason").isNull())
 
 
 def explode_snapshot(frames: DataFrame, markets: DataFrame) -> DataFrame:
     """One message per ask then bid of every accepted snapshot frame."""
     accepted = accepted_frames(frames, markets).filter(F.col("type") == SNAPSHOT)
-    return flatten_frames(accepted).select(*MESSAGE_COLUMNS)
+    return flatten_frames(accepted).dropDuplicates(["frame_seq", "position"]).select(*MESSAGE_COLUMNS)
 
 
 def explode_update(frames: DataFrame, markets: DataFrame) -> DataFrame:
     """One message per change of every accepted update frame, in list order."""
     accepted = accepted_frames(frames, markets).filter(F.col("type") == UPDATE)
-    return flatten_frames(accepted).select(*MESSAGE_COLUMNS)
+    return flatten_frames(accepted).dropDuplicates(["frame_seq", "position"]).select(*MESSAGE_COLUMNS)
 
 
 def to_log_messages(messages: DataFrame) -> DataFrame:
@@ -186,15 +208,28 @@ def to_log_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
-    """Level messages of all accepted frames, keyed and positioned for the log."""
+def log_messages(frames: DataFrame, markets: DataFrame) -> DataFrame:
+    """Level messages of all accepted frames, keyed and positioned for the log.
+
+    A copied frame yields its messages again with the same ``seq``; a keyed
+    log sink drops them inside its own shuffle on the key.
+    """
     return to_log_messages(flatten_frames(accepted_frames(frames, markets))).select(*LOG_MESSAGE_COLUMNS)
 
 
-def encode_value(messages: DataFrame) -> DataFrame:
-    """``key, value, seq`` records: the value is the UTF-8 JSON of the seven text fields.
+def normalize_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
+    """Distinct level messages of all accepted frames, keyed and positioned for the log."""
+    return log_messages(frames, markets).dropDuplicates(["seq"])
+
+
+def message_value() -> Column:
+    """Log value of a message: the UTF-8 JSON of its seven text fields.
 
     Null fields are written as JSON nulls, so every record names all seven.
     """
-    payload = F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false"})
-    return messages.select("key", F.encode(payload, "UTF-8").alias("value"), "seq")
+    return F.encode(F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false"}), "UTF-8")
+
+
+def encode_value(messages: DataFrame) -> DataFrame:
+    """``key, value, seq`` log records of messages."""
+    return messages.select("key", message_value().alias("value"), "seq")

@@ -243,8 +243,9 @@ def parse_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route of every frame; the number of frames per route is stored and logged."""
     frames, _ = _frames(spark, data_dir)
-    routes = feed_ops.route_frames(feed_ops.parse_frames(frames))
     store = store_for(spark, data_dir, "route_frames")
+    store.write(feed_ops.route_frames(frames), "routes")
+    routes = store.read("routes")
     store.write(routes.groupBy("route").agg(F.count(F.lit(1)).alias("frames")), "route_counts")
     dropped = store.read("route_counts").filter(F.col("route") == "other").select("frames").first()
     log.info("feed frames of other types dropped: %d", dropped["frames"] if dropped else 0)
@@ -253,8 +254,7 @@ def route_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot and update frames of listed markets: the stand-in for the subscription."""
-    frames, markets = _frames(spark, data_dir)
-    return feed_ops.select_products(feed_ops.parse_frames(frames), markets).select("frame_seq", "type", "product_id")
+    return feed_ops.select_products(*_frames(spark, data_dir))
 
 
 def explode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,16 +277,24 @@ def reject_bad_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed frames flattened into level messages and written as the keyed log.
 
-    Stores the messages, the keyed log (``key``, JSON ``value``, ``seq``; each
-    key's records in one file, in seq order) and the rejected frames.
+    Stores the keyed log (``key``, JSON ``value``, ``seq``; each key's records
+    in one file, in seq order), the same messages with their text fields, and
+    the rejected frames. Frames are flattened where they are read; the one
+    shuffle, on the key, also drops the messages of copied frames.
     """
     frames, markets = _frames(spark, data_dir)
     store = store_for(spark, data_dir, "normalize_frames")
-    store.write(feed_ops.normalize_frames(frames, markets), "messages")
-    messages = store.read("messages")
-    store.write(log_source.keyed_layout(feed_ops.encode_value(messages)), "keyed_log")
+    messages = feed_ops.log_messages(frames, markets)
+    laid_out = log_source.keyed_layout(messages.withColumn("value", feed_ops.message_value())).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        store.write(laid_out.select("key", "value", "seq"), "keyed_log")
+        store.write(laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), "messages")
+    finally:
+        laid_out.unpersist()
     store.write(feed_ops.reject_bad_frames(frames, markets), "frame_rejects")
-    return messages.select(*feed_ops.LOG_MESSAGE_COLUMNS)
+    return store.read("messages")
 
 
 # ------------------------------------------------------------------- log

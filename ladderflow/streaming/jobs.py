@@ -139,9 +139,10 @@ _FRAME_REJECTS = T.StructType(
 class FrameNormalizer:
     """``foreachBatch`` handler flattening each trigger's frames into the log.
 
-    Stateless: copies within a trigger are dropped, and a frame copied into
-    a later trigger yields rows with the same ``seq`` as before, which log
-    readers treat as copies of one record.
+    Stateless: copies within a trigger are dropped in the keyed layout's
+    shuffle on the key, and a frame copied into a later trigger yields rows
+    with the same ``seq`` as before, which log readers treat as copies of one
+    record.
     """
 
     def __init__(self, tables: StreamTables, markets: DataFrame):
@@ -151,14 +152,14 @@ class FrameNormalizer:
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
         if self.tables.is_committed(batch_id):
             return
-        frames = feed_ops.distinct_frames(frames).persist()
+        messages = feed_ops.log_messages(frames, self.markets)
+        laid_out = log_source.keyed_layout(messages.withColumn("value", feed_ops.message_value())).persist()
         try:
-            messages = feed_ops.normalize_frames(frames, self.markets)
-            self.tables.append("messages", messages, batch_id)
-            self.tables.append("keyed_log", log_source.keyed_layout(feed_ops.encode_value(messages)), batch_id)
-            self.tables.append("frame_rejects", feed_ops.reject_bad_frames(frames, self.markets), batch_id)
+            self.tables.append("keyed_log", laid_out.select("key", "value", "seq"), batch_id)
+            self.tables.append("messages", laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), batch_id)
         finally:
-            frames.unpersist()
+            laid_out.unpersist()
+        self.tables.append("frame_rejects", feed_ops.reject_bad_frames(frames, self.markets), batch_id)
         self.tables.commit(batch_id)
 
     def messages(self) -> DataFrame:
