@@ -120,10 +120,16 @@ def key_product(key: F.Column) -> F.Column:
     return F.coalesce(product_from_key(utf8_text(key)), F.lit(""))
 
 
-def _semi(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among ``keys``' values, NULL matching NULL."""
-    other = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
-    return df.join(other, on=df[column].eqNullSafe(other["_k"]), how="left_semi")
+def _among(column: str, values: list) -> F.Column:
+    """``column`` is one of ``values``; NULL matches a NULL among them."""
+    present = [v for v in values if v is not None]
+    test = F.col(column).isin(present) if present else F.lit(False)
+    return test | F.col(column).isNull() if None in values else test
+
+
+def _distinct_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a column holding market ids: at most one per market."""
+    return [row[0] for row in df.select(column).distinct().collect()]
 
 
 class BookMaintainer:
@@ -156,11 +162,11 @@ class BookMaintainer:
         tables = self.tables
         if "changes" in self.outputs:
             tables.append("upsert_changes", changes.select("key", "seq", "value"), batch_id)
-        touched = changes.select("key_product").distinct()
+        touched = _distinct_values(changes, "key_product")
         changed_keys = changes.select("key")
 
-        old_levels = _semi(tables.read_current("levels", LEVELS), touched, "key_product")
-        old_rejects = _semi(tables.read_current("rejects", REJECTS), touched, "key_product")
+        old_levels = tables.read_current("levels", LEVELS).filter(_among("key_product", touched))
+        old_rejects = tables.read_current("rejects", REJECTS).filter(_among("key_product", touched))
         decoded = book_ops.decode_values(changes.filter(F.col("value").isNotNull()))
         live = decoded.filter(F.col("reject_reason").isNull() & (F.col("size") != 0)).select(*LEVELS.fieldNames())
         bad = decoded.filter(F.col("reject_reason").isNotNull()).select(
@@ -168,25 +174,29 @@ class BookMaintainer:
         )
         new_levels = old_levels.join(changed_keys, on="key", how="left_anti").unionByName(live)
         new_rejects = old_rejects.join(changed_keys, on="key", how="left_anti").unionByName(bad)
+        derived = [name for name in DERIVED if name in self.outputs]
+        if derived:
+            # Markets whose book may have changed: those of the changed keys'
+            # rows before and after this trigger.
+            markets_touched = _distinct_values(
+                old_levels.join(changed_keys, on="key", how="left_semi").select("product_id").unionByName(live.select("product_id")),
+                "product_id",
+            )
         tables.replace_parts("levels", new_levels, "key_product", touched, batch_id)
         tables.replace_parts("rejects", new_rejects, "key_product", touched, batch_id)
-
-        derived = [name for name in DERIVED if name in self.outputs]
         if not derived:
             return
-        # Markets whose book may have changed: those of the changed keys'
-        # rows before and after this trigger.
-        markets_touched = (
-            old_levels.join(changed_keys, on="key", how="left_semi").select("product_id").unionByName(live.select("product_id")).distinct()
-        )
         levels_now = tables.read_current("levels", LEVELS, pending=batch_id)
-        book = _semi(levels_now, markets_touched, "product_id").select(*BOOK.fieldNames())
+        book = levels_now.filter(_among("product_id", markets_touched)).select(*BOOK.fieldNames())
         if "best_levels" in derived or "quotes" in derived:
-            top = quote_ops.top_of_book(book)
-            if "best_levels" in derived:
-                tables.replace_parts("best_levels", quote_ops.best_levels_from_top(top), "product_id", markets_touched, batch_id)
-            if "quotes" in derived:
-                tables.replace_parts("quotes", quote_ops.quotes_from_top(top), "product_id", markets_touched, batch_id)
+            top = quote_ops.top_of_book(book).persist()
+            try:
+                if "best_levels" in derived:
+                    tables.replace_parts("best_levels", quote_ops.best_levels_from_top(top), "product_id", markets_touched, batch_id)
+                if "quotes" in derived:
+                    tables.replace_parts("quotes", quote_ops.quotes_from_top(top), "product_id", markets_touched, batch_id)
+            finally:
+                top.unpersist()
         if "binned_depth" in derived:
             tables.replace_parts("binned_depth", depth_ops.binned_depth(book), "product_id", markets_touched, batch_id)
         if "market_view" in derived:

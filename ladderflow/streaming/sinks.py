@@ -12,6 +12,12 @@ Two kinds of table:
 * append tables (a log, a rejects output): every trigger adds rows;
 * partitioned tables (the book, quotes): a trigger replaces whole
   partitions -- one market each -- and leaves the others as they were.
+
+One stream is the only writer of its tables, so ``StreamTables`` reads the
+manifests and the commit log once and then keeps, on the driver, what it
+needs: for each table and partition the version holding its current rows
+(one entry per market), and the last batch written and committed. A trigger
+then runs Spark jobs only for its data, not for bookkeeping.
 """
 
 from __future__ import annotations
@@ -35,14 +41,29 @@ VERSION_COLUMN = "_version"
 PART_COLUMN = "_part"
 
 
+class _TableState:
+    """What the driver knows of one table."""
+
+    def __init__(self):
+        self.last_batch = -1
+        # part -> (batch_id, version) of the newest committed rows.
+        self.current: dict[str | None, tuple[int, str]] = {}
+        # part -> (batch_id, version) written by batches not yet committed.
+        self.pending: dict[str | None, tuple[int, str]] = {}
+        # Versions of an append table, one per committed batch.
+        self.appended: dict[int, str] = {}
+
+
 class StreamTables:
     """The tables one stream maintains, with their manifests and commit log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: int | None = None
+        self._tables: dict[str, _TableState] = {}
 
-    # -- reading the logs ---------------------------------------------
+    # -- durable logs ---------------------------------------------------
     def _read_or_none(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
@@ -51,25 +72,55 @@ class StreamTables:
                 return None
             raise
 
-    def _triggers(self) -> DataFrame | None:
-        return self._read_or_none(f"{self.root}/_triggers", _TRIGGERS)
-
-    def _manifest(self, table: str) -> DataFrame | None:
-        return self._read_or_none(f"{self.root}/{table}/_manifest", _MANIFEST)
+    def last_committed(self) -> int:
+        """Highest committed batch id, -1 before the first commit."""
+        if self._committed is None:
+            triggers = self._read_or_none(f"{self.root}/_triggers", _TRIGGERS)
+            top = triggers.agg(F.max("batch_id")).first()[0] if triggers is not None else None
+            self._committed = -1 if top is None else int(top)
+        return self._committed
+
+    def _state(self, table: str) -> _TableState:
+        """Load a table's manifest once: newest version per partition, split by commit."""
+        if table in self._tables:
+            return self._tables[table]
+        state = _TableState()
+        manifest = self._read_or_none(f"{self.root}/{table}/_manifest", _MANIFEST)
+        if manifest is not None:
+            committed = self.last_committed()
+            top = manifest.agg(F.max("batch_id")).first()[0]
+            state.last_batch = -1 if top is None else int(top)
+            is_committed = F.col("batch_id") <= F.lit(committed)
+            newest = Window.partitionBy("part", is_committed).orderBy(F.col("batch_id").desc(), F.col("version").desc())
+            latest = manifest.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1)
+            for row in latest.collect():
+                target = state.current if row["batch_id"] <= committed else state.pending
+                target[row["part"]] = (row["batch_id"], row["version"])
+            # Append tables have one manifest row (part NULL) per batch.
+            appended = manifest.filter(F.col("part").isNull() & is_committed)
+            for row in appended.groupBy("batch_id").agg(F.max("version").alias("version")).collect():
+                state.appended[row["batch_id"]] = row["version"]
+        self._tables[table] = state
+        return state
 
     def is_committed(self, batch_id: int) -> bool:
-        triggers = self._triggers()
-        return triggers is not None and triggers.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return batch_id <= self.last_committed()
 
     def has_batch(self, table: str, batch_id: int) -> bool:
-        manifest = self._manifest(table)
-        return manifest is not None and manifest.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        """Whether ``table`` already holds the rows of ``batch_id`` (batches run in order)."""
+        return batch_id <= self._state(table).last_batch
 
     def commit(self, batch_id: int) -> None:
         row = self.spark.createDataFrame([(batch_id,)], "batch_id long").withColumn("committed_at", F.localtimestamp())
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_triggers")
-
-    # -- writing ------------------------------------------------------
+        self._committed = batch_id
+        for state in self._tables.values():
+            for part, entry in list(state.pending.items()):
+                if entry[0] <= batch_id:
+                    state.current[part] = entry
+                    del state.pending[part]
+
+    # -- writing --------------------------------------------------------
     def _write_version(self, table: str, df: DataFrame) -> str:
         version = uuid.uuid4().hex
         df.withColumn(VERSION_COLUMN, F.lit(version)).write.mode("errorifexists").parquet(
@@ -77,81 +128,74 @@ class StreamTables:
         )
         return version
 
+    def _write_manifest(self, table: str, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/{table}/_manifest"
+        )
+
     def append(self, table: str, df: DataFrame, batch_id: int) -> None:
         """Add ``df`` to an append table as the rows of ``batch_id`` (once)."""
+        state = self._state(table)
         if self.has_batch(table, batch_id):
             return
         version = self._write_version(table, df)
-        self.spark.createDataFrame([(batch_id, version, None)], _MANIFEST).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{table}/_manifest"
-        )
+        self._write_manifest(table, [(batch_id, version, None)])
+        state.last_batch = batch_id
+        state.appended[batch_id] = version
 
-    def replace_parts(self, table: str, df: DataFrame, part: str, touched: DataFrame, batch_id: int) -> None:
-        """Replace the partitions ``touched`` (a one-column DataFrame of part values).
+    def replace_parts(self, table: str, df: DataFrame, part: str, touched: list, batch_id: int) -> None:
+        """Replace the partitions ``touched`` (a list of part values) with ``df``'s rows.
 
         ``df`` holds the new rows of exactly those partitions; a touched part
         without rows becomes empty. Nothing is written twice for a batch id.
         """
+        state = self._state(table)
         if self.has_batch(table, batch_id):
             return
         version = self._write_version(table, df.withColumn(PART_COLUMN, F.col(part).cast("string")))
-        entries = touched.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(version).alias("version"),
-            F.col(touched.columns[0]).cast("string").alias("part"),
-        ).distinct()
-        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/{table}/_manifest")
-
-    # -- reading tables -----------------------------------------------
-    def _committed_entries(self, table: str, pending: int | None = None) -> DataFrame | None:
-        """Manifest rows of committed triggers, plus those of ``pending`` if given.
-
-        A trigger reads its own writes through ``pending`` before it commits.
-        """
-        manifest, triggers = self._manifest(table), self._triggers()
-        if manifest is None:
-            return None
-        own = manifest.filter(F.col("batch_id") == F.lit(pending if pending is not None else -1))
-        if triggers is None:
-            return own
-        return manifest.join(triggers.select("batch_id"), on="batch_id", how="left_semi").unionByName(own)
-
-    def _read_versions(self, table: str, entries: DataFrame, schema: T.StructType) -> DataFrame:
-        versions = [r["version"] for r in entries.select("version").distinct().collect()]
+        parts = sorted(set(touched), key=lambda p: (p is None, p or ""))
+        self._write_manifest(table, [(batch_id, version, p) for p in parts])
+        state.last_batch = batch_id
+        for p in parts:
+            state.pending[p] = (batch_id, version)
+
+    # -- reading tables -------------------------------------------------
+    def _read_versions(self, table: str, versions: set[str], schema: T.StructType) -> DataFrame:
         if not versions:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(
             schema.fields + [T.StructField(PART_COLUMN, T.StringType()), T.StructField(VERSION_COLUMN, T.StringType())]
         )
-        paths = [f"{self.root}/{table}/v-{v}" for v in versions]
+        paths = [f"{self.root}/{table}/v-{v}" for v in sorted(versions)]
         return self.spark.read.schema(full).parquet(*paths)
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed rows of an append table."""
-        entries = self._committed_entries(table)
-        if entries is None:
-            return self.spark.createDataFrame([], schema)
-        per_batch = entries.groupBy("batch_id").agg(F.max("version").alias("version"))
-        rows = self._read_versions(table, per_batch, T.StructType([f for f in schema.fields if f.name != PART_COLUMN]))
-        return rows.join(per_batch.select(F.col("version").alias(VERSION_COLUMN)), on=VERSION_COLUMN, how="left_semi").select(
-            *schema.fieldNames()
-        )
-
-    def current_entries(self, table: str, pending: int | None = None) -> DataFrame | None:
-        """The version holding each partition's newest committed rows."""
-        entries = self._committed_entries(table, pending)
-        if entries is None:
-            return None
-        newest = Window.partitionBy("part").orderBy(F.col("batch_id").desc(), F.col("version").desc())
-        return entries.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).drop("_n")
+        state = self._state(table)
+        rows = self._read_versions(table, set(state.appended.values()), schema)
+        return rows.select(*schema.fieldNames())
+
+    def current_entries(self, table: str, pending: int | None = None) -> dict:
+        """Part -> version holding its newest rows; ``pending`` adds that batch's writes."""
+        state = self._state(table)
+        entries = dict(state.current)
+        if pending is not None:
+            entries.update({p: e for p, e in state.pending.items() if e[0] == pending})
+        return {p: e[1] for p, e in entries.items()}
 
     def read_current(self, table: str, schema: T.StructType, pending: int | None = None) -> DataFrame:
-        """Current rows of a partitioned table: each partition as last replaced."""
+        """Current rows of a partitioned table: each partition as last replaced.
+
+        A trigger reads its own uncommitted writes by passing its batch id as
+        ``pending``.
+        """
         entries = self.current_entries(table, pending)
-        if entries is None:
-            return self.spark.createDataFrame([], schema)
-        rows = self._read_versions(table, entries, schema)
-        keep = entries.select(F.col("part").alias(PART_COLUMN), F.col("version").alias(VERSION_COLUMN))
+        rows = self._read_versions(table, set(entries.values()), schema)
+        if not entries:
+            return rows.select(*schema.fieldNames())
+        keep = self.spark.createDataFrame(
+            [(p, v) for p, v in entries.items()], f"{PART_COLUMN} string, {VERSION_COLUMN} string"
+        )
         matched = rows.join(
             keep,
             on=rows[PART_COLUMN].eqNullSafe(keep[PART_COLUMN]) & (rows[VERSION_COLUMN] == keep[VERSION_COLUMN]),
