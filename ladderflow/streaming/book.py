@@ -149,7 +149,7 @@ class BookMaintainer:
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         tables = self.tables
-        if tables.is_committed(batch_id):
+        if not tables.begin(batch_id):
             return
         changes = changes.select("key", "seq", "value").withColumn("key_product", key_product(F.col("key"))).persist()
         try:
@@ -186,7 +186,7 @@ class BookMaintainer:
         tables.replace_parts("rejects", new_rejects, "key_product", touched, batch_id)
         if not derived:
             return
-        levels_now = tables.read_current("levels", LEVELS, pending=batch_id)
+        levels_now = tables.read_current("levels", LEVELS, pending=True)
         book = levels_now.filter(_among("product_id", markets_touched)).select(*BOOK.fieldNames())
         if "best_levels" in derived or "quotes" in derived:
             top = quote_ops.top_of_book(book).persist()

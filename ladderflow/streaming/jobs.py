@@ -150,7 +150,7 @@ class FrameNormalizer:
         self.markets = markets
 
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
-        if self.tables.is_committed(batch_id):
+        if not self.tables.begin(batch_id):
             return
         messages = feed_ops.log_messages(frames, self.markets)
         laid_out = log_source.keyed_layout(messages.withColumn("value", feed_ops.message_value())).persist()

@@ -1,11 +1,12 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
-A stream keeps its tables under one folder. Each trigger writes new files
-into version folders of its own and records them in a per-table manifest;
-the trigger is then committed in the stream's commit log. Readers consider
-only committed triggers, so they never see half a trigger, and a replayed
-batch id finds its work already recorded and writes nothing again. No
-existing file is ever rewritten or deleted.
+A stream keeps its tables under one folder. Each trigger writes its rows
+into version folders of their own, then appends one small file to the
+stream's log naming every version it wrote and marking the trigger
+committed. That single append is the commit: readers and restarts consider
+only triggers in the log, so nobody sees half a trigger; a trigger replayed
+after a crash writes fresh version folders and the unfinished ones are
+never named. No existing file is ever rewritten or deleted.
 
 Two kinds of table:
 
@@ -14,10 +15,10 @@ Two kinds of table:
   partitions -- one market each -- and leaves the others as they were.
 
 One stream is the only writer of its tables, so ``StreamTables`` reads the
-manifests and the commit log once and then keeps, on the driver, what it
-needs: for each table and partition the version holding its current rows
-(one entry per market), and the last batch written and committed. A trigger
-then runs Spark jobs only for its data, not for bookkeeping.
+log once per run and then keeps, on the driver, what it needs: for each
+table and partition the version holding its current rows (one entry per
+market) and the versions of append tables. A trigger then runs Spark jobs
+only for its data and one for its commit.
 """
 
 from __future__ import annotations
@@ -28,97 +29,84 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFEST = T.StructType(
+_LOG = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("kind", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("part", T.StringType()),
     ]
 )
-_TRIGGERS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("committed_at", T.TimestampNTZType())])
+_APPEND, _REPLACE, _COMMIT = "append", "replace", "commit"
 
 VERSION_COLUMN = "_version"
 PART_COLUMN = "_part"
 
 
-class _TableState:
-    """What the driver knows of one table."""
-
-    def __init__(self):
-        self.last_batch = -1
-        # part -> (batch_id, version) of the newest committed rows.
-        self.current: dict[str | None, tuple[int, str]] = {}
-        # part -> (batch_id, version) written by batches not yet committed.
-        self.pending: dict[str | None, tuple[int, str]] = {}
-        # Versions of an append table, one per committed batch.
-        self.appended: dict[int, str] = {}
-
-
 class StreamTables:
-    """The tables one stream maintains, with their manifests and commit log."""
+    """The tables one stream maintains, with the log that commits them."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._committed: int | None = None
-        self._tables: dict[str, _TableState] = {}
-
-    # -- durable logs ---------------------------------------------------
-    def _read_or_none(self, path: str, schema: T.StructType) -> DataFrame | None:
+        self._loaded = False
+        self._committed = -1
+        # table -> part -> version holding the partition's current rows.
+        self._current: dict[str, dict[str | None, str]] = {}
+        # table -> versions of an append table, in batch order.
+        self._appended: dict[str, list[str]] = {}
+        # Log rows of the trigger in progress.
+        self._pending: list[tuple] = []
+
+    # -- the log --------------------------------------------------------
+    def _load(self) -> None:
+        if self._loaded:
+            return
+        self._loaded = True
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            log = self.spark.read.schema(_LOG).parquet(f"{self.root}/_log")
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return None
+                return
             raise
+        top = log.agg(F.max("batch_id")).first()[0]
+        self._committed = -1 if top is None else int(top)
+        newest = Window.partitionBy("table", "part").orderBy(F.col("batch_id").desc())
+        replaced = log.filter(F.col("kind") == _REPLACE).withColumn("_n", F.row_number().over(newest))
+        for row in replaced.filter(F.col("_n") == 1).collect():
+            self._current.setdefault(row["table"], {})[row["part"]] = row["version"]
+        for row in log.filter(F.col("kind") == _APPEND).orderBy("batch_id").collect():
+            self._appended.setdefault(row["table"], []).append(row["version"])
 
     def last_committed(self) -> int:
         """Highest committed batch id, -1 before the first commit."""
-        if self._committed is None:
-            triggers = self._read_or_none(f"{self.root}/_triggers", _TRIGGERS)
-            top = triggers.agg(F.max("batch_id")).first()[0] if triggers is not None else None
-            self._committed = -1 if top is None else int(top)
+        self._load()
         return self._committed
 
-    def _state(self, table: str) -> _TableState:
-        """Load a table's manifest once: newest version per partition, split by commit."""
-        if table in self._tables:
-            return self._tables[table]
-        state = _TableState()
-        manifest = self._read_or_none(f"{self.root}/{table}/_manifest", _MANIFEST)
-        if manifest is not None:
-            committed = self.last_committed()
-            top = manifest.agg(F.max("batch_id")).first()[0]
-            state.last_batch = -1 if top is None else int(top)
-            is_committed = F.col("batch_id") <= F.lit(committed)
-            newest = Window.partitionBy("part", is_committed).orderBy(F.col("batch_id").desc(), F.col("version").desc())
-            latest = manifest.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1)
-            for row in latest.collect():
-                target = state.current if row["batch_id"] <= committed else state.pending
-                target[row["part"]] = (row["batch_id"], row["version"])
-            # Append tables have one manifest row (part NULL) per batch.
-            appended = manifest.filter(F.col("part").isNull() & is_committed)
-            for row in appended.groupBy("batch_id").agg(F.max("version").alias("version")).collect():
-                state.appended[row["batch_id"]] = row["version"]
-        self._tables[table] = state
-        return state
-
     def is_committed(self, batch_id: int) -> bool:
         return batch_id <= self.last_committed()
 
-    def has_batch(self, table: str, batch_id: int) -> bool:
-        """Whether ``table`` already holds the rows of ``batch_id`` (batches run in order)."""
-        return batch_id <= self._state(table).last_batch
+    def begin(self, batch_id: int) -> bool:
+        """Start a trigger; False when ``batch_id`` is already committed (a replay).
+
+        Rows recorded by an earlier failed attempt are forgotten: the trigger
+        writes all of its versions again.
+        """
+        self._pending = []
+        return not self.is_committed(batch_id)
 
     def commit(self, batch_id: int) -> None:
-        row = self.spark.createDataFrame([(batch_id,)], "batch_id long").withColumn("committed_at", F.localtimestamp())
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_triggers")
+        """Name every version the trigger wrote and mark it committed, in one append."""
+        rows = self._pending + [(batch_id, None, _COMMIT, None, None)]
+        self.spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        for _, table, kind, version, part in self._pending:
+            if kind == _REPLACE:
+                self._current.setdefault(table, {})[part] = version
+            else:
+                self._appended.setdefault(table, []).append(version)
+        self._pending = []
         self._committed = batch_id
-        for state in self._tables.values():
-            for part, entry in list(state.pending.items()):
-                if entry[0] <= batch_id:
-                    state.current[part] = entry
-                    del state.pending[part]
 
     # -- writing --------------------------------------------------------
     def _write_version(self, table: str, df: DataFrame) -> str:
@@ -128,36 +116,22 @@ class StreamTables:
         )
         return version
 
-    def _write_manifest(self, table: str, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{table}/_manifest"
-        )
-
     def append(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Add ``df`` to an append table as the rows of ``batch_id`` (once)."""
-        state = self._state(table)
-        if self.has_batch(table, batch_id):
-            return
+        """Add ``df`` to an append table as the rows of ``batch_id``."""
+        self._load()
         version = self._write_version(table, df)
-        self._write_manifest(table, [(batch_id, version, None)])
-        state.last_batch = batch_id
-        state.appended[batch_id] = version
+        self._pending.append((batch_id, table, _APPEND, version, None))
 
     def replace_parts(self, table: str, df: DataFrame, part: str, touched: list, batch_id: int) -> None:
         """Replace the partitions ``touched`` (a list of part values) with ``df``'s rows.
 
         ``df`` holds the new rows of exactly those partitions; a touched part
-        without rows becomes empty. Nothing is written twice for a batch id.
+        without rows becomes empty.
         """
-        state = self._state(table)
-        if self.has_batch(table, batch_id):
-            return
+        self._load()
         version = self._write_version(table, df.withColumn(PART_COLUMN, F.col(part).cast("string")))
-        parts = sorted(set(touched), key=lambda p: (p is None, p or ""))
-        self._write_manifest(table, [(batch_id, version, p) for p in parts])
-        state.last_batch = batch_id
-        for p in parts:
-            state.pending[p] = (batch_id, version)
+        for p in set(touched):
+            self._pending.append((batch_id, table, _REPLACE, version, p))
 
     # -- reading tables -------------------------------------------------
     def _read_versions(self, table: str, versions: set[str], schema: T.StructType) -> DataFrame:
@@ -171,23 +145,22 @@ class StreamTables:
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed rows of an append table."""
-        state = self._state(table)
-        rows = self._read_versions(table, set(state.appended.values()), schema)
+        self._load()
+        rows = self._read_versions(table, set(self._appended.get(table, [])), schema)
         return rows.select(*schema.fieldNames())
 
-    def current_entries(self, table: str, pending: int | None = None) -> dict:
-        """Part -> version holding its newest rows; ``pending`` adds that batch's writes."""
-        state = self._state(table)
-        entries = dict(state.current)
-        if pending is not None:
-            entries.update({p: e for p, e in state.pending.items() if e[0] == pending})
-        return {p: e[1] for p, e in entries.items()}
+    def current_entries(self, table: str, pending: bool = False) -> dict:
+        """Part -> version holding its newest rows; ``pending`` adds the trigger's own writes."""
+        self._load()
+        entries = dict(self._current.get(table, {}))
+        if pending:
+            entries.update({p: v for _, t, kind, v, p in self._pending if t == table and kind == _REPLACE})
+        return entries
 
-    def read_current(self, table: str, schema: T.StructType, pending: int | None = None) -> DataFrame:
+    def read_current(self, table: str, schema: T.StructType, pending: bool = False) -> DataFrame:
         """Current rows of a partitioned table: each partition as last replaced.
 
-        A trigger reads its own uncommitted writes by passing its batch id as
-        ``pending``.
+        A trigger reads its own uncommitted writes with ``pending=True``.
         """
         entries = self.current_entries(table, pending)
         rows = self._read_versions(table, set(entries.values()), schema)
