@@ -214,3 +214,29 @@ def depth_by_offset(book: DataFrame, quote: DataFrame, offsets: list[int] | None
         F.sum(F.coalesce(F.col("d_levels"), F.lit(0))).over(by_offset).cast("bigint").alias("levels"),
         as_double(F.sum(F.coalesce(F.col("d_size"), zero)).over(by_offset)).alias("total_size"),
     )
+
+
+def depth_imbalance(book: DataFrame, quote: DataFrame, offsets: list[int] | None = None) -> DataFrame:
+    """Bid and ask band depth per market and offset, and their imbalance.
+
+    ``imbalance = (bid_size - ask_size) / (bid_size + ask_size)``, from -1
+    (only asks) to 1 (only bids); NULL when both bands are empty. Built on
+    ``depth_by_offset``, so it costs one more small aggregation.
+    """
+    by_offset = depth_by_offset(book, quote, offsets)
+    sides = by_offset.groupBy("product_id", "bps_offset").agg(
+        F.sum(F.when(F.col("side") == BUY, F.col("total_size"))).alias("bid_size"),
+        F.sum(F.when(F.col("side") == SELL, F.col("total_size"))).alias("ask_size"),
+        F.sum(F.when(F.col("side") == BUY, F.col("levels"))).alias("bid_levels"),
+        F.sum(F.when(F.col("side") == SELL, F.col("levels"))).alias("ask_levels"),
+    )
+    total = F.col("bid_size") + F.col("ask_size")
+    return sides.select(
+        "product_id",
+        "bps_offset",
+        "bid_levels",
+        "ask_levels",
+        "bid_size",
+        "ask_size",
+        F.when(total != 0, (F.col("bid_size") - F.col("ask_size")) / total).alias("imbalance"),
+    )

@@ -56,3 +56,20 @@ def label_failures(failures: dict[str, DataFrame]) -> DataFrame:
     for df in labelled[1:]:
         out = out.unionByName(df)
     return out
+
+
+def crossed_books(quote: DataFrame) -> DataFrame:
+    """Markets whose best bid is at or above their best ask, with the state.
+
+    ``crossed`` when the bid is above the ask, ``locked`` when they are
+    equal. The feed never sends a trade to clear such a book, so a quiet
+    market can keep one; the quote then has a negative or zero spread.
+    """
+    bid, ask = F.col("nbb_price"), F.col("nbo_price")
+    return quote.filter(bid >= ask).select(
+        "product_id",
+        "nbb_price",
+        "nbo_price",
+        "nbbo_spread",
+        F.when(bid > ask, F.lit("crossed")).otherwise(F.lit("locked")).alias("state"),
+    )

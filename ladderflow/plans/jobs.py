@@ -174,6 +174,13 @@ def store_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         book.unpersist()
 
 
+def crossed_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: markets whose book ends crossed or locked; failures stored."""
+    store = store_for(spark, data_dir, "crossed_books")
+    store.write(quality.crossed_books(quote_ops.quotes(_book(spark, data_dir))), "failures")
+    return store.read("failures")
+
+
 # ----------------------------------------------------------------- depth
 
 
@@ -207,6 +214,12 @@ def depth_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     return depth_ops.depth_by_offset(book, quote)
 
 
+def depth_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid against ask band depth of every market at each slider offset."""
+    book, quote = _book_and_quotes(spark, data_dir)
+    return depth_ops.depth_imbalance(book, quote)
+
+
 # ---------------------------------------------------------------- report
 
 

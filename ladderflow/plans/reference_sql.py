@@ -455,3 +455,37 @@ FROM compared
 WHERE (n = 1 AND NOT (nbb_price IS NULL AND nbb_size IS NULL AND nbo_price IS NULL AND nbo_size IS NULL))
    OR (n > 1 AND (nbb_price IS DISTINCT FROM p1 OR nbb_size IS DISTINCT FROM p2
                   OR nbo_price IS DISTINCT FROM p3 OR nbo_size IS DISTINCT FROM p4))"""
+
+CROSSED_BOOKS_SQL = (
+    "WITH "
+    + _QUOTE_CTES
+    + """
+SELECT product_id, nbb_price, nbo_price, nbbo_spread,
+    CASE WHEN nbb_price > nbo_price THEN 'crossed' ELSE 'locked' END AS state
+FROM quote WHERE nbb_price >= nbo_price"""
+)
+
+# Imbalance from each side's band depth, every offset tested on its own.
+DEPTH_IMBALANCE_SQL = (
+    "WITH "
+    + _QUOTE_CTES
+    + """,
+offsets AS (SELECT CAST(generate_series AS INTEGER) AS bps_offset FROM generate_series(10, 1000, 10)),
+cells AS (
+    SELECT q.product_id, o.bps_offset, q.nbb_price, q.nbo_price FROM quote q, offsets o WHERE q.nbb_price IS NOT NULL
+),
+sides AS (
+    SELECT c.product_id, c.bps_offset,
+        count(b.price) FILTER (WHERE b.side = 'buy') AS bid_levels,
+        count(b.price) FILTER (WHERE b.side = 'sell') AS ask_levels,
+        coalesce(sum(b.size::DECIMAL(38,8)) FILTER (WHERE b.side = 'buy'), 0)::DOUBLE AS bid_size,
+        coalesce(sum(b.size::DECIMAL(38,8)) FILTER (WHERE b.side = 'sell'), 0)::DOUBLE AS ask_size
+    FROM cells c LEFT JOIN book b ON b.product_id = c.product_id AND (
+        (b.side = 'buy' AND b.price >= c.nbb_price * ((10000 - c.bps_offset)::DOUBLE / 10000) AND b.price < c.nbb_price)
+        OR (b.side = 'sell' AND b.price > c.nbo_price AND b.price <= c.nbb_price * ((10000 + c.bps_offset)::DOUBLE / 10000)))
+    GROUP BY c.product_id, c.bps_offset
+)
+SELECT product_id, bps_offset, bid_levels, ask_levels, bid_size, ask_size,
+    CASE WHEN bid_size + ask_size <> 0 THEN (bid_size - ask_size) / (bid_size + ask_size) END AS imbalance
+FROM sides"""
+)

@@ -38,6 +38,8 @@ CASES = {
     "log_scan": ref.LOG_SCAN_SQL,
     "log_sink": ref.LOG_SINK_SQL,
     "compact_log": ref.COMPACT_LOG_SQL,
+    "crossed_books": ref.CROSSED_BOOKS_SQL,
+    "depth_imbalance": ref.DEPTH_IMBALANCE_SQL,
 }
 
 
