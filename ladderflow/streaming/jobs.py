@@ -76,9 +76,23 @@ def run_book_stream(
         query.awaitTermination()
     if query.exception():
         raise query.exception()
+    _check_tables_follow(query, maintainer.tables)
     return maintainer
 
 
+def _check_tables_follow(query, tables: StreamTables) -> None:
+    """Fail when the checkpoint has progressed past the tables' own log.
+
+    That happens only if the tables were removed or belong to another
+    layout; resuming would then report empty tables as if they were current.
+    """
+    progress = query.lastProgress
+    if progress is None:
+        return
+    if tables.last_committed() < 0 and progress.get("batchId", -1) >= 0 and progress.get("numInputRows", 0) == 0:
+        raise RuntimeError(f"stream checkpoint under {tables.root} has progressed but its tables have no commits")
+
+
 def _book_job(spark: SparkSession, data_dir: str, job: str, outputs: tuple[str, ...], markets=None, processing_time=None):
     return run_book_stream(
         spark,
@@ -189,6 +203,7 @@ def run_frame_stream(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    _check_tables_follow(query, normalizer.tables)
     return normalizer
 
 
