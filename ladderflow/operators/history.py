@@ -210,13 +210,6 @@ def quote_changes(log: DataFrame, per_range: int = DEFAULT_EVENTS_PER_RANGE) ->
     )
     events = start_events.unionByName(end_events).unionByName(alive).select(*_REPLAY_INPUT)
     changes = events.groupBy("product_id", "range_id").applyInPandas(_replay, _REPLAY_OUTPUT)
-    return changes.select(
-        "product_id",
-        "seq",
-        "nbb_price",
-        "nbb_size",
-        "nbo_price",
-        "nbo_size",
-        ((F.col("nbb_price") + F.col("nbo_price")) / 2).alias("nbbo_midpoint"),
-        (F.col("nbo_price") - F.col("nbb_price")).alias("nbbo_spread"),
-    )
+    return changes.withColumn("nbbo_midpoint", (F.col("nbb_price") + F.col("nbo_price")) / 2).withColumn(
+        "nbbo_spread", F.col("nbo_price") - F.col("nbb_price")
+    ).select(*QUOTE_CHANGE_COLUMNS)

@@ -203,6 +203,7 @@ def test_edge_cases(spark):
         "BAD-USD-buy-3": "bad_price",
         "BAD-USD-buy-4": "bad_time",
     }
+    assert set(reasons.values()) <= set(book_ops.REJECT_REASONS)
     assert {(r.value, r.n_records) for r in quality.check_accepted_values(book).collect()} == {("trade", 1)}
     assert {(r.value, r.n_records) for r in quality.check_unique(book).collect()} == {("CHK-USD-buy-9", 2)}
 
@@ -285,3 +286,4 @@ def test_frame_rejects_give_first_reason(spark):
     markets = spark.createDataFrame([("AAA-USD", "AAA", "USD", 2, "0.01", "online", T0)], MARKETS)
     got = {r.frame_seq: r.reason for r in feed.reject_bad_frames(frames, markets).collect()}
     assert got == {0: "missing_time", 1: "bad_time", 2: "bad_time", 3: "short_entry", 5: "invalid_json"}
+    assert set(got.values()) <= set(feed.FRAME_REJECT_REASONS)
