@@ -36,8 +36,11 @@ from ladderflow.functions.prices import SIDES
 from ladderflow.operators.book import decode_values
 from ladderflow.sources.tables import checkpointed
 
-# Version starts and ends replayed together per market and seq range.
-DEFAULT_EVENTS_PER_RANGE = 200_000
+# Version starts and ends replayed together per market and seq range. Each
+# range is also seeded with the versions alive at its start (at most the
+# market's live book), so larger ranges spread that cost over more events;
+# a range must still fit one pandas group in executor memory.
+DEFAULT_EVENTS_PER_RANGE = 500_000
 
 QUOTE_CHANGE_COLUMNS = [
     "product_id",

@@ -287,3 +287,42 @@ def test_frame_rejects_give_first_reason(spark):
     got = {r.frame_seq: r.reason for r in feed.reject_bad_frames(frames, markets).collect()}
     assert got == {0: "missing_time", 1: "bad_time", 2: "bad_time", 3: "short_entry", 5: "invalid_json"}
     assert set(got.values()) <= set(feed.FRAME_REJECT_REASONS)
+
+
+def test_view_requests_are_classified(spark, hand_book):
+    # Made-up dashboard requests, most of them malformed on purpose.
+    requests = spark.createDataFrame(
+        [
+            (1, T0, "s-000000000001", "AAA-USD", 100, 1, 10),
+            (2, T0, "s-000000000001", "aaa-usd", 100, 1, 10),
+            (3, T0, "s-000000000002", " AAA-USD ", 100, 1, 10),
+            (4, T0, "s-000000000002", None, 100, 1, 10),
+            (5, T0, "s-000000000003", "NOPE-USD", 100, 1, 10),
+            (6, T0, "s-000000000003", "AAA-USD", 25, 1, 10),
+            (7, T0, "s-000000000003", "AAA-USD", None, 1, 10),
+            (8, T0, "s-000000000003", "AAA-USD", 1500, 1, 10),
+            (9, T0, "s-000000000004", "AAA-USD", 100, 1, 0),
+            (10, T0, "s-000000000004", "AAA-USD", 100, 1, 1),
+            (11, T0, "s-000000000004", "BBB-USD", 100, 1, 10),
+        ],
+        "request_id long, requested_at timestamp_ntz, session_id string, product_id string, bps_offset int, "
+        "refresh_seconds int, ladder_rows int",
+    )
+    markets = spark.createDataFrame(
+        [("AAA-USD", "AAA", "USD", 2, "0.01", "online", T0), ("BBB-USD", "BBB", "USD", None, "0.01", "online", T0)],
+        MARKETS,
+    )
+    reasons = {r.request_id: r.reject_reason for r in report.classify_requests(requests, markets).collect()}
+    assert reasons == {
+        1: None, 2: "unknown_product", 3: "unknown_product", 4: "unknown_product", 5: "unknown_product",
+        6: "bad_bps_offset", 7: "bad_bps_offset", 8: "bad_bps_offset", 9: "bad_ladder_rows", 10: None, 11: None,
+    }
+    rows = report.request_views(requests, markets, hand_book, quote_ops.quotes(hand_book)).collect()
+    got = sorted((r.request_id, r.side, r.level_rank, r.price, r.cumulative_size) for r in rows)
+    assert got == [
+        (1, "buy", 1, 99.5, 8.0),
+        (1, "buy", 2, 99.0, 14.0),
+        (1, "sell", 1, 101.0, 2.0),
+        (10, "buy", 1, 99.5, 8.0),
+        (10, "sell", 1, 101.0, 2.0),
+    ]
