@@ -44,19 +44,16 @@ def split_table(source: str, column: str, parts: int, folder: str) -> None:
         pq.write_table(table.filter(mask), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
-@pytest.fixture(scope="module")
-def split_log(sf001):
-    folder = tempfile.mkdtemp(prefix="ladderflow-split-log-")
-    split_table(os.path.join(sf001, "level_log.parquet"), "seq", 4, folder)
-    return folder
-
-
-def test_book_stream_equals_batch_over_many_triggers(spark, sf001, split_log):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_book_stream_equals_batch_over_many_triggers(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    split_log = tempfile.mkdtemp(prefix="ladderflow-split-log-")
+    split_table(os.path.join(data_dir, "level_log.parquet"), "seq", 4, split_log)
     root = tempfile.mkdtemp(prefix="ladderflow-stream-")
-    markets = read_input(spark, sf001, "markets")
+    markets = read_input(spark, data_dir, "markets")
     outputs = ("changes", "best_levels", "quotes", "binned_depth", "market_view")
     maintainer = run_book_stream(spark, split_log, root, outputs, markets, files_per_trigger=1)
-    log = read_input(spark, sf001, "level_log")
+    log = read_input(spark, data_dir, "level_log")
     book = book_ops.order_book(log)
     quote = quote_ops.quotes(book)
     assert rows(maintainer.read("book")) == rows(book)
