@@ -19,6 +19,11 @@ log once per run and then keeps, on the driver, what it needs: for each
 table and partition the version holding its current rows (one entry per
 market) and the versions of append tables. A trigger then runs Spark jobs
 only for its data and one for its commit.
+
+The log is kept in epochs of ``EPOCH_TRIGGERS`` triggers, and the first
+commit of an epoch also records every table's current versions. A restart
+at batch ``b`` therefore reads only the folders of ``b``'s epoch and the one
+before, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -40,6 +45,9 @@ _LOG = T.StructType(
 )
 _APPEND, _REPLACE, _COMMIT = "append", "replace", "commit"
 
+# Triggers per log folder; each folder starts with a full record of versions.
+EPOCH_TRIGGERS = 500
+
 VERSION_COLUMN = "_version"
 PART_COLUMN = "_part"
 
@@ -56,28 +64,72 @@ class StreamTables:
         self._current: dict[str, dict[str | None, str]] = {}
         # table -> versions of an append table, in batch order.
         self._appended: dict[str, list[str]] = {}
+        self._appended_complete = False
+        # Epoch whose folder already starts with a full record of versions.
+        self._recorded_epoch: int | None = None
         # Log rows of the trigger in progress.
         self._pending: list[tuple] = []
 
     # -- the log --------------------------------------------------------
-    def _load(self) -> None:
+    def _epoch_path(self, epoch: int) -> str:
+        return f"{self.root}/_log/epoch={epoch}"
+
+    def _read_log(self, paths: list[str]) -> DataFrame | None:
+        found = []
+        for path in paths:
+            try:
+                found.append(self.spark.read.schema(_LOG).parquet(path))
+            except Exception as error:
+                if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+                    continue
+                raise
+        if not found:
+            return None
+        out = found[0]
+        for df in found[1:]:
+            out = out.unionByName(df)
+        return out
+
+    def _load(self, batch_id: int | None = None) -> None:
+        """Read the log once: the two newest epochs around ``batch_id``, or all of it."""
         if self._loaded:
             return
         self._loaded = True
-        try:
-            log = self.spark.read.schema(_LOG).parquet(f"{self.root}/_log")
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return
-            raise
-        top = log.agg(F.max("batch_id")).first()[0]
+        if batch_id is None:
+            log = self._read_log([f"{self.root}/_log"])
+            self._appended_complete = True
+        else:
+            epoch = batch_id // EPOCH_TRIGGERS
+            log = self._read_log([self._epoch_path(e) for e in (epoch - 1, epoch) if e >= 0])
+        if log is None:
+            self._appended_complete = True
+            return
+        top = log.filter(F.col("kind") == _COMMIT).agg(F.max("batch_id")).first()[0]
         self._committed = -1 if top is None else int(top)
+        if self._committed >= 0:
+            last_epoch = self._committed // EPOCH_TRIGGERS
+            self._recorded_epoch = last_epoch if batch_id is None or last_epoch == batch_id // EPOCH_TRIGGERS else None
         newest = Window.partitionBy("table", "part").orderBy(F.col("batch_id").desc())
         replaced = log.filter(F.col("kind") == _REPLACE).withColumn("_n", F.row_number().over(newest))
         for row in replaced.filter(F.col("_n") == 1).collect():
             self._current.setdefault(row["table"], {})[row["part"]] = row["version"]
-        for row in log.filter(F.col("kind") == _APPEND).orderBy("batch_id").collect():
-            self._appended.setdefault(row["table"], []).append(row["version"])
+        if self._appended_complete:
+            for row in log.filter(F.col("kind") == _APPEND).orderBy("batch_id").collect():
+                self._appended.setdefault(row["table"], []).append(row["version"])
+
+    def _load_appended(self) -> None:
+        """Versions of append tables: these are whole logs, so all epochs are read."""
+        if self._appended_complete:
+            return
+        log = self._read_log([f"{self.root}/_log"])
+        self._appended = {}
+        if log is not None:
+            committed = log.filter(F.col("kind") == _APPEND).join(
+                log.filter(F.col("kind") == _COMMIT).select("batch_id"), on="batch_id", how="left_semi"
+            )
+            for row in committed.orderBy("batch_id").collect():
+                self._appended.setdefault(row["table"], []).append(row["version"])
+        self._appended_complete = True
 
     def last_committed(self) -> int:
         """Highest committed batch id, -1 before the first commit."""
@@ -93,18 +145,34 @@ class StreamTables:
         Rows recorded by an earlier failed attempt are forgotten: the trigger
         writes all of its versions again.
         """
+        self._load(batch_id)
         self._pending = []
         return not self.is_committed(batch_id)
 
     def commit(self, batch_id: int) -> None:
-        """Name every version the trigger wrote and mark it committed, in one append."""
-        rows = self._pending + [(batch_id, None, _COMMIT, None, None)]
-        self.spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        """Name every version the trigger wrote and mark it committed, in one append.
+
+        The first commit of an epoch also records all current versions, so
+        the epoch's folder stands on its own.
+        """
+        epoch = batch_id // EPOCH_TRIGGERS
+        rows = list(self._pending)
+        if self._recorded_epoch != epoch:
+            written = {(table, part) for _, table, kind, _, part in self._pending if kind == _REPLACE}
+            rows += [
+                (batch_id, table, _REPLACE, version, part)
+                for table, parts in self._current.items()
+                for part, version in parts.items()
+                if (table, part) not in written
+            ]
+        rows.append((batch_id, None, _COMMIT, None, None))
+        self.spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(self._epoch_path(epoch))
         for _, table, kind, version, part in self._pending:
             if kind == _REPLACE:
                 self._current.setdefault(table, {})[part] = version
-            else:
+            elif self._appended_complete:
                 self._appended.setdefault(table, []).append(version)
+        self._recorded_epoch = epoch
         self._pending = []
         self._committed = batch_id
 
@@ -146,6 +214,7 @@ class StreamTables:
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed rows of an append table."""
         self._load()
+        self._load_appended()
         rows = self._read_versions(table, set(self._appended.get(table, [])), schema)
         return rows.select(*schema.fieldNames())
 

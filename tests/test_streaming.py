@@ -20,6 +20,7 @@ from ladderflow.operators import quotes as quote_ops
 from ladderflow.operators import report
 from ladderflow.schemas import LEVEL_LOG
 from ladderflow.sources.tables import read_input
+from ladderflow.streaming import sinks
 from ladderflow.streaming.jobs import run_book_stream, run_frame_stream
 
 from .test_hand_worked import hand_log, log_rows, message
@@ -82,7 +83,9 @@ def _write_log(folder, name, entries):
     pq.write_table(table, os.path.join(folder, name))
 
 
-def test_cuts_restarts_and_replay(spark):
+def test_cuts_restarts_and_replay(spark, monkeypatch):
+    # Epochs of two triggers, so restarts cross several epoch folders.
+    monkeypatch.setattr(sinks, "EPOCH_TRIGGERS", 2)
     folder = tempfile.mkdtemp(prefix="ladderflow-cuts-")
     root = tempfile.mkdtemp(prefix="ladderflow-cuts-out-")
     entries = [(seq, bytes(key).decode(), value) for seq, key, value, *_ in hand_log()]
