@@ -115,3 +115,12 @@ def book_from_decoded(decoded: DataFrame) -> DataFrame:
 def order_book(log: DataFrame) -> DataFrame:
     """Current book of a keyed log: latest record per key, decoded, deletes removed."""
     return book_from_decoded(decode_values(latest_by_key(log)))
+
+
+def book_for_product(book: DataFrame, product_id: str) -> DataFrame:
+    """Product, side, price and size of one market's levels.
+
+    A filter on the product column; on a book stored partitioned by market
+    it prunes the scan to that market's folder.
+    """
+    return book.filter(F.col("product_id") == product_id).select("product_id", "side", "price", "size")

@@ -104,3 +104,10 @@ def quote_lookup(requests: DataFrame, quote: DataFrame) -> DataFrame:
     return requests.select("request_id", "product_id").join(wanted, on="product_id", how="left").select(
         "request_id", "product_id", "nbb_price", "nbb_size", "nbo_price", "nbo_size", "nbbo_midpoint", "nbbo_spread"
     )
+
+
+def quote_for(quote: DataFrame, product_id: str) -> DataFrame:
+    """The six quote values of one market: at most one row, none if it has no quote."""
+    return quote.filter(F.col("product_id") == product_id).select(
+        "nbb_price", "nbb_size", "nbo_price", "nbo_size", "nbbo_midpoint", "nbbo_spread"
+    )

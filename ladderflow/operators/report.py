@@ -99,3 +99,20 @@ def request_views(requests: DataFrame, markets: DataFrame, book: DataFrame, quot
     return valid.select("request_id", "product_id", "bps_offset", "ladder_rows").join(
         ladders, on=["product_id", "bps_offset", "ladder_rows"], how="inner"
     ).select("request_id", "side", "level_rank", "price", "size", "cumulative_size")
+
+
+def display_columns(ladder: DataFrame, side: str) -> DataFrame:
+    """A ladder side with display names: bids show Size then Price, asks Price then Size.
+
+    Texts come from ``market_view``; ``Market`` is kept so one frame can hold
+    every market.
+    """
+    named = ladder.filter(F.col("side") == side).select(
+        F.col("product_id").alias("Market"),
+        F.col("level_rank").alias("Level"),
+        F.col("price_text").alias("Price"),
+        F.col("size_text").alias("Size"),
+        F.col("size_share").alias("Size Share"),
+    )
+    order = ["Size", "Price"] if side == "buy" else ["Price", "Size"]
+    return named.select("Market", "Level", *order, "Size Share")
