@@ -328,7 +328,9 @@ def log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log compacted to one record per key with old deletes purged, stored as the new log."""
     store = store_for(spark, data_dir, "compact_log")
-    store.write(log_source.keyed_layout(log_source.compact_log(_log(spark, data_dir))), "level_log")
+    # The compaction is already one row per key, hash-partitioned on the key:
+    # sorting within those partitions lays it out as a keyed log.
+    store.write(log_source.compact_log(_log(spark, data_dir)).sortWithinPartitions("key", "seq"), "level_log")
     return store.read("level_log").select("seq", "key", "value", "ingested_at")
 
 

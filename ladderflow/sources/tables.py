@@ -95,6 +95,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store committed itself: name -> (version, schema).
+        self._written: dict[str, tuple[str, T.StructType]] = {}
 
     def _commits_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -136,13 +138,21 @@ class TableStore:
             [(order, version, df.schema.json())], "order long, version string, schema_json string"
         ).withColumn("committed_at", F.localtimestamp())
         commit.coalesce(1).write.mode("append").parquet(self._commits_path(name))
+        self._written[name] = (version, df.schema)
         return version
 
     def read(self, name: str) -> DataFrame:
-        """The newest committed version of ``name``."""
-        head = self.latest(name)
-        if head is None:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        schema = T.StructType.fromJson(json.loads(head["schema_json"]))
-        path = f"{self.root}/{name}/version={head['version']}"
+        """The newest committed version of ``name``.
+
+        A version this store has just committed is read without consulting
+        the commit log again.
+        """
+        if name in self._written:
+            version, schema = self._written[name]
+        else:
+            head = self.latest(name)
+            if head is None:
+                raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+            version, schema = head["version"], T.StructType.fromJson(json.loads(head["schema_json"]))
+        path = f"{self.root}/{name}/version={version}"
         return self.spark.read.schema(schema).option("basePath", path).parquet(path)
