@@ -131,6 +131,17 @@ def binned_depth(book: DataFrame) -> DataFrame:
     )
 
 
+def _in_some_band(offsets: list[int]) -> Column:
+    """Cheap test that a row lies in the band of at least one offset.
+
+    Each band grows or shrinks monotonically with the offset, so the union
+    of all bands is the band at the smallest or at the largest offset. This
+    plain comparison drops the deep book before the per-offset test.
+    """
+    lo, hi = min(offsets), max(offsets)
+    return _in_band(F.lit(lower_factor(lo)), F.lit(upper_factor(lo))) | _in_band(F.lit(lower_factor(hi)), F.lit(upper_factor(hi)))
+
+
 def _held_offsets(offsets: list[int]) -> Column:
     """The offsets of ``offsets`` whose band holds a row joined to its quote.
 
@@ -152,6 +163,7 @@ def ladder_candidates(book: DataFrame, quote: DataFrame, offsets: list[int] | No
     offsets = offsets or DASHBOARD_OFFSETS
     rows = (
         _with_quote(book, quote)
+        .filter(_in_some_band(offsets))
         .withColumn("_held", _held_offsets(offsets))
         .filter(F.size("_held") > 0)
         .select(
@@ -179,7 +191,12 @@ def depth_by_offset(book: DataFrame, quote: DataFrame, offsets: list[int] | None
     step_after = {b: nxt for b, nxt in zip(offsets, offsets[1:] + [None])}
     after = F.create_map(*[x for b, n in step_after.items() if n is not None for x in (F.lit(b), F.lit(n))])
     grid = F.array(*[F.lit(b) for b in offsets])
-    rows = _with_quote(book, quote).withColumn("_held", _held_offsets(offsets)).filter(F.size("_held") > 0)
+    rows = (
+        _with_quote(book, quote)
+        .filter(_in_some_band(offsets))
+        .withColumn("_held", _held_offsets(offsets))
+        .filter(F.size("_held") > 0)
+    )
     size = exact_size(F.col("size"))
     deltas = rows.select(
         "product_id",
