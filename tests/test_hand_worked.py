@@ -15,6 +15,7 @@ from ladderflow.operators import book as book_ops
 from ladderflow.operators import depth, feed, quality, report
 from ladderflow.operators import quotes as quote_ops
 from ladderflow.schemas import FEED_FRAMES, LEVEL_LOG, MARKETS
+from ladderflow.sources import log as log_source
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -326,3 +327,24 @@ def test_view_requests_are_classified(spark, hand_book):
         (10, "buy", 1, 99.5, 8.0),
         (10, "sell", 1, 101.0, 2.0),
     ]
+
+
+def test_compaction_purges_only_old_deletes(spark):
+    u = "l2update"
+    rows = log_rows(
+        [
+            (1, "CMP-USD-buy-1", message(u, "CMP-USD", "buy", "1", "5", 0)),
+            (2, "CMP-USD-buy-1", None),  # an old tombstone: purged
+            (3, "CMP-USD-buy-2", message(u, "CMP-USD", "buy", "2", "0", 0)),  # an old zero size: purged
+            (4, "CMP-USD-buy-3", message(u, "CMP-USD", "buy", "3", "-2", 0)),  # negative: kept
+            (5, "CMP-USD-buy-4", b"\xff"),  # undecodable: kept as it is
+            (6, "CMP-USD-buy-5", message(u, "CMP-USD", "buy", "5", "1", 0)),
+            (7, "CMP-USD-buy-5", message(u, "CMP-USD", "buy", "5", "0.00000000", 0)),  # a young delete: kept
+        ]
+    )
+    # Ingestion times: the first five records two hours before the last two.
+    base = dt.datetime(2026, 3, 2, 10)
+    rows = [r[:5] + (base + dt.timedelta(minutes=(0 if r[0] < 6 else 130)),) for r in rows]
+    compacted = log_source.compact_log(spark.createDataFrame(rows, LEVEL_LOG))
+    kept = {bytes(r.key).decode(): r.seq for r in compacted.collect()}
+    assert kept == {"CMP-USD-buy-3": 4, "CMP-USD-buy-4": 5, "CMP-USD-buy-5": 7}
