@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.display import format_price, format_size
 from ladderflow.functions.prices import DASHBOARD_OFFSETS
-from ladderflow.operators.depth import DEFAULT_BPS, ladder_candidates, rank_levels, band_rows
+from ladderflow.operators.depth import DEFAULT_BPS, band_rows, ladder_candidates, rank_levels
 
 DEFAULT_LADDER_ROWS = 10
 
@@ -90,7 +90,10 @@ def request_views(requests: DataFrame, markets: DataFrame, book: DataFrame, quot
     """
     valid = classify_requests(requests, markets).filter(F.col("reject_reason").isNull())
     asks = valid.select("product_id", "bps_offset", "ladder_rows").distinct()
-    ranked = ladder_candidates(book, quote)
+    # No request shows a level ranked beyond the longest ladder asked for, so
+    # deeper candidates never meet the (market, offset, length) combinations.
+    longest = asks.select(F.max("ladder_rows")).scalar()
+    ranked = ladder_candidates(book, quote).filter(F.col("level_rank") <= longest)
     ladders = asks.join(ranked, on="product_id", how="inner").filter(
         (F.col("bps_from") <= F.col("bps_offset"))
         & (F.col("bps_to") >= F.col("bps_offset"))

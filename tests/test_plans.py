@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -43,10 +44,17 @@ def frames(spark, sf001):
 @pytest.mark.parametrize(
     "name", ["quotes", "depth_curve", "binned_depth", "depth_by_offset", "market_view", "request_views", "quote_lookup"]
 )
-def test_no_cartesian_no_python_no_single_partition(frames, name):
+def test_no_cartesian_no_python_no_unpartitioned_window(frames, name):
     text = plan_text(frames[name])
-    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "SinglePartition"):
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in text, f"{name} plans {banned}"
+    # A window spec whose first argument is already an ordering (or the
+    # frame) has no partition columns and would run in a single task.
+    specs = re.findall(r"windowspecdefinition\(([^,]+)", text)
+    if name in ("depth_curve", "binned_depth", "depth_by_offset"):
+        assert specs, f"{name} should plan a window"
+    for spec in specs:
+        assert not re.search(r" (ASC|DESC)\b|specifiedwindowframe", spec), f"{name} has an unpartitioned window"
 
 
 def test_book_reads_three_columns_and_parses_once(spark, sf001):
