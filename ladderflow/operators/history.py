@@ -26,8 +26,10 @@ from __future__ import annotations
 
 import heapq
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -183,6 +185,9 @@ def _emit(out, product, seq, q, previous):
 
 def quote_changes(log: DataFrame, per_range: int = DEFAULT_EVENTS_PER_RANGE) -> DataFrame:
     """Every (market, seq) at which best bid or ask price or size changed."""
+    # The replay runs in executors' Python workers. Shipping this module by
+    # value lets them run it whether or not the package is installed there.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     # Read by four branches below, so computed once and checkpointed.
     versions = checkpointed(level_versions(log, per_range).filter(F.col("side").isin(*SIDES)))
     versions = versions.withColumn("vid", F.col("start"))
