@@ -89,19 +89,27 @@ def level_versions(log: DataFrame, per_chunk: int = DEFAULT_EVENTS_PER_RANGE) ->
     """
     stats = _chunk_width(log.select("seq"), per_chunk)
     lo, width = stats.select("lo").scalar(), stats.select("width").scalar()
-    # One shuffle on (key, seq chunk) serves the removal of copies (which
-    # share key and seq), the per-chunk window and the per-chunk aggregate.
-    records = (
-        log.select("key", "seq", "value")
-        .withColumn("chunk", F.floor((F.col("seq") - lo) / width))
+    # Values are decoded where they are read, so the shuffle carries typed
+    # columns rather than JSON text. One shuffle on (key, seq chunk) then
+    # serves the removal of copies (which share key and seq), the per-chunk
+    # window and the per-chunk aggregate.
+    decoded = decode_values(log.select("key", "seq", "value"))
+    live = F.col("value").isNotNull() & F.col("reject_reason").isNull() & (F.col("size") != 0)
+    chunked = (
+        decoded.select(
+            "key",
+            F.floor((F.col("seq") - lo) / width).alias("chunk"),
+            "seq",
+            F.coalesce(live, F.lit(False)).alias("live"),
+            "product_id",
+            "side",
+            "price",
+            "size",
+            "message_key",
+        )
         .repartition("key", "chunk")
         .dropDuplicates(["key", "chunk", "seq"])
     )
-    decoded = decode_values(records)
-    live = F.col("value").isNotNull() & F.col("reject_reason").isNull() & (F.col("size") != 0)
-    chunked = decoded.select(
-        "key", "chunk", "seq", live.alias("live"), "product_id", "side", "price", "size", "message_key"
-    )
     in_chunk = Window.partitionBy("key", "chunk").orderBy("seq")
     chunked = chunked.withColumn("next_in_chunk", F.lead("seq").over(in_chunk))
     firsts = chunked.groupBy("key", "chunk").agg(F.min("seq").alias("first_seq"))

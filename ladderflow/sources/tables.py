@@ -56,16 +56,17 @@ LAYOUT_VERSION = 4
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared checkpoint folder.
+    """``df`` computed once, written as Parquet to the shared checkpoint folder, read back.
 
     For intermediates read by several branches of a plan: the lineage is cut
     and the rows live on shared storage, so a lost executor does not force
-    recomputation from the source.
+    recomputation from the source. Parquet is written and read far faster
+    than a serialized RDD checkpoint.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(f"{work_root(df.sparkSession)}/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/ladderflow/intermediate/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
