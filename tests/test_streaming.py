@@ -136,3 +136,34 @@ def test_frame_stream_equals_batch_with_copies_across_triggers(spark, sf001):
     frames = read_input(spark, sf001, "feed_frames")
     assert rows(normalizer.messages().select(*feed_ops.LOG_MESSAGE_COLUMNS)) == rows(feed_ops.normalize_frames(frames, markets))
     assert rows(normalizer.rejects()) == rows(feed_ops.reject_bad_frames(frames, markets))
+
+
+class _Crash(RuntimeError):
+    pass
+
+
+def test_a_trigger_that_dies_midway_is_redone_on_restart(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="ladderflow-crash-")
+    split_table(os.path.join(sf001, "level_log.parquet"), "seq", 3, folder)
+    root = tempfile.mkdtemp(prefix="ladderflow-crash-out-")
+    real_replace = sinks.StreamTables.replace_parts
+    calls = {"n": 0}
+
+    def dying_replace(self, table, df, part, touched, batch_id):
+        # Simulated failure: the second trigger dies after writing its levels.
+        real_replace(self, table, df, part, touched, batch_id)
+        if batch_id == 1 and table == "levels":
+            calls["n"] += 1
+            raise _Crash("simulated executor loss")
+
+    sinks.StreamTables.replace_parts = dying_replace
+    try:
+        with pytest.raises(Exception):
+            run_book_stream(spark, folder, root, ("quotes",), files_per_trigger=1)
+    finally:
+        sinks.StreamTables.replace_parts = real_replace
+    assert calls["n"] == 1
+    maintainer = run_book_stream(spark, folder, root, ("quotes",), files_per_trigger=1)
+    book = book_ops.order_book(read_input(spark, sf001, "level_log"))
+    assert rows(maintainer.read("book")) == rows(book)
+    assert rows(maintainer.read("quotes")) == rows(quote_ops.quotes(book))
