@@ -109,3 +109,79 @@ def test_keyed_log_keeps_each_key_in_one_ordered_file(spark, tmp_path):
             assert key not in seen, "a key spans two files"
             seen[key] = file
     assert total == 300
+
+
+# Frames made up for the tests: listed and unlisted markets, times with and
+# without a valid fraction, short entries and unreadable text.
+LISTED = ["AAA-USD", "B-B-EUR"]
+frame_time = st.sampled_from(
+    ["2024-01-01T00:00:01.5Z", "2024-01-01T00:00:02.123456Z", "2024-01-01T00:00:03Z", "2024-01-01T00:00:04.1234567Z", None]
+)
+level = st.lists(st.sampled_from(["1.5", "2", "0", "x"]), min_size=1, max_size=3)
+frame = st.one_of(
+    st.fixed_dictionaries(
+        {"type": st.just("snapshot"), "product_id": st.sampled_from(LISTED + ["aaa-usd", "ZZZ-USD"]), "time": frame_time,
+         "asks": st.lists(level, max_size=3), "bids": st.lists(level, max_size=3)}
+    ),
+    st.fixed_dictionaries(
+        {"type": st.just("l2update"), "product_id": st.sampled_from(LISTED), "time": frame_time,
+         "changes": st.lists(st.lists(st.sampled_from(["buy", "sell", "9.5", "0"]), min_size=2, max_size=4), max_size=4)}
+    ),
+    st.just({"type": "heartbeat"}),
+    st.just("{not json"),
+)
+
+
+def model_frames(frames):
+    """Expected messages and rejects, written plainly."""
+    import re
+
+    messages, rejects = [], {}
+    for seq, f in enumerate(frames):
+        if isinstance(f, str):
+            rejects[seq] = "invalid_json"
+            continue
+        if f["type"] not in ("snapshot", "l2update") or f.get("product_id") not in LISTED:
+            continue
+        t = f.get("time")
+        if t is None:
+            rejects[seq] = "missing_time"
+            continue
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z", t):
+            rejects[seq] = "bad_time"
+            continue
+        if f["type"] == "snapshot":
+            entries = [("sell", e) for e in f["asks"]] + [("buy", e) for e in f["bids"]]
+            if any(len(e) < 2 for _, e in entries):
+                rejects[seq] = "short_entry"
+                continue
+            rows = [(side, e[0], e[1]) for side, e in entries]
+        else:
+            if any(len(e) < 3 for e in f["changes"]):
+                rejects[seq] = "short_entry"
+                continue
+            rows = [(e[0], e[1], e[2]) for e in f["changes"]]
+        stamp = t[:10] + " " + t[11:19]
+        for position, (side, price, size) in enumerate(rows):
+            key = f"{f['product_id']}-{side}-{price}"
+            messages.append((seq * 2**24 + position, key, f["type"], side, price, size, stamp))
+    return sorted(messages), rejects
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(frame, min_size=1, max_size=12))
+def test_frames_flatten_like_a_plain_model(spark, frames):
+    from ladderflow.operators import feed
+    from ladderflow.schemas import FEED_FRAMES, MARKETS
+
+    raws = [f if isinstance(f, str) else json.dumps({k: v for k, v in f.items() if v is not None}) for f in frames]
+    # Every frame landed twice, as the feed's copies are.
+    df = spark.createDataFrame([(i, T0, r) for i, r in enumerate(raws)] * 2, FEED_FRAMES)
+    markets = spark.createDataFrame([(p, "X", "Y", 2, "0.01", "online", T0) for p in LISTED], MARKETS)
+    got = sorted(
+        (r.seq, bytes(r.key).decode(), r.message_type, r.side, r.price, r.size, r.message_created_at_utc)
+        for r in feed.normalize_frames(df, markets).collect()
+    )
+    want, want_rejects = model_frames(frames)
+    assert got == want
+    assert {r.frame_seq: r.reason for r in feed.reject_bad_frames(df, markets).collect()} == want_rejects
