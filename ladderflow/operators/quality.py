@@ -73,3 +73,43 @@ def crossed_books(quote: DataFrame) -> DataFrame:
         "nbbo_spread",
         F.when(bid > ask, F.lit("crossed")).otherwise(F.lit("locked")).alias("state"),
     )
+
+
+# Age beyond which a live level counts as stale, against its market's newest
+# level, and the distance from the best price within which staleness matters.
+STALE_AFTER_MINUTES = 30
+STALE_NEAR_BPS = 100
+
+
+def stale_levels(book: DataFrame, quote: DataFrame, minutes: int = STALE_AFTER_MINUTES, bps: int = STALE_NEAR_BPS) -> DataFrame:
+    """Levels near the best price not updated for ``minutes`` while their market moved.
+
+    A level's age is the time from its own message to the newest message
+    among its market's live levels. Old levels far from the price are
+    normal; old levels within ``bps`` of their side's best price (the best
+    included) often mean a missed delete that distorts the quote. One
+    aggregate per market (map-side partial) and joins on the market, whose
+    small sides adaptive execution broadcasts.
+    """
+    newest = book.groupBy("product_id").agg(F.max("message_created_at_utc").alias("market_newest_at"))
+    near = ((F.col("side") == "buy") & (F.col("price") >= F.col("nbb_price") * F.lit((10000 - bps) / 10000))) | (
+        (F.col("side") == "sell") & (F.col("price") <= F.col("nbo_price") * F.lit((10000 + bps) / 10000))
+    )
+    age = F.timestamp_diff("SECOND", F.col("message_created_at_utc"), F.col("market_newest_at"))
+    return (
+        book.join(quote.select("product_id", "nbb_price", "nbo_price"), on="product_id", how="inner")
+        .filter(near)
+        .join(newest, on="product_id", how="inner")
+        .withColumn("age_seconds", age)
+        .filter(F.col("age_seconds") > minutes * 60)
+        .select(
+            "product_id",
+            "side",
+            "price",
+            "size",
+            "message_key",
+            "message_created_at_utc",
+            "market_newest_at",
+            "age_seconds",
+        )
+    )

@@ -181,6 +181,12 @@ def crossed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("failures")
 
 
+def stale_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: levels within 100 bps of the best price, 30 minutes older than their market's newest."""
+    book, quote = _book_and_quotes(spark, data_dir)
+    return quality.stale_levels(book, quote)
+
+
 # ----------------------------------------------------------------- depth
 
 

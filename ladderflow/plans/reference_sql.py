@@ -489,3 +489,20 @@ SELECT product_id, bps_offset, bid_levels, ask_levels, bid_size, ask_size,
     CASE WHEN bid_size + ask_size <> 0 THEN (bid_size - ask_size) / (bid_size + ask_size) END AS imbalance
 FROM sides"""
 )
+
+# Levels within 100 bps of their side's best price, more than 30 minutes
+# older than their market's newest live level.
+STALE_LEVELS_SQL = (
+    "WITH "
+    + _QUOTE_CTES
+    + """,
+newest AS (SELECT product_id, max(message_created_at_utc) AS market_newest_at FROM book GROUP BY product_id),
+aged AS (
+    SELECT b.product_id, b.side, b.price, b.size, b.message_key, b.message_created_at_utc, n.market_newest_at,
+        CAST(epoch(n.market_newest_at) - epoch(b.message_created_at_utc) AS BIGINT) AS age_seconds
+    FROM book b JOIN quote q ON b.product_id = q.product_id JOIN newest n ON b.product_id = n.product_id
+    WHERE (b.side = 'buy' AND b.price >= q.nbb_price * ((10000 - 100)::DOUBLE / 10000))
+       OR (b.side = 'sell' AND b.price <= q.nbo_price * ((10000 + 100)::DOUBLE / 10000))
+)
+SELECT * FROM aged WHERE age_seconds > 30 * 60"""
+)

@@ -40,6 +40,7 @@ CASES = {
     "compact_log": ref.COMPACT_LOG_SQL,
     "crossed_books": ref.CROSSED_BOOKS_SQL,
     "depth_imbalance": ref.DEPTH_IMBALANCE_SQL,
+    "stale_levels": ref.STALE_LEVELS_SQL,
 }
 
 
