@@ -17,8 +17,9 @@ Two kinds of table:
 One stream is the only writer of its tables, so ``StreamTables`` reads the
 log once per run and then keeps, on the driver, what it needs: for each
 table and partition the version holding its current rows (one entry per
-market) and the versions of append tables. A trigger then runs Spark jobs
-only for its data and one for its commit.
+market). A trigger then runs Spark jobs only for its data and one for its
+commit. Append tables are read with Spark, joined to the log's committed
+versions.
 
 The log is kept in epochs of ``EPOCH_TRIGGERS`` triggers, and the first
 commit of an epoch also records every table's current versions. A restart
@@ -62,9 +63,6 @@ class StreamTables:
         self._committed = -1
         # table -> part -> version holding the partition's current rows.
         self._current: dict[str, dict[str | None, str]] = {}
-        # table -> versions of an append table, in batch order.
-        self._appended: dict[str, list[str]] = {}
-        self._appended_complete = False
         # Epoch whose folder already starts with a full record of versions.
         self._recorded_epoch: int | None = None
         # Log rows of the trigger in progress.
@@ -97,12 +95,10 @@ class StreamTables:
         self._loaded = True
         if batch_id is None:
             log = self._read_log([f"{self.root}/_log"])
-            self._appended_complete = True
         else:
             epoch = batch_id // EPOCH_TRIGGERS
             log = self._read_log([self._epoch_path(e) for e in (epoch - 1, epoch) if e >= 0])
         if log is None:
-            self._appended_complete = True
             return
         top = log.filter(F.col("kind") == _COMMIT).agg(F.max("batch_id")).first()[0]
         self._committed = -1 if top is None else int(top)
@@ -113,23 +109,6 @@ class StreamTables:
         replaced = log.filter(F.col("kind") == _REPLACE).withColumn("_n", F.row_number().over(newest))
         for row in replaced.filter(F.col("_n") == 1).collect():
             self._current.setdefault(row["table"], {})[row["part"]] = row["version"]
-        if self._appended_complete:
-            for row in log.filter(F.col("kind") == _APPEND).orderBy("batch_id").collect():
-                self._appended.setdefault(row["table"], []).append(row["version"])
-
-    def _load_appended(self) -> None:
-        """Versions of append tables: these are whole logs, so all epochs are read."""
-        if self._appended_complete:
-            return
-        log = self._read_log([f"{self.root}/_log"])
-        self._appended = {}
-        if log is not None:
-            committed = log.filter(F.col("kind") == _APPEND).join(
-                log.filter(F.col("kind") == _COMMIT).select("batch_id"), on="batch_id", how="left_semi"
-            )
-            for row in committed.orderBy("batch_id").collect():
-                self._appended.setdefault(row["table"], []).append(row["version"])
-        self._appended_complete = True
 
     def last_committed(self) -> int:
         """Highest committed batch id, -1 before the first commit."""
@@ -170,8 +149,6 @@ class StreamTables:
         for _, table, kind, version, part in self._pending:
             if kind == _REPLACE:
                 self._current.setdefault(table, {})[part] = version
-            elif self._appended_complete:
-                self._appended.setdefault(table, []).append(version)
         self._recorded_epoch = epoch
         self._pending = []
         self._committed = batch_id
@@ -212,11 +189,29 @@ class StreamTables:
         return self.spark.read.schema(full).parquet(*paths)
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
-        """All committed rows of an append table."""
-        self._load()
-        self._load_appended()
-        rows = self._read_versions(table, set(self._appended.get(table, [])), schema)
-        return rows.select(*schema.fieldNames())
+        """All committed rows of an append table.
+
+        An append table is a whole log, so its folder is read entirely and
+        kept to versions of committed triggers by a join with the stream's
+        log; no list of versions passes through the driver.
+        """
+        log = self._read_log([f"{self.root}/_log"])
+        if log is None:
+            return self.spark.createDataFrame([], schema)
+        committed = log.filter(F.col("kind") == _COMMIT).select("batch_id")
+        versions = (
+            log.filter((F.col("kind") == _APPEND) & (F.col("table") == table))
+            .join(committed, on="batch_id", how="left_semi")
+            .select(F.col("version").alias(VERSION_COLUMN))
+        )
+        full = T.StructType(schema.fields + [T.StructField(VERSION_COLUMN, T.StringType())])
+        try:
+            rows = self.spark.read.schema(full).option("recursiveFileLookup", "true").parquet(f"{self.root}/{table}")
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+                return self.spark.createDataFrame([], schema)
+            raise
+        return rows.join(versions, on=VERSION_COLUMN, how="left_semi").select(*schema.fieldNames())
 
     def current_entries(self, table: str, pending: bool = False) -> dict:
         """Part -> version holding its newest rows; ``pending`` adds the trigger's own writes."""
