@@ -53,8 +53,13 @@ def best_first(side: Column, price: Column, message_key: Column) -> list[Column]
 
 
 def exact_size(size: Column) -> Column:
-    """Size as a decimal for order-independent sums."""
-    return size.cast(SIZE_DECIMAL)
+    """Size as a decimal for order-independent sums.
+
+    A size that has no decimal form (``NaN``, infinities, or beyond 30
+    integer digits) becomes NULL and drops out of the sum instead of
+    stopping the job.
+    """
+    return size.try_cast(SIZE_DECIMAL)
 
 
 def as_double(total: Column) -> Column:

@@ -348,3 +348,18 @@ def test_compaction_purges_only_old_deletes(spark):
     compacted = log_source.compact_log(spark.createDataFrame(rows, LEVEL_LOG))
     kept = {bytes(r.key).decode(): r.seq for r in compacted.collect()}
     assert kept == {"CMP-USD-buy-3": 4, "CMP-USD-buy-4": 5, "CMP-USD-buy-5": 7}
+
+
+def test_sizes_without_a_decimal_form_do_not_stop_sums(spark):
+    u = "l2update"
+    # Made-up levels whose size text reads as NaN and infinity.
+    entries = [
+        (1, "NAN-USD-buy-10", message(u, "NAN-USD", "buy", "10", "2", 0)),
+        (2, "NAN-USD-buy-9.9", message(u, "NAN-USD", "buy", "9.9", "NaN", 0)),
+        (3, "NAN-USD-buy-9.8", message(u, "NAN-USD", "buy", "9.8", "Infinity", 0)),
+        (4, "NAN-USD-sell-11", message(u, "NAN-USD", "sell", "11", "1", 0)),
+    ]
+    book = book_ops.order_book(spark.createDataFrame(log_rows(entries), LEVEL_LOG))
+    bins = {(r.side, r.rounded_price): r.cumulative_size for r in depth.binned_depth(book).collect()}
+    assert bins[("buy", 10.0)] == 2.0 and bins[("sell", 11.0)] == 1.0
+    assert depth.depth_curve(book, quote_ops.quotes(book), 1000).count() == 2
