@@ -76,7 +76,10 @@ def _chunk_width(df: DataFrame, per_chunk: int, group: list[str] | None = None)
     stats = (df.groupBy(*group) if group else df.groupBy()).agg(
         F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
     )
-    width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(per_chunk) / F.col("n"))).cast("long")
+    # In doubles: log positions built as frame_seq * 2**24 times a chunk size
+    # would overflow a long.
+    span = (F.col("hi") - F.col("lo") + 1).cast("double")
+    width = F.greatest(F.lit(1.0), F.ceil(span * F.lit(float(per_chunk)) / F.col("n"))).cast("long")
     return stats.select(*(group or []), "lo", "hi", width.alias("width"))
 
 
