@@ -135,7 +135,11 @@ def reject_bad_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
     snapshot and update frames of listed markets. Other frames are dropped,
     not rejected. Only the (few) rejected rows are shuffled to drop copies.
     """
-    parsed = parse_raw(frames)
+    return rejects_of(parse_raw(frames), markets)
+
+
+def rejects_of(parsed: DataFrame, markets: DataFrame) -> DataFrame:
+    """``reject_bad_frames`` over frames already parsed by ``parse_raw``."""
     unreadable = parsed.filter(~F.col("valid_json")).select("frame_seq", F.lit("invalid_json").alias("reason"), "raw")
     failing = (
         classify_frames(parsed, markets)
@@ -214,7 +218,13 @@ def log_messages(frames: DataFrame, markets: DataFrame) -> DataFrame:
     A copied frame yields its messages again with the same ``seq``; a keyed
     log sink drops them inside its own shuffle on the key.
     """
-    return to_log_messages(flatten_frames(accepted_frames(frames, markets))).select(*LOG_MESSAGE_COLUMNS)
+    return messages_of(parse_raw(frames), markets)
+
+
+def messages_of(parsed: DataFrame, markets: DataFrame) -> DataFrame:
+    """``log_messages`` over frames already parsed by ``parse_raw``."""
+    accepted = classify_frames(parsed, markets).filter(F.col("reject_reason").isNull())
+    return to_log_messages(flatten_frames(accepted)).select(*LOG_MESSAGE_COLUMNS)
 
 
 def normalize_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:

@@ -298,21 +298,26 @@ def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stores the keyed log (``key``, JSON ``value``, ``seq``; each key's records
     in one file, in seq order), the same messages with their text fields, and
-    the rejected frames. Frames are flattened where they are read; the one
-    shuffle, on the key, also drops the messages of copied frames.
+    the rejected frames. Frames are parsed once and kept (spilling to disk)
+    while both outputs are derived; the one shuffle, on the key, also drops
+    the messages of copied frames.
     """
     frames, markets = _frames(spark, data_dir)
     store = store_for(spark, data_dir, "normalize_frames")
-    messages = feed_ops.log_messages(frames, markets)
-    laid_out = log_source.keyed_layout(messages.withColumn("value", feed_ops.message_value())).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    parsed = feed_ops.parse_raw(frames).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write(laid_out.select("key", "value", "seq"), "keyed_log")
-        store.write(laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), "messages")
+        messages = feed_ops.messages_of(parsed, markets)
+        laid_out = log_source.keyed_layout(messages.withColumn("value", feed_ops.message_value())).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            store.write(laid_out.select("key", "value", "seq"), "keyed_log")
+            store.write(laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), "messages")
+        finally:
+            laid_out.unpersist()
+        store.write(feed_ops.rejects_of(parsed, markets), "frame_rejects")
     finally:
-        laid_out.unpersist()
-    store.write(feed_ops.reject_bad_frames(frames, markets), "frame_rejects")
+        parsed.unpersist()
     return store.read("messages")
 
 
