@@ -166,14 +166,18 @@ class FrameNormalizer:
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
         if not self.tables.begin(batch_id):
             return
-        messages = feed_ops.log_messages(frames, self.markets)
-        laid_out = log_source.keyed_layout(messages.withColumn("value", feed_ops.message_value())).persist()
+        parsed = feed_ops.parse_raw(frames).persist()
         try:
-            self.tables.append("keyed_log", laid_out.select("key", "value", "seq"), batch_id)
-            self.tables.append("messages", laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), batch_id)
+            messages = feed_ops.messages_of(parsed, self.markets)
+            laid_out = log_source.keyed_layout(messages.withColumn("value", feed_ops.message_value())).persist()
+            try:
+                self.tables.append("keyed_log", laid_out.select("key", "value", "seq"), batch_id)
+                self.tables.append("messages", laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), batch_id)
+            finally:
+                laid_out.unpersist()
+            self.tables.append("frame_rejects", feed_ops.rejects_of(parsed, self.markets), batch_id)
         finally:
-            laid_out.unpersist()
-        self.tables.append("frame_rejects", feed_ops.reject_bad_frames(frames, self.markets), batch_id)
+            parsed.unpersist()
         self.tables.commit(batch_id)
 
     def messages(self) -> DataFrame:
