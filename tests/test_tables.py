@@ -27,3 +27,24 @@ def test_empty_table_reads_back_empty(spark, tmp_path):
     fresh = TableStore(spark, str(tmp_path / "store"))
     df = fresh.read("failures")
     assert df.columns == ["value", "n_records"] and df.count() == 0
+
+
+def test_stream_log_epochs_restore_every_partition(spark, tmp_path, monkeypatch):
+    from ladderflow.streaming import sinks
+
+    monkeypatch.setattr(sinks, "EPOCH_TRIGGERS", 2)
+    root = str(tmp_path / "stream")
+    tables = sinks.StreamTables(spark, root)
+    # Market A is written only by the first trigger; B by every trigger.
+    for batch in range(6):
+        assert tables.begin(batch)
+        parts = ["A", "B"] if batch == 0 else ["B"]
+        rows = [(p, batch) for p in parts]
+        tables.replace_parts("t", spark.createDataFrame(rows, "product_id string, n long"), "product_id", parts, batch)
+        tables.commit(batch)
+    # A restart at batch 6 reads only the log folders of epochs 2 and 3.
+    restarted = sinks.StreamTables(spark, root)
+    assert restarted.begin(6)
+    current = restarted.read_current("t", spark.createDataFrame([], "product_id string, n long").schema)
+    assert sorted((r.product_id, r.n) for r in current.collect()) == [("A", 0), ("B", 5)]
+    assert not restarted.begin(5)
