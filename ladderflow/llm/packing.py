@@ -132,8 +132,8 @@ def pack_documents(
 
         rows: list[tuple] = []
         for part in batches:
-            for doc, text in zip(part.column(0), part.column(1)):
-                rows += packer.add(doc.as_py(), encoder.encode(text.as_py()) + end)
+            for doc, ids in zip(part.column(0).to_pylist(), encoder.encode_all(part.column(1).to_pylist())):
+                rows += packer.add(doc, ids + end)
                 if len(rows) >= 2000:
                     yield batch(rows)
                     rows = []

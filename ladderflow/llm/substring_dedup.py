@@ -35,7 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.llm.workers import binary_lists
@@ -73,12 +73,10 @@ def phrases(words: list[bytes], span: int = SPAN) -> tuple[np.ndarray, np.ndarra
     return _runs(hashes, span).view(np.int64), lowest.view(np.int64)
 
 
-@F.arrow_udf("array<bigint>")
 def _anchors(texts: pa.Array) -> pa.Array:
     return binary_lists([np.unique(phrases((t.as_py() or b"").split())[1]) for t in texts], pa.int64())
 
 
-@F.arrow_udf("array<bigint>")
 def _phrases_at(texts: pa.Array, anchors: pa.Array) -> pa.Array:
     out = []
     for text, shared in zip(texts, anchors):
@@ -99,7 +97,6 @@ def parse(own: np.ndarray, known: np.ndarray, sources: np.ndarray, span: int = S
     return list(zip(found[first].tolist(), (found[last] - found[first] + span).tolist(), source[first].tolist()))
 
 
-@F.arrow_udf(RESULT)
 def _parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, repeated in batches:
         counts, removed, factors, kept = [], [], [], []
@@ -134,6 +131,11 @@ def _parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         )
 
 
+def _column(function, returns: str, *columns: Column) -> Column:
+    # Not deterministic for the optimizer, or it might run a function again for each use of its result.
+    return F.arrow_udf(function, returns).asNondeterministic()(*columns)
+
+
 def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``.
 
@@ -143,7 +145,7 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
     """
     text = F.col("text").cast("binary")
     named = docs.where("doc_id is not null").select("doc_id", "text")
-    anchors = checkpointed(named.select("doc_id", F.explode(_anchors.asNondeterministic()(text)).alias("anchor")))
+    anchors = checkpointed(named.select("doc_id", F.explode(_column(_anchors, "array<bigint>", text)).alias("anchor")))
 
     def in_several(rows: DataFrame, key: str) -> DataFrame:
         ends = rows.groupBy(key).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
@@ -151,7 +153,7 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
 
     shared = anchors.join(in_several(anchors, "anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     own = named.join(shared, "doc_id").select(
-        "doc_id", F.explode(_phrases_at.asNondeterministic()(text, F.col("anchors"))).alias("phrase")
+        "doc_id", F.explode(_column(_phrases_at, "array<bigint>", text, F.col("anchors"))).alias("phrase")
     )
     own = checkpointed(own)
     repeated = (
@@ -160,6 +162,6 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("phrase", "source")).alias("_repeated"))
     )
-    result = docs.drop(into).join(repeated, "doc_id", "left").withColumn(into, _parsed.asNondeterministic()(text, F.col("_repeated")))
+    result = docs.drop(into).join(repeated, "doc_id", "left").withColumn(into, _column(_parsed, RESULT, text, F.col("_repeated")))
     columns = [F.col(into)["text"].cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != into]
     return result.select(*columns, F.col(into).dropFields("text").alias(into))

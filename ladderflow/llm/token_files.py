@@ -130,9 +130,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             return row(block)
 
         for part in batches:
-            for number, text in zip(part.column(0), part.column(1)):
-                numbers.append(number.as_py())
-                ids.append(encoder.encode(text.as_py()) + end)
+            for number, own in zip(part.column(0).to_pylist(), encoder.encode_all(part.column(1).to_pylist())):
+                numbers.append(number)
+                ids.append(own + end)
                 waiting += len(ids[-1]) // 4
                 if waiting >= BLOCK_IDS:
                     yield close()

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from ladderflow.llm.workers import worker_cache
 
@@ -21,6 +24,9 @@ _WORD_START = re.compile(r" (?=\S)")
 # Python splits at these; the tokenizers' white space doesn't include them.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+# Characters of text that are encoded together.
+SLICE = 8_000_000
+
 
 class WordCache(dict):
     """Ids, as little-endian 32-bit integers, of words that follow ``lead``.
@@ -29,23 +35,25 @@ class WordCache(dict):
     the old one, and words still in use move back on their next lookup.
     """
 
-    def __init__(self, tokenizer, lead: str, limit: int):
+    def __init__(self, tokenizer, lead: str, limit: int, any_case: bool):
         super().__init__()
+        self.any_case = any_case  # the tokenizer lower-cases by itself
         self.tokenizer, self.lead, self.limit, self.old = tokenizer, lead, limit, {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.old.get(word)
-        if ids is None:
+        if "<|" not in word:
+            # Forms of a known word are put together anew, not kept.
+            if self.any_case and word.isascii() and not word.islower() and word != word.lower():
+                return self[word.lower()]
             core = word.rstrip(string.punctuation)
             # A letter and the punctuation behind it are always encoded apart.
-            if core and len(core) < len(word) and core[-1].lower().isalpha() and core[-1] < "ɐ" and "<|" not in word:
+            if core and len(core) < len(word) and core[-1].lower().isalpha() and core[-1] < "ɐ":
                 tail = "\0" + word[len(core) :]
-                ids = self[core] + (self.get(tail) or self.setdefault(tail, self.encode(tail[1:])))
-            else:
-                ids = self.encode(self.lead + word)
+                return self[core] + (self.get(tail) or self.setdefault(tail, self.encode(tail[1:])))
+        ids = self.old.get(word) or self.encode(self.lead + word)
         if len(word) <= 40:
             if len(self) >= self.limit:
                 self.old = dict(self)
@@ -71,8 +79,9 @@ class TextEncoder:
         # A byte-level tokenizer encodes a word with the space before it;
         # the others here drop white space before they encode.
         self.keeps_space = (parts.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
-        self.first = WordCache(tokenizer, "", limit // 10 if self.keeps_space else limit)
-        self.later = WordCache(tokenizer, " ", limit) if self.keeps_space else self.first
+        any_case = '"Lowercase"' in json.dumps(parts.get("normalizer"))
+        self.first = WordCache(tokenizer, "", limit // 10 if self.keeps_space else limit, any_case)
+        self.later = WordCache(tokenizer, " ", limit, any_case) if self.keeps_space else self.first
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
@@ -82,10 +91,58 @@ class TextEncoder:
             return self.first.encode(text)
         if not self.keeps_space:
             return b"".join(map(self.first.__getitem__, text.split()))
-        words = _WORD_START.split(text) if _SPACE_IN_RUN.search(text) else text.split(" ")
+        words = _WORD_START.split(text)
         head = self.first[words[0]] if words[0] else b""
         return head + b"".join(map(self.later.__getitem__, words[1:]))
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """``encode`` for many texts, a few megabytes at a time; each distinct word is looked up once."""
+        waiting: list[str | None] = []
+        size = 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text or "")
+            if size >= SLICE:
+                yield from self._encode_slice(waiting)
+                waiting, size = [], 0
+        yield from self._encode_slice(waiting)
+
+    def _is_plain(self, text: str | None) -> bool:
+        """Whether single spaces (or, if they are dropped, any white space) are all there is to split at."""
+        if not text or any(t in text for t in self.special) or _SEPARATORS.search(text):
+            return False
+        return not (self.keeps_space and _SPACE_IN_RUN.search(text))
+
+    def _encode_slice(self, texts: list[str | None]) -> Iterator[bytes]:
+        plain = [self._is_plain(t) for t in texts]
+        chosen = pa.array([t for t, p in zip(texts, plain) if p], pa.large_string())
+        split = pc.split_pattern(chosen, " ") if self.keeps_space else pc.utf8_split_whitespace(chosen)
+        ends = split.offsets.to_numpy()
+        words = split.flatten().dictionary_encode()
+        which = words.indices.to_numpy()
+        ids = list(map(self.later.__getitem__, words.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        if self.keeps_space and len(chosen):
+            # The first word of a text has no space before it.
+            heads = ends[:-1]
+            own = words.dictionary.take(pa.array(which[heads])).to_pylist()
+            which = which.copy()
+            which[heads] = np.arange(len(ids), len(ids) + len(own))
+            ids += [self.first[w] if w else b"" for w in own]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        starts = np.cumsum(sizes) - sizes
+        each = sizes[which]
+        total = np.r_[0, np.cumsum(each)]
+        found = flat[np.repeat(starts[which] - total[:-1], each) + np.arange(total[-1])]
+        cuts = total[ends].tolist()
+        k = 0
+        for text, is_plain in zip(texts, plain):
+            if is_plain:
+                yield found[cuts[k] : cuts[k + 1]].tobytes()
+                k += 1
+            else:
+                yield self.encode(text)
+
 
 def text_encoder(definition: str) -> TextEncoder:
     """The worker's encoder for this tokenizer, built once."""
