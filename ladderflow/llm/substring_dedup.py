@@ -35,11 +35,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderflow.llm.scratch import ScratchTables
 from ladderflow.llm.workers import binary_lists
-from ladderflow.sources.tables import checkpointed
 
 SPAN = 13
 RUN = 4
@@ -73,14 +74,24 @@ def phrases(words: list[bytes], span: int = SPAN) -> tuple[np.ndarray, np.ndarra
     return _runs(hashes, span).view(np.int64), lowest.view(np.int64)
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(t.as_py()) if t.is_valid else None for t in texts], pa.binary())
+
+
+def _texts(packed: pa.Array) -> Iterator[bytes | None]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(t.as_py()) if t.is_valid else None for t in packed)
+
+
 def _anchors(texts: pa.Array) -> pa.Array:
     return binary_lists([np.unique(phrases((t.as_py() or b"").split())[1]) for t in texts], pa.int64())
 
 
 def _phrases_at(texts: pa.Array, anchors: pa.Array) -> pa.Array:
     out = []
-    for text, shared in zip(texts, anchors):
-        own, anchor = phrases((text.as_py() or b"").split())
+    for text, shared in zip(_texts(texts), anchors):
+        own, anchor = phrases((text or b"").split())
         out.append(np.unique(own[np.isin(anchor, shared.values.to_numpy())]))
     return binary_lists(out, pa.int64())
 
@@ -100,8 +111,7 @@ def parse(own: np.ndarray, known: np.ndarray, sources: np.ndarray, span: int = S
 def _parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, repeated in batches:
         counts, removed, factors, kept = [], [], [], []
-        for text, known in zip(texts, repeated):
-            text = text.as_py()
+        for text, known in zip(_texts(texts), repeated):
             words = text.split() if text else []
             found: list[tuple[int, int, int]] = []
             if known.is_valid and len(known.values):
@@ -144,24 +154,30 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
     that lose a passage have their other words joined by single spaces.
     """
     text = F.col("text").cast("binary")
-    named = docs.where("doc_id is not null").select("doc_id", "text")
-    anchors = checkpointed(named.select("doc_id", F.explode(_column(_anchors, "array<bigint>", text)).alias("anchor")))
+    named = docs.where("doc_id is not null")
+    tables = ScratchTables()
+    anchors = tables.keep(named.select("doc_id", F.explode(_column(_anchors, "array<bigint>", text)).alias("anchor")))
+    # Texts are shuffled twice, to meet their anchors and their repeated phrases; they travel compressed.
+    packed = _column(_compressed, "binary", text)
 
     def in_several(rows: DataFrame, key: str) -> DataFrame:
         ends = rows.groupBy(key).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
         return ends.where("source < last").drop("last")
 
     shared = anchors.join(in_several(anchors, "anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    own = named.join(shared, "doc_id").select(
-        "doc_id", F.explode(_column(_phrases_at, "array<bigint>", text, F.col("anchors"))).alias("phrase")
+    own = named.select("doc_id", packed.alias("text")).join(shared, "doc_id").select(
+        "doc_id", F.explode(_column(_phrases_at, "array<bigint>", F.col("text"), F.col("anchors"))).alias("phrase")
     )
-    own = checkpointed(own)
-    repeated = (
+    own = tables.keep(own)
+    tables.drop(anchors)
+    repeated = tables.keep(
         own.join(in_several(own, "phrase"), "phrase")
         .where("source < doc_id")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("phrase", "source")).alias("_repeated"))
     )
-    result = docs.drop(into).join(repeated, "doc_id", "left").withColumn(into, _column(_parsed, RESULT, text, F.col("_repeated")))
+    tables.drop(own)
+    result = docs.drop(into).withColumn("text", packed).join(repeated, "doc_id", "left")
+    result = result.withColumn(into, _column(_parsed, RESULT, F.col("text"), F.col("_repeated")))
     columns = [F.col(into)["text"].cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != into]
     return result.select(*columns, F.col(into).dropFields("text").alias(into))
