@@ -15,6 +15,10 @@ class ScratchTables:
     ``keep`` writes a DataFrame and reads it back, which cuts its lineage.
     ``drop`` deletes the folder that ``keep`` made for a table; call it when
     everything derived from the table has been written itself.
+
+    Spark deletes the files of a finished shuffle when its own process next
+    collects garbage, which a large heap puts off. ``keep`` asks for that, so
+    that the disk holds one step's shuffles at a time.
     """
 
     def __init__(self):
@@ -24,6 +28,7 @@ class ScratchTables:
         spark = df.sparkSession
         folder = f"{work_root(spark)}/ladderflow/scratch/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(folder)
+        spark._jvm.System.gc()
         table = spark.read.schema(df.schema).parquet(folder)
         self._folders[id(table)] = folder
         return table
