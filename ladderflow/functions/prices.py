@@ -1,6 +1,6 @@
 """Price arithmetic: band limits, bins, best-first order and exact sums."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 BUY = "buy"
@@ -11,7 +11,8 @@ SIDES = (BUY, SELL)
 DASHBOARD_OFFSETS = list(range(10, 1001, 10))
 
 # Sizes are summed as decimals so a sum does not depend on row order; the feed
-# sends sizes with at most 8 decimals, which this scale holds exactly.
+# sends sizes with at most 8 decimals, which this scale holds exactly. What a
+# size has beyond that is summed beside it as a double.
 SIZE_DECIMAL = "decimal(38,8)"
 
 
@@ -52,15 +53,22 @@ def best_first(side: Column, price: Column, message_key: Column) -> list[Column]
     return [signed_price(side, price).asc_nulls_last(), message_key.asc_nulls_last()]
 
 
-def exact_size(size: Column) -> Column:
-    """Size as a decimal for order-independent sums.
+def exact_part(size: Column) -> Column:
+    """The part of a size that a decimal of 8 places holds; 0 where it has no such form, NULL for NULL."""
+    return F.when(size.isNotNull(), F.coalesce(size.try_cast(SIZE_DECIMAL), F.lit(0).cast(SIZE_DECIMAL)))
 
-    A size that has no decimal form (``NaN``, infinities, or beyond 30
-    integer digits) becomes NULL and drops out of the sum instead of
-    stopping the job.
-    """
-    return size.try_cast(SIZE_DECIMAL)
+
+def rest_part(size: Column) -> Column:
+    """What ``exact_part`` leaves of a size, as a double: 0 for sizes as the feed sends them."""
+    return size - exact_part(size).cast("double")
+
+
+def total(exact: Column, rest: Column) -> Column:
+    """Sum of sizes as a double, from the sums of both parts."""
+    return exact.cast("double") + rest
 
 
-def as_double(total: Column) -> Column:
-    return total.cast("double")
+def sum_of_sizes(size: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of sizes that doesn't depend on row order for sizes as the feed sends them, and drops none."""
+    exact, rest = F.sum(exact_part(size)), F.sum(rest_part(size))
+    return total(exact, rest) if over is None else total(exact.over(over), rest.over(over))

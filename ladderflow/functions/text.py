@@ -2,9 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from ladderflow.schemas import CORRUPT_COLUMN
 
 
 def utf8_text(data: Column) -> Column:
@@ -17,18 +14,34 @@ def utf8_text(data: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """Parse JSON text once with ``schema``.
+def json_values(text: Column) -> Column:
+    """All JSON values of a text that holds them separated by commas; NULL when it holds anything else.
 
-    The schema must contain ``CORRUPT_COLUMN``: it receives the raw text when
-    the input is not a JSON object (cut-off text, an array, a bare string).
+    Parsed as a list, so text behind a complete value makes the whole unreadable.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+
+
+def only_object(text: Column, values: Column) -> Column:
+    """The JSON object that ``text`` is, from its ``json_values``; NULL when it is anything else."""
+    return F.when((F.size(values) == 1) & text.rlike(r"^\s*\{"), F.get(values, 0))
+
+
+def any_field(parsed: Column, name: str) -> Column:
+    """A scalar field of an object as text, NULL when it is missing or null."""
+    return F.try_variant_get(parsed, f"$.{name}", "string")
+
+
+def text_field(parsed: Column, name: str) -> Column:
+    """A field of an object that is text; NULL when it is missing or anything else."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    return F.when(kind == "STRING", any_field(parsed, name))
 
 
-def is_object(parsed: Column) -> Column:
-    """True when ``parse_object`` read a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
+def number(text: Column) -> Column:
+    """Decimal number text as a double; NULL for hexadecimal, suffixed, named and padded forms."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def level_key(product_id: Column, side: Column, price: Column) -> Column:

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.text import is_object, parse_object, utf8_text
+from ladderflow.functions.text import any_field, json_values, number, only_object, utf8_text
 from ladderflow.functions.times import message_time
-from ladderflow.schemas import LEVEL_PAYLOAD
+from ladderflow.schemas import MESSAGE_FIELDS
 
 BOOK_COLUMNS = [
     "message_type",
@@ -66,15 +66,17 @@ def decode_values(upserts: DataFrame) -> DataFrame:
     # plain projection would be copied into every filter on its fields.
     decoded = upserts.select(
         *upserts.columns,
-        F.inline(F.array(F.struct(text.alias("_text"), parse_object(text, LEVEL_PAYLOAD).alias("_msg")))),
+        F.inline(F.array(F.struct(text.alias("_text"), json_values(text).alias("_values")))),
     )
-    msg = F.col("_msg")
-    price = msg["price"].try_cast("double")
-    size = msg["size"].try_cast("double")
+    parsed = F.col("_parsed")
+    decoded = decoded.withColumn("_parsed", only_object(F.col("_text"), F.col("_values")))
+    msg = {name: any_field(parsed, name) for name in MESSAGE_FIELDS}
+    price = number(msg["price"])
+    size = number(msg["size"])
     created = message_time(msg["message_created_at_utc"])
     reason = (
         F.when(F.col("_text").isNull(), F.lit("invalid_utf8"))
-        .when(~is_object(msg), F.lit("invalid_json"))
+        .when(parsed.isNull(), F.lit("invalid_json"))
         .when(msg["price"].isNotNull() & price.isNull(), F.lit("bad_price"))
         .when(msg["size"].isNotNull() & size.isNull(), F.lit("bad_size"))
         .when(msg["message_created_at_utc"].isNotNull() & created.isNull(), F.lit("bad_time"))

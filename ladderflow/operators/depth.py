@@ -23,13 +23,15 @@ from ladderflow.functions.prices import (
     DASHBOARD_OFFSETS,
     SELL,
     SIDES,
-    as_double,
     best_first,
-    exact_size,
+    exact_part,
     lower_factor,
     lower_factor_col,
+    rest_part,
     round_price,
     signed_price,
+    sum_of_sizes,
+    total,
     upper_factor,
     upper_factor_col,
 )
@@ -89,7 +91,7 @@ def rank_levels(rows: DataFrame) -> DataFrame:
     ordered = _side_window()
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumn("level_rank", F.row_number().over(ordered)).withColumn(
-        "cumulative_size", as_double(F.sum(exact_size(F.col("size"))).over(running))
+        "cumulative_size", sum_of_sizes(F.col("size"), running)
     )
 
 
@@ -101,16 +103,16 @@ def depth_curve(book: DataFrame, quote: DataFrame, bps: int = DEFAULT_BPS, ask_a
 
 
 def price_bins(book: DataFrame) -> DataFrame:
-    """Total size per product, side and whole-number price (ties to even)."""
+    """Total size per product, side and whole-number price (ties to even), in both parts of the sum."""
     return (
         book.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull() & F.col("side").isin(*SIDES))
         .groupBy("product_id", "side", round_price(F.col("price")).alias("rounded_price"))
-        .agg(F.sum(exact_size(F.col("size"))).alias("bin_size"))
+        .agg(F.sum(exact_part(F.col("size"))).alias("bin_size"), F.sum(rest_part(F.col("size"))).alias("bin_rest"))
     )
 
 
 def price_bin_sizes(book: DataFrame) -> DataFrame:
-    return price_bins(book).select("product_id", "side", "rounded_price", as_double(F.col("bin_size")).alias("size"))
+    return price_bins(book).select("product_id", "side", "rounded_price", total(F.col("bin_size"), F.col("bin_rest")).alias("size"))
 
 
 def binned_depth(book: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def binned_depth(book: DataFrame) -> DataFrame:
         "product_id",
         "side",
         "rounded_price",
-        as_double(F.sum("bin_size").over(running)).alias("cumulative_size"),
+        total(F.sum("bin_size").over(running), F.sum("bin_rest").over(running)).alias("cumulative_size"),
     )
 
 
@@ -197,7 +199,16 @@ def depth_by_offset(book: DataFrame, quote: DataFrame, offsets: list[int] | None
         .withColumn("_held", _held_offsets(offsets))
         .filter(F.size("_held") > 0)
     )
-    size = exact_size(F.col("size"))
+    size = exact_part(F.col("size"))
+    # What the decimals leave of a size can't be taken off a running double
+    # without loss, so the few rows that have such a rest give it to each offset.
+    rests = (
+        rows.withColumn("rest", rest_part(F.col("size")))
+        .filter(F.col("rest") != 0)
+        .select("product_id", "side", "rest", F.explode("_held").alias("bps_offset"))
+        .groupBy("product_id", "side", "bps_offset")
+        .agg(F.sum("rest").alias("rest"))
+    )
     deltas = rows.select(
         "product_id",
         "side",
@@ -223,13 +234,14 @@ def depth_by_offset(book: DataFrame, quote: DataFrame, offsets: list[int] | None
     by_offset = Window.partitionBy("product_id", "side").orderBy("bps_offset").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    zero = exact_size(F.lit(0))
-    return cells.join(changes, on=["product_id", "side", "bps_offset"], how="left").select(
+    zero = exact_part(F.lit(0.0))
+    key = ["product_id", "side", "bps_offset"]
+    return cells.join(changes, on=key, how="left").join(rests, on=key, how="left").select(
         "product_id",
         "side",
         F.col("bps_offset").cast("int").alias("bps_offset"),
         F.sum(F.coalesce(F.col("d_levels"), F.lit(0))).over(by_offset).cast("bigint").alias("levels"),
-        as_double(F.sum(F.coalesce(F.col("d_size"), zero)).over(by_offset)).alias("total_size"),
+        total(F.sum(F.coalesce(F.col("d_size"), zero)).over(by_offset), F.coalesce("rest", F.lit(0.0))).alias("total_size"),
     )
 
 

@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.text import is_object, level_key, parse_object
+from ladderflow.functions.text import json_values, level_key, only_object, text_field
 from ladderflow.functions.times import frame_time_is_valid, frame_time_to_second
-from ladderflow.schemas import FRAME_PAYLOAD, MESSAGE_FIELDS
+from ladderflow.schemas import MESSAGE_FIELDS, TEXT_LISTS
 
 SNAPSHOT = "snapshot"
 UPDATE = "l2update"
@@ -51,19 +51,16 @@ def parse_raw(frames: DataFrame) -> DataFrame:
         "frame_seq",
         "received_at",
         "raw",
-        F.inline(F.array(F.struct(parse_object(F.col("raw"), FRAME_PAYLOAD).alias("_f")))),
+        F.inline(F.array(F.struct(json_values(F.col("raw")).alias("_values")))),
     )
-    ok = is_object(F.col("_f"))
-
-    def field(name: str) -> Column:
-        return F.when(ok, F.col("_f")[name]).alias(name)
-
-    return parsed.select(
+    frame = F.col("_frame")
+    return parsed.withColumn("_frame", only_object(F.col("raw"), F.col("_values"))).select(
         "frame_seq",
         "received_at",
         "raw",
-        F.coalesce(ok, F.lit(False)).alias("valid_json"),
-        *[field(n) for n in ("type", "product_id", "time", "bids", "asks", "changes")],
+        frame.isNotNull().alias("valid_json"),
+        *[text_field(frame, n).alias(n) for n in ("type", "product_id", "time")],
+        *[F.try_variant_get(frame, f"$.{n}", TEXT_LISTS).alias(n) for n in ("bids", "asks", "changes")],
     )
 
 

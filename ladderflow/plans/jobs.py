@@ -68,8 +68,8 @@ def _store_book(store: TableStore, log_df: DataFrame, keep: bool = False) -> Dat
     """Store the book (partitioned by market), its rejects and both checks' failures.
 
     The log is compacted and decoded once and kept while its outputs are
-    written. The checks run on that kept book, which holds exactly the rows
-    stored. With ``keep`` the kept book is returned for further tables and
+    written. The checks run on that kept copy, which holds exactly the rows
+    stored. With ``keep`` the decoded copy is returned for further tables and
     the caller unpersists it.
     """
     decoded = book_ops.decode_values(book_ops.latest_by_key(log_df)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -83,13 +83,16 @@ def _store_book(store: TableStore, log_df: DataFrame, keep: bool = False) -> Dat
         )
         # Rebalancing on the partition column gives few files per market while
         # adaptive execution still splits a market too large for one writer.
-        store.write(book.hint("rebalance", "product_id"), "book", partition_by=["product_id"])
+        # The folders take a copy of the market id: a folder name can't tell an
+        # empty id from a missing one.
+        by_market = book.withColumn("market", F.col("product_id")).hint("rebalance", "market")
+        store.write(by_market, "book", partition_by=["market"])
         _store_checks(store, book)
     except Exception:
         decoded.unpersist()
         raise
     if keep:
-        return book
+        return decoded
     decoded.unpersist()
     return None
 
@@ -136,14 +139,14 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     version of the book. A rerun commits new versions that replace the old.
     """
     store = store_for(spark, data_dir, "build_models")
-    book = _store_book(store, _log(spark, data_dir), keep=True)
+    decoded = _store_book(store, _log(spark, data_dir), keep=True)
     try:
-        top = quote_ops.top_of_book(book).persist(StorageLevel.MEMORY_AND_DISK)
+        top = quote_ops.top_of_book(book_ops.book_from_decoded(decoded)).persist(StorageLevel.MEMORY_AND_DISK)
         store.write(quote_ops.best_levels_from_top(top), "best_levels")
         store.write(quote_ops.quotes_from_top(top), "quotes")
         top.unpersist()
     finally:
-        book.unpersist()
+        decoded.unpersist()
     return store.read("quotes")
 
 

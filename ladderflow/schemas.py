@@ -51,10 +51,6 @@ VIEW_REQUESTS = T.StructType(
     ]
 )
 
-# Name of the column that receives the raw text when a payload is not a JSON
-# object; chosen so that it cannot clash with a field of the feed.
-CORRUPT_COLUMN = "__unparsed_payload"
-
 # The seven text fields of one level message, in wire order.
 MESSAGE_FIELDS = [
     "message_type",
@@ -66,27 +62,8 @@ MESSAGE_FIELDS = [
     "message_created_at_utc",
 ]
 
-# Payload of a log value: every field is read as text, so a quoted "1.50"
-# stays "1.50" until it is cast on purpose.
-LEVEL_PAYLOAD = T.StructType(
-    [T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
-
-_TEXT_PAIRS = T.ArrayType(T.ArrayType(T.StringType()))
-
-# A raw frame parsed once: only the fields any operator reads.
-FRAME_PAYLOAD = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("time", T.StringType()),
-        T.StructField("bids", _TEXT_PAIRS),
-        T.StructField("asks", _TEXT_PAIRS),
-        T.StructField("changes", _TEXT_PAIRS),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
+# Lists of levels or changes in a raw frame: prices and sizes stay text.
+TEXT_LISTS = "array<array<string>>"
 
 # Typed book rows, the shape of the book table.
 BOOK = T.StructType(

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.text import parse_object, utf8_text
-from ladderflow.schemas import LEVEL_PAYLOAD
+from ladderflow.functions.text import any_field, json_values, number, utf8_text
 
 # Deletes younger than this, relative to the newest record, are kept when
 # compacting, so that a replay of older records cannot revive their level.
@@ -44,7 +43,7 @@ def log_sink(records: DataFrame, path: str, num_partitions: int | None = None) -
 
 
 def _size_is_zero(value) -> F.Column:
-    size = parse_object(utf8_text(value), LEVEL_PAYLOAD)["size"].try_cast("double")
+    size = number(any_field(F.get(json_values(utf8_text(value)), 0), "size"))
     return F.coalesce(size == 0, F.lit(False))
 
 

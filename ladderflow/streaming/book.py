@@ -6,7 +6,7 @@ so an older record arriving late cannot revive a deleted level) and in
 ``update`` mode emits each trigger's changed keys with their winning value.
 
 ``BookMaintainer`` is the ``foreachBatch`` handler that applies those
-changes. Stored tables are partitioned by market; a trigger rewrites only
+changes. Stored tables are replaced market by market; a trigger rewrites only
 the markets it touched, so its cost follows the size of the touched books,
 not the length of the history:
 
@@ -150,6 +150,9 @@ class BookMaintainer:
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         tables = self.tables
         if not tables.begin(batch_id):
+            # The tables have this trigger, but the upsert state is saved only
+            # when its rows are read: read them all and write nothing.
+            changes.write.format("noop").mode("overwrite").save()
             return
         changes = changes.select("key", "seq", "value").withColumn("key_product", key_product(F.col("key"))).persist()
         try:

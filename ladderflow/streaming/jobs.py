@@ -25,23 +25,27 @@ from ladderflow.streaming.sinks import StreamTables
 MARKET_VIEW_TRIGGER = "1 second"
 
 
-def _file_stream(spark, schema, folder: str, name_glob: str | None, files_per_trigger: int | None) -> DataFrame:
+def _table_path(data_dir: str, name: str) -> str:
+    """Path of an input table for a stream: a stream reads a folder or a pattern, and this one matches the
+    table whether it is a single file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _file_stream(spark, schema, folder: str, files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
-def log_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Log files landing in ``folder`` (those matching ``name_glob``) as a stream."""
-    return _file_stream(spark, LEVEL_LOG, folder, name_glob, files_per_trigger)
+def log_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Log files landing in ``folder`` as a stream."""
+    return _file_stream(spark, LEVEL_LOG, folder, files_per_trigger)
 
 
-def frame_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Feed frame files landing in ``folder`` (those matching ``name_glob``) as a stream."""
-    return _file_stream(spark, FEED_FRAMES, folder, name_glob, files_per_trigger)
+def frame_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Feed frame files landing in ``folder`` as a stream."""
+    return _file_stream(spark, FEED_FRAMES, folder, files_per_trigger)
 
 
 def run_book_stream(
@@ -52,7 +56,6 @@ def run_book_stream(
     markets: DataFrame | None = None,
     files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    name_glob: str | None = None,
 ) -> BookMaintainer:
     """Run the upsert stream over the log files in ``log_folder`` until all are processed.
 
@@ -61,8 +64,9 @@ def run_book_stream(
     up; otherwise it runs with ``availableNow``.
     """
     maintainer = BookMaintainer(StreamTables(spark, f"{root}/tables"), outputs, markets)
+    _check_checkpoint_kept(spark, root, maintainer.tables)
     writer = (
-        upsert_stream(log_stream(spark, log_folder, name_glob, files_per_trigger))
+        upsert_stream(log_stream(spark, log_folder, files_per_trigger))
         .writeStream.outputMode("update")
         .foreachBatch(maintainer)
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -80,6 +84,18 @@ def run_book_stream(
     return maintainer
 
 
+def _check_checkpoint_kept(spark: SparkSession, root: str, tables: StreamTables) -> None:
+    """Refuse to start a new checkpoint over tables that an earlier one filled.
+
+    The upsert state lives in the checkpoint: without it, records that lost
+    to newer ones would be applied again.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/checkpoint/offsets")
+    started = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+    if not started and tables.has_commits():
+        raise RuntimeError(f"tables under {tables.root} are filled but their stream checkpoint is gone; use a new root")
+
+
 def _check_tables_follow(query, tables: StreamTables) -> None:
     """Fail when the checkpoint has progressed past the tables' own log.
 
@@ -96,12 +112,11 @@ def _check_tables_follow(query, tables: StreamTables) -> None:
 def _book_job(spark: SparkSession, data_dir: str, job: str, outputs: tuple[str, ...], markets=None, processing_time=None):
     return run_book_stream(
         spark,
-        data_dir,
+        _table_path(data_dir, "level_log"),
         output_dir(spark, data_dir, job),
         outputs,
         markets,
         processing_time=processing_time,
-        name_glob="level_log.parquet",
     )
 
 
@@ -193,12 +208,11 @@ def run_frame_stream(
     markets: DataFrame,
     root: str,
     files_per_trigger: int | None = None,
-    name_glob: str | None = None,
 ) -> FrameNormalizer:
     """Run the frame stream over the frame files in ``frames_folder`` until all are processed."""
     normalizer = FrameNormalizer(StreamTables(spark, f"{root}/tables"), markets)
     query = (
-        frame_stream(spark, frames_folder, name_glob, files_per_trigger)
+        frame_stream(spark, frames_folder, files_per_trigger)
         .writeStream.foreachBatch(normalizer)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
@@ -215,7 +229,7 @@ def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed frames flattened continuously into the keyed log; returns the appended messages."""
     markets = read_input(spark, data_dir, "markets")
     normalizer = run_frame_stream(
-        spark, data_dir, markets, output_dir(spark, data_dir, "stream_normalize"), name_glob="feed_frames.parquet"
+        spark, _table_path(data_dir, "feed_frames"), markets, output_dir(spark, data_dir, "stream_normalize")
     )
     return normalizer.messages().select(*feed_ops.LOG_MESSAGE_COLUMNS)
 

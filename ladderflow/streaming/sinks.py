@@ -115,6 +115,11 @@ class StreamTables:
         self._load()
         return self._committed
 
+    def has_commits(self) -> bool:
+        """Whether any trigger has been committed, without loading the log for one."""
+        log = self._read_log([f"{self.root}/_log"])
+        return log is not None and not log.filter(F.col("kind") == _COMMIT).isEmpty()
+
     def is_committed(self, batch_id: int) -> bool:
         return batch_id <= self.last_committed()
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ladderflow.operators import book as book_ops
 from ladderflow.operators import depth, feed, quality, report
 from ladderflow.operators import quotes as quote_ops
+from ladderflow.plans import jobs
 from ladderflow.schemas import FEED_FRAMES, LEVEL_LOG, MARKETS
 from ladderflow.sources import log as log_source
 
@@ -350,16 +352,71 @@ def test_compaction_purges_only_old_deletes(spark):
     assert kept == {"CMP-USD-buy-3": 4, "CMP-USD-buy-4": 5, "CMP-USD-buy-5": 7}
 
 
-def test_sizes_without_a_decimal_form_do_not_stop_sums(spark):
+def test_sums_keep_tiny_and_huge_sizes(spark):
     u = "l2update"
-    # Made-up levels whose size text reads as NaN and infinity.
-    entries = [
-        (1, "NAN-USD-buy-10", message(u, "NAN-USD", "buy", "10", "2", 0)),
-        (2, "NAN-USD-buy-9.9", message(u, "NAN-USD", "buy", "9.9", "NaN", 0)),
-        (3, "NAN-USD-buy-9.8", message(u, "NAN-USD", "buy", "9.8", "Infinity", 0)),
-        (4, "NAN-USD-sell-11", message(u, "NAN-USD", "sell", "11", "1", 0)),
+    # Made-up levels: sizes below the feed's eighth decimal and beyond any real order.
+    entries = [(k, f"SUM-USD-buy-9.{k}", message(u, "SUM-USD", "buy", f"9.{k}", "0.000000004", 0)) for k in range(5, 8)]
+    entries += [
+        (10, "SUM-USD-buy-10", message(u, "SUM-USD", "buy", "10", "2", 0)),
+        (11, "SUM-USD-sell-11", message(u, "SUM-USD", "sell", "11", "1", 0)),
+        (12, "SUM-USD-sell-12", message(u, "SUM-USD", "sell", "12", "1e31", 0)),
+        (13, "SUM-USD-sell-13", message(u, "SUM-USD", "sell", "13", "1e31", 0)),
     ]
     book = book_ops.order_book(spark.createDataFrame(log_rows(entries), LEVEL_LOG))
+    quote = quote_ops.quotes(book)
     bins = {(r.side, r.rounded_price): r.cumulative_size for r in depth.binned_depth(book).collect()}
-    assert bins[("buy", 10.0)] == 2.0 and bins[("sell", 11.0)] == 1.0
-    assert depth.depth_curve(book, quote_ops.quotes(book), 1000).count() == 2
+    assert bins[("sell", 12.0)] == 1e31 and bins[("sell", 13.0)] == 2e31
+    curve = {r.price: r.cumulative_size for r in depth.depth_curve(book, quote, 1000).collect()}
+    assert curve == pytest.approx({9.7: 4e-9, 9.6: 8e-9, 9.5: 1.2e-8}, rel=1e-12)
+    offsets = {(r.side, r.bps_offset): r.total_size for r in depth.depth_by_offset(book, quote).collect()}
+    assert offsets[("buy", 1000)] == pytest.approx(1.2e-8, rel=1e-12) and offsets[("buy", 10)] == 0
+
+
+def test_only_decimal_numbers_and_real_times_convert(spark):
+    u = "l2update"
+    # Made-up prices and sizes that look like numbers to a lenient reader.
+    bad = ["1.5d", "0x1p3", "NaN", "inf", " 1"]
+    entries = [(k, f"NUM-USD-buy-{t}", message(u, "NUM-USD", "buy", t, "1", 0)) for k, t in enumerate(bad)]
+    late = message(u, "NUM-USD", "buy", "7", "1", 0) | {"message_created_at_utc": "2026-03-02 00:00:60"}
+    entries += [(20, "NUM-USD-buy-7", late)]
+    entries += [(21, "NUM-USD-buy-8", json.dumps(message(u, "NUM-USD", "buy", "8", "1", 0)).encode() + b" x")]
+    entries += [(22, "NUM-USD-buy-1e1", message(u, "NUM-USD", "buy", "1e1", "1.", 0))]
+    decoded = book_ops.decode_values(spark.createDataFrame(log_rows(entries), LEVEL_LOG)).collect()
+    reasons = {r.seq: r.reject_reason for r in decoded}
+    assert reasons == {**{k: "bad_price" for k in range(5)}, 20: "bad_time", 21: "invalid_json", 22: None}
+
+
+def test_frames_are_read_strictly(spark):
+    # Made-up frames, each off in one way.
+    raws = [
+        '{"type":"error","changes":"none"}',
+        '{"type":5,"time":7}',
+        '{"type":"heartbeat"} x',
+        '{"type":"a"},{"type":"b"}',
+        '[{"type":"a"}]',
+        '{"type":"l2update","product_id":"A","bids":5,"changes":[["buy","1"]]}',
+    ]
+    frames = spark.createDataFrame([(k, None, r) for k, r in enumerate(raws)], FEED_FRAMES)
+    got = {r.frame_seq: (r.valid_json, r.type, r.time, r.changes) for r in feed.parse_frames(frames).collect()}
+    nothing = (False, None, None, None)
+    assert got == {
+        0: (True, "error", None, None),
+        1: (True, None, None, None),
+        2: nothing,
+        3: nothing,
+        4: nothing,
+        5: (True, "l2update", None, [["buy", "1"]]),
+    }
+    routes = {r.frame_seq: r.route for r in feed.route_frames(frames).collect()}
+    assert routes == {0: "other", 1: "unreadable", 2: "unreadable", 3: "unreadable", 4: "unreadable", 5: "update"}
+
+
+def test_stored_book_keeps_empty_market_ids_and_frees_its_copy(spark):
+    folder = tempfile.mkdtemp(prefix="ladderflow-book-")
+    u = "l2update"
+    entries = [(1, "-buy-1", message(u, "", "buy", "1", "1", 0)), (2, "x-buy-2", b'{"price": "2", "size": "1", "side": "buy"}')]
+    spark.createDataFrame(log_rows(entries), LEVEL_LOG).write.parquet(f"{folder}/level_log.parquet")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert {(r.product_id, r.price) for r in jobs.order_book(spark, folder).collect()} == {("", 1.0), (None, 2.0)}
+    jobs.build_models(spark, folder).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

@@ -21,7 +21,7 @@ from ladderflow.operators import report
 from ladderflow.schemas import LEVEL_LOG
 from ladderflow.sources.tables import read_input
 from ladderflow.streaming import sinks
-from ladderflow.streaming.jobs import run_book_stream, run_frame_stream
+from ladderflow.streaming.jobs import run_book_stream, run_frame_stream, stream_quotes
 
 from .test_hand_worked import hand_log, log_rows, message
 
@@ -167,3 +167,30 @@ def test_a_trigger_that_dies_midway_is_redone_on_restart(spark, sf001):
     book = book_ops.order_book(read_input(spark, sf001, "level_log"))
     assert rows(maintainer.read("book")) == rows(book)
     assert rows(maintainer.read("quotes")) == rows(quote_ops.quotes(book))
+
+
+def test_streams_read_folders_and_survive_a_crash_between_commits(spark, sf001, monkeypatch):
+    data_dir = tempfile.mkdtemp(prefix="ladderflow-folder-")
+    os.mkdir(f"{data_dir}/level_log.parquet")
+    split_table(os.path.join(sf001, "level_log.parquet"), "seq", 3, f"{data_dir}/level_log.parquet")
+    expected = rows(quote_ops.quotes(book_ops.order_book(read_input(spark, data_dir, "level_log"))))
+    commit = sinks.StreamTables.commit
+
+    def commit_and_die(self, batch_id):
+        commit(self, batch_id)
+        raise RuntimeError("lost after the tables were committed")
+
+    monkeypatch.setattr(sinks.StreamTables, "commit", commit_and_die)
+    with pytest.raises(Exception, match="lost after the tables"):
+        stream_quotes(spark, data_dir)
+    monkeypatch.setattr(sinks.StreamTables, "commit", commit)
+    assert rows(stream_quotes(spark, data_dir)) == expected
+
+
+def test_a_new_checkpoint_over_filled_tables_is_refused(spark):
+    folder, root = (tempfile.mkdtemp(prefix=f"ladderflow-{k}-") for k in ("log", "root"))
+    spark.createDataFrame(hand_log(), LEVEL_LOG).coalesce(1).write.mode("append").parquet(folder)
+    run_book_stream(spark, folder, root)
+    os.rename(f"{root}/checkpoint", f"{root}/moved")
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        run_book_stream(spark, folder, root)
