@@ -68,7 +68,7 @@ class TextEncoder:
     ``limit`` bounds the words kept per cache; a word takes about 200 bytes.
     """
 
-    def __init__(self, definition: str, limit: int = 600_000):
+    def __init__(self, definition: str, limit: int = 400_000):
         import json
 
         from tokenizers import Tokenizer

@@ -38,6 +38,8 @@ PER_CLASS = 800
 ROUNDS = 4
 EPOCHS = 3
 BATCH = 512
+# Steps that a round takes at the least; small samples are gone through more often.
+STEPS = 300
 
 
 def subwords(word: bytes) -> list[int]:
@@ -56,7 +58,7 @@ class WordOdds(dict):
 
     def __missing__(self, word: bytes) -> float:
         value = float(self.grams[subwords(word)].mean())
-        if len(self) >= 1_000_000:
+        if len(self) >= 500_000:
             self.clear()
         if len(word) <= 40:
             self[word] = value
@@ -152,7 +154,7 @@ def fit_model(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityM
         else:
             chosen = np.arange(len(spans))
         weight = np.where(label[chosen] == 1, 1 / max(1, (label[chosen] == 1).sum()), 1 / max(1, (label[chosen] == 0).sum()))
-        for _ in range(EPOCHS):
+        for _ in range(max(EPOCHS, STEPS * BATCH // len(chosen))):
             mixed = rng.permutation(len(chosen))
             for at in range(0, len(mixed), BATCH):
                 batch = mixed[at : at + BATCH]
