@@ -122,7 +122,9 @@ def order_book(log: DataFrame) -> DataFrame:
 def book_for_product(book: DataFrame, product_id: str) -> DataFrame:
     """Product, side, price and size of one market's levels.
 
-    A filter on the product column; on a book stored partitioned by market
-    it prunes the scan to that market's folder.
+    On the stored book, whose folders are named by the column ``market``, the
+    scan reads that market's folder only (an empty id lies with missing ones).
     """
+    if "market" in book.columns:
+        book = book.filter(F.col("market") == product_id if product_id else F.col("market").isNull())
     return book.filter(F.col("product_id") == product_id).select("product_id", "side", "price", "size")

@@ -232,3 +232,24 @@ def quote_changes(log: DataFrame, per_range: int = DEFAULT_EVENTS_PER_RANGE) ->
     return changes.withColumn("nbbo_midpoint", (F.col("nbb_price") + F.col("nbo_price")) / 2).withColumn(
         "nbbo_spread", F.col("nbo_price") - F.col("nbb_price")
     ).select(*QUOTE_CHANGE_COLUMNS)
+
+
+def spread_history(changes: DataFrame, log: DataFrame) -> DataFrame:
+    """Midpoint, spread and best sizes of each market at the end of every second in which its quote changed.
+
+    ``changes`` are ``quote_changes`` of ``log``. A change happens when its
+    record was ingested. Ingest times can run slightly against log positions,
+    so a second shows the change with the highest ``seq`` of all ingested
+    before the second ends, not just of its own.
+    """
+    values = ["nbbo_midpoint", "nbbo_spread", "nbb_size", "nbo_size"]
+    second = F.date_trunc("second", "ingested_at").cast("timestamp_ntz").alias("quote_second")
+    # Copies of a record repeat its change, which a maximum doesn't mind.
+    last = (
+        changes.join(log.select("seq", "ingested_at"), "seq")
+        .groupBy("product_id", second)
+        .agg(F.max(F.struct("seq", *values)).alias("last"))
+    )
+    so_far = Window.partitionBy("product_id").orderBy("quote_second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = last.withColumn("last", F.max("last").over(so_far))
+    return held.select("product_id", "quote_second", *[f"last.{v}" for v in values])

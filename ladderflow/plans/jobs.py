@@ -21,6 +21,7 @@ from ladderflow.operators import feed as feed_ops
 from ladderflow.operators import history
 from ladderflow.operators import quality, report
 from ladderflow.operators import quotes as quote_ops
+from ladderflow.plans.views import register_views
 from ladderflow.sources import log as log_source
 from ladderflow.sources.tables import TableStore, output_dir, read_input
 
@@ -249,6 +250,20 @@ def request_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.request_views(requests, markets, book, quote)
 
 
+# The dashboard's two tables side by side: size before price for bids, price before size for asks.
+DISPLAY_LADDER = """
+SELECT product_id AS market, level_rank,
+    max(CASE WHEN side = 'buy' THEN size END) AS bid_size, max(CASE WHEN side = 'buy' THEN price_text END) AS bid_price,
+    max(CASE WHEN side = 'sell' THEN price_text END) AS ask_price, max(CASE WHEN side = 'sell' THEN size END) AS ask_size
+FROM {view} GROUP BY product_id, level_rank"""
+
+
+def display_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid and ask ladder of every market side by side, read from the named stages."""
+    register_views(spark, data_dir, prefix="ladder_")
+    return spark.sql(DISPLAY_LADDER.format(view="ladder_market_view"))
+
+
 # ------------------------------------------------------------------ feed
 
 
@@ -354,3 +369,8 @@ def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log position at which a market's best bid or offer price or size changed."""
     return history.quote_changes(_log(spark, data_dir))
+
+
+def spread_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Midpoint, spread and best sizes per market and second in which the quote changed."""
+    return history.spread_history(history.quote_changes(_log(spark, data_dir)), _log(spark, data_dir))

@@ -506,3 +506,22 @@ aged AS (
 )
 SELECT * FROM aged WHERE age_seconds > 30 * 60"""
 )
+
+DISPLAY_LADDER_SQL = (
+    "WITH v AS (" + MARKET_VIEW_SQL + r""")
+SELECT coalesce(b.product_id, a.product_id) AS market, coalesce(b.level_rank, a.level_rank) AS level_rank,
+    b.size AS bid_size, b.price_text AS bid_price, a.price_text AS ask_price, a.size AS ask_size
+FROM (SELECT * FROM v WHERE side = 'buy') b FULL JOIN (SELECT * FROM v WHERE side = 'sell') a
+    ON a.product_id = b.product_id AND a.level_rank = b.level_rank"""
+)
+
+SPREAD_HISTORY_SQL = (
+    "WITH c AS (" + QUOTE_CHANGES_SQL + r"""),
+t AS (
+    SELECT c.*, date_trunc('second', l.ingested_at) AS s
+    FROM c JOIN (SELECT DISTINCT seq, ingested_at FROM level_log) l ON l.seq = c.seq
+)
+SELECT e.product_id, e.s AS quote_second, t.nbbo_midpoint, t.nbbo_spread, t.nbb_size, t.nbo_size
+FROM (SELECT DISTINCT product_id, s FROM t) e JOIN t ON t.product_id IS NOT DISTINCT FROM e.product_id AND t.s <= e.s
+QUALIFY row_number() OVER (PARTITION BY e.product_id, e.s ORDER BY t.seq DESC) = 1"""
+)

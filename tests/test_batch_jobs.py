@@ -41,6 +41,8 @@ CASES = {
     "crossed_books": ref.CROSSED_BOOKS_SQL,
     "depth_imbalance": ref.DEPTH_IMBALANCE_SQL,
     "stale_levels": ref.STALE_LEVELS_SQL,
+    "display_ladder": ref.DISPLAY_LADDER_SQL,
+    "spread_history": ref.SPREAD_HISTORY_SQL,
 }
 
 

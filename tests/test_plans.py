@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+import re
 
 import pytest
 
@@ -66,7 +67,7 @@ def test_book_reads_three_columns_and_parses_once(spark, sf001):
     with contextlib.redirect_stdout(out):
         df.explain()
     final = out.getvalue().split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
-    parsing = [line for line in final.splitlines() if "from_json(" in line]
+    parsing = [line for line in final.splitlines() if re.search(r"parse_?json\(", line, re.IGNORECASE)]
     assert len(parsing) == 1 and "Generate" in parsing[0]
 
 
