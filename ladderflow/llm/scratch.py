@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from ladderflow.sources.tables import work_root
 
+# Delete the shuffle files of a query when it ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class ScratchTables:
     """Parquet tables in folders of their own below the shared folder.
@@ -16,8 +19,8 @@ class ScratchTables:
     ``drop`` deletes the folder that ``keep`` made for a table; call it when
     everything derived from the table has been written itself.
 
-    Spark deletes the files of a finished shuffle when its own process next
-    collects garbage, which a large heap puts off. ``keep`` asks for that, so
+    Spark keeps the files of a finished shuffle until its own process happens
+    to collect garbage. ``keep`` has them deleted when the table is written, so
     that the disk holds one step's shuffles at a time.
     """
 
@@ -27,8 +30,15 @@ class ScratchTables:
     def keep(self, df: DataFrame) -> DataFrame:
         spark = df.sparkSession
         folder = f"{work_root(spark)}/ladderflow/scratch/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
-        spark._jvm.System.gc()
+        before = spark.conf.get(_CLEAN_UP, None)
+        spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.mode("errorifexists").parquet(folder)
+        finally:
+            if before is None:
+                spark.conf.unset(_CLEAN_UP)
+            else:
+                spark.conf.set(_CLEAN_UP, before)
         table = spark.read.schema(df.schema).parquet(folder)
         self._folders[id(table)] = folder
         return table

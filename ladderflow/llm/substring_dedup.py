@@ -161,8 +161,9 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
     packed = _column(_compressed, "binary", text)
 
     def in_several(rows: DataFrame, key: str) -> DataFrame:
-        ends = rows.groupBy(key).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-        return ends.where("source < last").drop("last")
+        # Each document names a key once.
+        found = rows.groupBy(key).agg(F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("times"))
+        return found.where("times > 1").drop("times")
 
     shared = anchors.join(in_several(anchors, "anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     own = named.select("doc_id", packed.alias("text")).join(shared, "doc_id").select(
