@@ -164,11 +164,13 @@ def _entries() -> Column:
     return F.when(F.col("type") == SNAPSHOT, snapshot_levels).otherwise(changes)
 
 
-def flatten_frames(accepted: DataFrame) -> DataFrame:
-    """Level messages of accepted frames, one per entry, with their position."""
-    exploded = accepted.select(
-        "frame_seq", "type", "product_id", "time", F.posexplode(_entries()).alias("position", "entry")
-    )
+def flatten_frames(accepted: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Level messages of accepted frames, one per entry, with their position.
+
+    ``keep_empty`` gives frames without entries one row without a level.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = accepted.select("frame_seq", "type", "product_id", "time", explode(_entries()).alias("position", "entry"))
     side, price = F.col("entry.side"), F.col("entry.price")
     return exploded.select(
         "frame_seq",

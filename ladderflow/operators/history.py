@@ -24,6 +24,7 @@ deletes behave as they do there.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import math
 import sys
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ladderflow.functions.prices import SIDES
+from ladderflow.functions.prices import SIDES, lower_factor, upper_factor
 from ladderflow.operators.book import decode_values
 from ladderflow.sources.tables import checkpointed
 
@@ -64,6 +65,8 @@ _REPLAY_OUTPUT = T.StructType(
         T.StructField("nbb_size", T.DoubleType()),
         T.StructField("nbo_price", T.DoubleType()),
         T.StructField("nbo_size", T.DoubleType()),
+        T.StructField("bid_size", T.DoubleType()),
+        T.StructField("ask_size", T.DoubleType()),
     ]
 )
 
@@ -129,18 +132,47 @@ def level_versions(log: DataFrame, per_chunk: int = DEFAULT_EVENTS_PER_RANGE) ->
     )
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one market's seq range and emit the positions where its quote changed."""
+def _replay(pdf: pd.DataFrame, band: tuple[float, float] | None = None) -> pd.DataFrame:
+    """Replay one market's seq range and emit the positions where its quote changed.
+
+    With ``band``, the factors of the best bid that bound the depth band, each
+    position also gets the sizes within it.
+    """
     product = pdf["product_id"].iloc[0]
     pdf = pdf.sort_values(["at", "kind"], kind="stable")
     alive: dict[int, tuple] = {}
     heaps = {"buy": [], "sell": []}
+    by_price = {"buy": [], "sell": []}  # live levels as (price, version), kept for the band only
 
     def push(vid, side, price, size, key):
         alive[vid] = (side, price, size)
         no_price = price is None or (isinstance(price, float) and math.isnan(price))
         signed = 0.0 if no_price else (-price if side == "buy" else price)
         heapq.heappush(heaps[side], (no_price, signed, key is None, key or "", size if size == size else 0.0, vid))
+        if band and not no_price:
+            bisect.insort(by_price[side], (price, vid))
+
+    def end(vid):
+        side, price, _ = alive.pop(vid, (None, None, None))
+        if band and price is not None:
+            del by_price[side][bisect.bisect_left(by_price[side], (price, vid))]
+
+    def depth(q):
+        bid, _, ask, _ = q
+        if not band or bid is None:
+            return 0.0, 0.0
+        bids, asks, last = by_price["buy"], by_price["sell"], math.inf
+        near = bids[bisect.bisect_left(bids, (bid * band[0],)) : bisect.bisect_left(bids, (bid,))]
+        if ask is None:
+            return math.fsum(alive[v][2] for _, v in near), 0.0
+        above = asks[bisect.bisect_right(asks, (ask, last)) : bisect.bisect_right(asks, (bid * band[1], last))]
+        return math.fsum(alive[v][2] for _, v in near), math.fsum(alive[v][2] for _, v in above)
+
+    def emit(seq, previous):
+        current = _same(quote())
+        if current != previous:
+            out.append((product, int(seq), *current, *depth(current)))
+        return current
 
     def best(side):
         heap = heaps[side]
@@ -168,14 +200,14 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         if previous is None:
             previous = _same(quote())
         if pending is not None and row.at != pending:
-            previous = _emit(out, product, pending, quote(), previous)
+            previous = emit(pending, previous)
         pending = row.at
         if kind == _END:
-            alive.pop(row.vid, None)
+            end(row.vid)
         else:
             push(row.vid, row.side, _num(row.price), _num(row.size), row.message_key)
     if pending is not None:
-        _emit(out, product, pending, quote(), previous)
+        emit(pending, previous)
     return pd.DataFrame(out, columns=_REPLAY_OUTPUT.fieldNames())
 
 
@@ -187,15 +219,13 @@ def _same(q):
     return tuple(_num(v) for v in q)
 
 
-def _emit(out, product, seq, q, previous):
-    current = _same(q)
-    if current != previous:
-        out.append((product, int(seq), *current))
-    return current
-
-
 def quote_changes(log: DataFrame, per_range: int = DEFAULT_EVENTS_PER_RANGE) -> DataFrame:
     """Every (market, seq) at which best bid or ask price or size changed."""
+    return _changes(log, per_range).select(*QUOTE_CHANGE_COLUMNS)
+
+
+def _changes(log: DataFrame, per_range: int, bps: int | None = None) -> DataFrame:
+    """Quote changes, with the depth within ``bps`` on both sides if that is given."""
     # The replay runs in executors' Python workers. Shipping this module by
     # value lets them run it whether or not the package is installed there.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -228,10 +258,35 @@ def quote_changes(log: DataFrame, per_range: int = DEFAULT_EVENTS_PER_RANGE) ->
         *fields,
     )
     events = start_events.unionByName(end_events).unionByName(alive).select(*_REPLAY_INPUT)
-    changes = events.groupBy("product_id", "range_id").applyInPandas(_replay, _REPLAY_OUTPUT)
+    # Plain numbers, as executors may lack the package.
+    band = None if bps is None else (lower_factor(bps), upper_factor(bps))
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _replay(pdf, band)
+
+    changes = events.groupBy("product_id", "range_id").applyInPandas(replay, _REPLAY_OUTPUT)
     return changes.withColumn("nbbo_midpoint", (F.col("nbb_price") + F.col("nbo_price")) / 2).withColumn(
         "nbbo_spread", F.col("nbo_price") - F.col("nbb_price")
-    ).select(*QUOTE_CHANGE_COLUMNS)
+    )
+
+
+def with_ingest_time(changes: DataFrame, log: DataFrame) -> DataFrame:
+    """``changes`` with the time their records were ingested at; copies of a record repeat its change."""
+    return changes.join(log.select("seq", "ingested_at"), "seq")
+
+
+def imbalance_history(log: DataFrame, bps: int = 10, per_range: int = DEFAULT_EVENTS_PER_RANGE) -> DataFrame:
+    """Depth within ``bps`` on both sides, and its imbalance, at every change of a market's quote."""
+    changes = _changes(log, per_range, bps).where("product_id is not null").select("product_id", "seq", "bid_size", "ask_size")
+    both = F.col("bid_size") + F.col("ask_size")
+    return (
+        with_ingest_time(changes, log)
+        .dropDuplicates(["product_id", "seq"])
+        .select(
+            *["product_id", "seq", "ingested_at", "bid_size", "ask_size"],
+            F.try_divide(F.col("bid_size") - F.col("ask_size"), both).alias("imbalance"),
+        )
+    )
 
 
 def spread_history(changes: DataFrame, log: DataFrame) -> DataFrame:
@@ -244,9 +299,8 @@ def spread_history(changes: DataFrame, log: DataFrame) -> DataFrame:
     """
     values = ["nbbo_midpoint", "nbbo_spread", "nbb_size", "nbo_size"]
     second = F.date_trunc("second", "ingested_at").cast("timestamp_ntz").alias("quote_second")
-    # Copies of a record repeat its change, which a maximum doesn't mind.
     last = (
-        changes.join(log.select("seq", "ingested_at"), "seq")
+        with_ingest_time(changes, log)
         .groupBy("product_id", second)
         .agg(F.max(F.struct("seq", *values)).alias("last"))
     )

@@ -15,7 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderflow.operators import audit
 from ladderflow.operators import book as book_ops
+from ladderflow.operators import costs
 from ladderflow.operators import depth as depth_ops
 from ladderflow.operators import feed as feed_ops
 from ladderflow.operators import history
@@ -230,6 +232,11 @@ def depth_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return depth_ops.depth_imbalance(book, quote)
 
 
+def order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill and slippage of market orders worth 100, 1,000 and 10,000 in every current book."""
+    return costs.order_costs(_book(spark, data_dir))
+
+
 # ---------------------------------------------------------------- report
 
 
@@ -339,6 +346,11 @@ def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("messages")
 
 
+def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot frame against the book built from the frames before it."""
+    return audit.snapshot_audit(*_frames(spark, data_dir))
+
+
 # ------------------------------------------------------------------- log
 
 
@@ -374,3 +386,18 @@ def quote_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Midpoint, spread and best sizes per market and second in which the quote changed."""
     return history.spread_history(history.quote_changes(_log(spark, data_dir)), _log(spark, data_dir))
+
+
+def imbalance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid and ask depth within 10 bps, and their imbalance, at every change of a market's quote."""
+    return history.imbalance_history(_log(spark, data_dir))
+
+
+def trade_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable trade against its market's quote at trade time; the others are stored as rejects."""
+    trades = costs.classify_trades(read_input(spark, data_dir, "trades"))
+    store = store_for(spark, data_dir, "trade_spreads")
+    rejected = trades.where("reason is not null").drop("price", "size")
+    store.write(rejected.withColumnsRenamed({"price_text": "price", "size_text": "size"}), "trade_rejects")
+    changes = history.with_ingest_time(history.quote_changes(_log(spark, data_dir)), _log(spark, data_dir))
+    return costs.trade_spreads(trades, changes)

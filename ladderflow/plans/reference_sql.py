@@ -91,6 +91,29 @@ quote AS (
     SELECT *, (nbb_price + nbo_price) / 2 AS nbbo_midpoint, nbo_price - nbb_price AS nbbo_spread FROM quotes
 )"""
 
+# Each level's share of an order of each amount, summed.
+ORDER_COSTS_SQL = (
+    "WITH " + _BOOK_CTES + r""",
+usable AS (
+    SELECT product_id, side, price, size, price * size AS worth, CASE side WHEN 'buy' THEN -price ELSE price END AS rank
+    FROM book WHERE product_id IS NOT NULL AND side IN ('buy', 'sell') AND price > 0 AND size > 0
+),
+queued AS (
+    SELECT *, coalesce(sum(worth) OVER (PARTITION BY product_id, side ORDER BY rank, size
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM usable
+),
+filled AS (
+    SELECT product_id, side, amount, sum(least(worth, amount - before)) AS worth, sum(least(worth, amount - before) / price) AS size,
+        abs(min(rank)) AS best, abs(max(rank)) AS worst
+    FROM queued, (VALUES (100), (1000), (10000)) a(amount) WHERE before < amount GROUP BY ALL
+)
+SELECT product_id, CASE side WHEN 'buy' THEN 'sell' ELSE 'buy' END AS order_side, amount::BIGINT AS order_amount,
+    worth AS filled_amount, size AS filled_size, worth / size AS average_price, worst AS worst_price,
+    CASE WHEN best = worst THEN 0 ELSE 10000 * abs(worth / size - best) / best END AS slippage_bps
+FROM filled"""
+)
+
 # Band rows at 10 bps: best levels excluded, ask limit from the best bid.
 _BAND10_CTES = _QUOTE_CTES + r""",
 band AS (
@@ -363,6 +386,35 @@ LOG_SCAN_SQL = "SELECT DISTINCT seq, key, value, partition, ingested_at FROM lev
 
 LOG_SINK_SQL = "SELECT DISTINCT seq, key, value FROM level_log"
 
+# Every snapshot against the last earlier message of each of its market's levels.
+SNAPSHOT_AUDIT_SQL = (
+    "WITH "
+    + _FRAME_CTES
+    + """,
+last_words AS (
+    SELECT product_id, frame_seq, message_key,
+        CASE WHEN try_cast(price AS DOUBLE) IS NOT NULL AND try_cast(size AS DOUBLE) <> 0 THEN try_cast(size AS DOUBLE) END AS size
+    FROM messages QUALIFY row_number() OVER (PARTITION BY frame_seq, message_key ORDER BY position DESC) = 1
+),
+snapshots AS (SELECT frame_seq, product_id FROM classified WHERE reason IS NULL AND type = 'snapshot'),
+books AS (
+    SELECT s.frame_seq, w.message_key, w.size
+    FROM snapshots s JOIN last_words w ON w.product_id = s.product_id AND w.frame_seq < s.frame_seq
+    QUALIFY row_number() OVER (PARTITION BY s.frame_seq, w.message_key ORDER BY w.frame_seq DESC) = 1
+),
+sides AS (
+    SELECT frame_seq, message_key, b.size AS book_size, w.size AS snapshot_size
+    FROM (SELECT * FROM books WHERE size IS NOT NULL) b
+    FULL JOIN (SELECT * FROM last_words SEMI JOIN snapshots USING (frame_seq) WHERE size IS NOT NULL) w USING (frame_seq, message_key)
+)
+SELECT s.frame_seq, s.product_id,
+    count(*) FILTER (book_size = snapshot_size) AS same_levels,
+    count(*) FILTER (book_size <> snapshot_size) AS resized_levels,
+    count(*) FILTER (book_size IS NOT NULL AND snapshot_size IS NULL) AS only_in_book,
+    count(*) FILTER (book_size IS NULL AND snapshot_size IS NOT NULL) AS only_in_snapshot
+FROM snapshots s LEFT JOIN sides USING (frame_seq) GROUP BY ALL"""
+)
+
 # Each key's last record, except deletes older than an hour before the newest record.
 COMPACT_LOG_SQL = r"""
 WITH latest AS (
@@ -386,8 +438,8 @@ QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1"""
 
 # Top-of-book history by brute force: the best levels alive at every
 # position where a level version of the market starts or ends.
-QUOTE_CHANGES_SQL = r"""
-WITH records AS (SELECT DISTINCT seq, key, value FROM level_log),
+_HISTORY_CTES = r"""
+records AS (SELECT DISTINCT seq, key, value FROM level_log),
 texts AS (SELECT key, seq, value, try(decode(value)) AS txt FROM records),
 objects AS (
     SELECT *, CASE WHEN json_valid(txt) THEN (CASE WHEN json_type(txt) = 'OBJECT' THEN txt END) END AS js FROM texts
@@ -448,13 +500,46 @@ compared AS (
         lag(nbb_price) OVER w AS p1, lag(nbb_size) OVER w AS p2, lag(nbo_price) OVER w AS p3, lag(nbo_size) OVER w AS p4,
         row_number() OVER w AS n
     FROM timeline WINDOW w AS (PARTITION BY product_id ORDER BY seq)
-)
+),
+changes AS (
 SELECT product_id, seq, nbb_price, nbb_size, nbo_price, nbo_size,
     (nbb_price + nbo_price) / 2 AS nbbo_midpoint, nbo_price - nbb_price AS nbbo_spread
 FROM compared
 WHERE (n = 1 AND NOT (nbb_price IS NULL AND nbb_size IS NULL AND nbo_price IS NULL AND nbo_size IS NULL))
    OR (n > 1 AND (nbb_price IS DISTINCT FROM p1 OR nbb_size IS DISTINCT FROM p2
-                  OR nbo_price IS DISTINCT FROM p3 OR nbo_size IS DISTINCT FROM p4))"""
+                  OR nbo_price IS DISTINCT FROM p3 OR nbo_size IS DISTINCT FROM p4))
+)"""
+
+QUOTE_CHANGES_SQL = "WITH " + _HISTORY_CTES + "\nSELECT * FROM changes"
+
+# Each change against all levels alive at its position.
+IMBALANCE_HISTORY_SQL = (
+    "WITH " + _HISTORY_CTES + r""",
+depth AS (
+    SELECT c.product_id, c.seq,
+        coalesce(sum(v.size) FILTER (v.side = 'buy' AND v.price < c.nbb_price AND v.price >= c.nbb_price * (9990::DOUBLE / 10000)), 0) AS bid_size,
+        coalesce(sum(v.size) FILTER (v.side = 'sell' AND v.price > c.nbo_price AND v.price <= c.nbb_price * (10010::DOUBLE / 10000)), 0) AS ask_size
+    FROM changes c LEFT JOIN alive v ON v.product_id = c.product_id AND v.seq <= c.seq AND coalesce(v.end_seq > c.seq, true)
+    WHERE c.product_id IS NOT NULL GROUP BY ALL
+)
+SELECT product_id, seq, ingested_at, bid_size, ask_size,
+    CASE WHEN bid_size + ask_size <> 0 THEN (bid_size - ask_size) / (bid_size + ask_size) END AS imbalance
+FROM depth JOIN (SELECT DISTINCT seq, ingested_at FROM level_log) USING (seq)"""
+)
+
+TRADE_SPREADS_SQL = (
+    "WITH " + _HISTORY_CTES + r""",
+timed AS (SELECT c.*, l.ingested_at FROM changes c JOIN (SELECT DISTINCT seq, ingested_at FROM level_log) l USING (seq)),
+usable AS (
+    SELECT DISTINCT trade_id, product_id, side, try_cast(price AS DOUBLE) AS price, try_cast(size AS DOUBLE) AS size, traded_at
+    FROM trades WHERE side IN ('buy', 'sell') AND try_cast(price AS DOUBLE) > 0 AND try_cast(size AS DOUBLE) > 0
+)
+SELECT trade_id, t.product_id, side, price, size, traded_at, nbb_price, nbo_price, nbbo_midpoint, nbbo_spread,
+    CASE side WHEN 'buy' THEN 2 * (price - nbbo_midpoint) ELSE 2 * (nbbo_midpoint - price) END AS effective_spread,
+    CASE WHEN nbbo_midpoint IS NOT NULL THEN price < nbb_price OR price > nbo_price END AS outside_quote
+FROM usable t LEFT JOIN timed c ON c.product_id = t.product_id AND c.ingested_at <= t.traded_at
+QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY c.seq DESC NULLS LAST) = 1"""
+)
 
 CROSSED_BOOKS_SQL = (
     "WITH "

@@ -51,6 +51,17 @@ VIEW_REQUESTS = T.StructType(
     ]
 )
 
+TRADES = T.StructType(
+    [
+        T.StructField("trade_id", T.LongType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("side", T.StringType()),
+        T.StructField("price", T.StringType()),
+        T.StructField("size", T.StringType()),
+        T.StructField("traded_at", T.TimestampNTZType()),
+    ]
+)
+
 # The seven text fields of one level message, in wire order.
 MESSAGE_FIELDS = [
     "message_type",

@@ -27,6 +27,7 @@ INPUT_SCHEMAS = {
     "feed_frames": schemas.FEED_FRAMES,
     "markets": schemas.MARKETS,
     "view_requests": schemas.VIEW_REQUESTS,
+    "trades": schemas.TRADES,
 }
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["level_log", "feed_frames", "markets", "view_requests", "events"]
+TABLES = ["level_log", "feed_frames", "markets", "view_requests", "trades", "events"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
