@@ -1,8 +1,8 @@
 """End-to-end jobs over a folder of landed tables.
 
 Every job takes a ``SparkSession`` and the folder holding the input tables
-(``level_log``, ``feed_frames``, ``markets``, ``view_requests`` as Parquet)
-and returns a DataFrame. Jobs that keep results store them with
+(``level_log``, ``feed_frames``, ``markets``, ``view_requests``, ``trades`` as
+Parquet) and returns a DataFrame. Jobs that keep results store them with
 ``TableStore`` under ``output_dir(spark, data_dir, job)``, which lies in the
 session's shared checkpoint folder, and return what they stored.
 """
