@@ -104,6 +104,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 path.pop()
             while path and path[-1] in _SIBLINGS.get(name, ()):
                 path.pop()
+            if hidden > len(path):
+                hidden = 0
             path.append(name)
             names = " ".join(a or b or c for a, b, c in _CLASS.findall(tag["more"])) if "=" in tag["more"] else ""
             if not hidden and (name in _OUTSIDE or (name not in ("html", "body") and not _MARKED.isdisjoint(_PART.findall(names.lower())))):

@@ -190,6 +190,11 @@ def test_main_text():
     assert [main_text(p) for p in (None, "", "<p>", "plain", "<!-- open")] == ["", "", "", "plain", ""]
 
 
+def test_left_out_blocks_end_without_end_tags():
+    assert main_text("<article><p class='notice'>Note.<p>Text one, long.<p>Text two, long.</article>") == "Text one, long.\n\nText two, long."
+    assert main_text("<ul><li class='ad'><p>Buy, now.<li>Entry one, long.<li>Entry two, long.</ul>") == "Entry one, long.\n\nEntry two, long."
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     items = spark.createDataFrame([], "item_id bigint, text string")
