@@ -5,8 +5,11 @@ Blocks of one kind share a path: all paragraphs of an article, all entries of
 a menu. For each path the text length and the punctuation per block are
 summed up, the ratios are smoothed along the page so that a short paragraph
 between long ones counts with them, and both are fused into one value.
-Paths whose value reaches a share of the page's best are content. Headings
-and other short blocks that stand in the same container belong to them.
+Paths whose value reaches a share of the page's best are content. They show
+where the article stands: in the page's ``article`` or ``main`` elements, or
+else in the smallest element around all long blocks of content. Everything
+below it belongs to the article, however short or deeply nested: headings,
+lists, tables.
 
 Places that never hold an article's own text (scripts, menus, forms, side
 columns, and containers whose class or id names adverts, comments, notices and
@@ -23,6 +26,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +51,9 @@ MARKED = (
 
 _RAW, _OUTSIDE, _BLOCKS, _MARKED = (frozenset(x.split()) for x in (RAW, OUTSIDE, BLOCKS, MARKED))
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# Elements that hold an article by definition, and those of which an article has several side by side.
+_ARTICLES = frozenset(["article", "main"])
+_PARAGRAPHS = frozenset(["p", "li", "dt", "dd", "pre", "blockquote"])
 # Start tags that end an open element of the same kind in the same container.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -62,10 +69,20 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SHARE = 0.2
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Path and text of every block that may be content, in page order."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+class Block(NamedTuple):
+    """A stretch of text, the tags around it from the root, and the numbers of the page (0) and of those elements."""
+
+    path: tuple[str, ...]
+    elements: tuple[int, ...]
+    text: str
+
+
+def text_blocks(page: str) -> list[Block]:
+    """Every block that may be content, in page order."""
+    blocks: list[Block] = []
     path: list[str] = []
+    elements = [0]
+    opened = 0
     hidden = 0  # length of the path at which a left-out container was opened, or 0
     parts: list[str] = []
 
@@ -73,7 +90,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append((tuple(path), text))
+                blocks.append(Block(tuple(path), tuple(elements), text))
             parts.clear()
 
     at = 0
@@ -106,27 +123,41 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 path.pop()
             if hidden > len(path):
                 hidden = 0
+            del elements[len(path) + 1 :]
             path.append(name)
+            opened += 1
+            elements.append(opened)
             names = " ".join(a or b or c for a, b, c in _CLASS.findall(tag["more"])) if "=" in tag["more"] else ""
             if not hidden and (name in _OUTSIDE or (name not in ("html", "body") and not _MARKED.isdisjoint(_PART.findall(names.lower())))):
                 hidden = len(path)
             if name == "hr":
                 path.pop()
+        del elements[len(path) + 1 :]
         if hidden > len(path):
             hidden = 0
     flush()
     return blocks
 
 
-def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
-    """Texts of the blocks whose path is content."""
+def article_elements(content: list[Block], long: float) -> set[int]:
+    """Numbers of the elements that hold the article, told by its blocks of at least ``long`` characters."""
+    around = [b for b in content if len(b.text) >= long]
+    marked = {next((e for e, name in zip(b.elements[1:], b.path) if name in _ARTICLES), 0) for b in around} - {0}
+    if marked or not around:
+        return marked
+    holders = [b.elements[:-1] if b.path and b.path[-1] in _PARAGRAPHS else b.elements for b in around]
+    return {[e[0] for e in zip(*holders) if len(set(e)) == 1][-1]}
+
+
+def content_blocks(blocks: list[Block]) -> list[str]:
+    """Texts of the blocks that belong to the article."""
     if not blocks:
         return []
-    paths = {path: k for k, path in enumerate(dict.fromkeys(p for p, _ in blocks))}
-    which = np.array([paths[p] for p, _ in blocks])
+    paths = {path: k for k, path in enumerate(dict.fromkeys(b.path for b in blocks))}
+    which = np.array([paths[b.path] for b in blocks])
     number = np.bincount(which)
-    length = np.bincount(which, [len(t) for _, t in blocks]) / number
-    marks = np.bincount(which, [len(_PUNCTUATION.findall(t)) for _, t in blocks]) / number
+    length = np.bincount(which, [len(b.text) for b in blocks]) / number
+    marks = np.bincount(which, [len(_PUNCTUATION.findall(b.text)) for b in blocks]) / number
     # Smooth each ratio over neighbouring blocks, then take the mean of each path.
     weights = np.array([0.1, 0.2, 0.4, 0.2, 0.1])
     around = np.convolve(np.ones(len(which)), weights)[2:-2]
@@ -135,10 +166,11 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
         value *= np.bincount(which, np.convolve(ratio[which], weights)[2:-2] / around) / number
     # Text of headings is short by nature and never sets the standard.
     plain = np.array([p[-1:] == () or p[-1] not in _HEADINGS for p in paths])
-    best = value[plain].max() if plain.any() else value.max()
-    chosen = value >= SHARE * best
+    best = np.where(plain, value, 0).argmax() if plain.any() else value.argmax()
+    chosen = value >= SHARE * value[best]
     containers = {p[:-1] for p, k in paths.items() if chosen[k]}
-    return [t for (p, t), k in zip(blocks, which) if chosen[k] or p[:-1] in containers]
+    inside = article_elements([b for b, k in zip(blocks, which) if chosen[k] and plain[k]], SHARE * length[best])
+    return [b.text for b, k in zip(blocks, which) if chosen[k] or b.path[:-1] in containers or not inside.isdisjoint(b.elements)]
 
 
 def main_text(page: str | None) -> str:

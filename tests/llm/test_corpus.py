@@ -195,6 +195,20 @@ def test_left_out_blocks_end_without_end_tags():
     assert main_text("<ul><li class='ad'><p>Buy, now.<li>Entry one, long.<li>Entry two, long.</ul>") == "Entry one, long.\n\nEntry two, long."
 
 
+LONG = "A long paragraph, made up of many words, with marks; it goes on, and on, until it ends here."
+
+
+@pytest.mark.parametrize("inside", ["<ul>{}</ul>", "<table><tr>{}</table>", "<section><div>{}</div></section>"])
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_short_nested_blocks_belong_to_the_article(around, inside):
+    tag = "td" if "table" in inside else "li" if "ul" in inside else "p"
+    entries = [f"entry {k}" for k in range(20)]
+    nested = inside.format("".join(f"<{tag}>{e}</{tag}>" for e in entries))
+    menu = "".join(f"<li>Menu {k}" for k in range(20))
+    page = f"<body><div><ol>{menu}</ol></div><{around}><p>{LONG}</p>{nested}<p>{LONG}</p></{around}></body>"
+    assert main_text(page).split("\n\n") == [LONG, *entries, LONG]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     items = spark.createDataFrame([], "item_id bigint, text string")
