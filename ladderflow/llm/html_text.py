@@ -13,7 +13,10 @@ lists, tables.
 
 Places that never hold an article's own text (scripts, menus, forms, side
 columns, and containers whose class or id names adverts, comments, notices and
-the like) are left out before the ratios are taken.
+the like) are left out before the ratios are taken. A name counts as a whole:
+``cookie-notice`` is left out, ``has-sidebar`` and ``share-prices`` are not.
+Forms and named containers that turn out to be around the article, not beside
+it, are read after all.
 
 Defined results for odd rows: a null or empty page and a page without text
 give an empty text; text outside any tag counts as a block; tags left open
@@ -34,13 +37,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is not text of the page.
-RAW = "script style noscript template textarea title iframe object svg math"
+RAW = "script style noscript template textarea title iframe object svg annotation annotation-xml"
 # Elements that hold no part of an article's own text.
-OUTSIDE = "head nav header footer aside form button select menu dialog figure"
+OUTSIDE = "head nav header footer aside form button select menu dialog"
 # Elements that start a text block of their own.
 BLOCKS = (
     "html body main article section div p ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre "
-    "h1 h2 h3 h4 h5 h6 hr address details summary fieldset figcaption center"
+    "h1 h2 h3 h4 h5 h6 hr address details summary fieldset figure figcaption center"
 )
 # Words in a class or id that mark menus, adverts, notices and readers' comments.
 MARKED = (
@@ -48,8 +51,14 @@ MARKED = (
     "disclaimer disqus footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget"
 )
+# Words that such names have besides, for a kind of box or its place.
+BESIDES = (
+    "area articles bar block bottom box button buttons container form google group icons inner item items left links "
+    "list main media message outer overlay panel posts primary respond right secondary section signup site slot stories "
+    "text title top unit wrap wrapper x"
+)
 
-_RAW, _OUTSIDE, _BLOCKS, _MARKED = (frozenset(x.split()) for x in (RAW, OUTSIDE, BLOCKS, MARKED))
+_RAW, _OUTSIDE, _BLOCKS, _MARKED, _BESIDES = (frozenset(x.split()) for x in (RAW, OUTSIDE, BLOCKS, MARKED, BESIDES))
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # Elements that hold an article by definition, and those of which an article has several side by side.
 _ARTICLES = frozenset(["article", "main"])
@@ -61,8 +70,8 @@ _TAG = re.compile(
     r"<!--(?:.*?-->|.*)|<(?:!|\?)[^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>",
     re.S,
 )
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_PART = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_PART = re.compile(r"[^\W\d_]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 # Share of the best path's value from which on a path is content.
@@ -77,12 +86,49 @@ class Block(NamedTuple):
     text: str
 
 
+def is_marked(name: str, attributes: str, path: list[str]) -> bool:
+    """Whether a class, id or role of the element ``name`` below ``path`` is that of a menu, an advert or the like."""
+    for attribute, *values in _ATTRIBUTE.findall(attributes):
+        # The id of a heading repeats its text.
+        if attribute.lower() not in (("class", "role") if name in _HEADINGS else ("class", "id", "role")):
+            continue
+        for value in "".join(values).lower().split():
+            words = set(_PART.findall(value))
+            # Articles and tables have headers of their own.
+            if "header" in words and not {"article", "main", "table"}.isdisjoint([*path, name]):
+                continue
+            if not words.isdisjoint(_MARKED) and words <= _MARKED | _BESIDES:
+                return True
+    return False
+
+
+def without_marked(blocks: list[Block], marked: set[int]) -> list[Block]:
+    """``blocks`` but for those in ``marked`` elements, unless such an element is around the article."""
+    seen = [b for b in blocks if marked.isdisjoint(b.elements)]
+    if len(seen) == len(blocks):
+        return blocks
+
+    def size(some: list[Block]) -> int:
+        return sum(len(b.text) for b in some if b.path[-1:] == () or b.path[-1] not in _HEADINGS)
+
+    def leading(some: list[Block]) -> list[Block]:
+        return [b for b in some if b.path[-1:] == ("h1",) or not _ARTICLES.isdisjoint(b.path)]
+
+    if leading(seen) and any(_PUNCTUATION.search(b.text) for b in seen if b.path[-1:] != ("h1",)):
+        return seen
+    around = marked.intersection(e for b in leading(blocks) for e in b.elements)
+    if around:
+        return [b for b in blocks if (marked - around).isdisjoint(b.elements)]
+    return seen if size(seen) >= SHARE * size(blocks) else blocks
+
+
 def text_blocks(page: str) -> list[Block]:
     """Every block that may be content, in page order."""
     blocks: list[Block] = []
     path: list[str] = []
     elements = [0]
     opened = 0
+    marked: set[int] = set()
     hidden = 0  # length of the path at which a left-out container was opened, or 0
     parts: list[str] = []
 
@@ -127,16 +173,18 @@ def text_blocks(page: str) -> list[Block]:
             path.append(name)
             opened += 1
             elements.append(opened)
-            names = " ".join(a or b or c for a, b, c in _CLASS.findall(tag["more"])) if "=" in tag["more"] else ""
-            if not hidden and (name in _OUTSIDE or (name not in ("html", "body") and not _MARKED.isdisjoint(_PART.findall(names.lower())))):
-                hidden = len(path)
+            if not hidden:
+                if name in _OUTSIDE and name != "form" and (name != "header" or _ARTICLES.isdisjoint(path)):
+                    hidden = len(path)
+                elif name == "form" or ("=" in tag["more"] and name not in ("html", "body") and is_marked(name, tag["more"], path[:-1])):
+                    marked.add(opened)
             if name == "hr":
                 path.pop()
         del elements[len(path) + 1 :]
         if hidden > len(path):
             hidden = 0
     flush()
-    return blocks
+    return without_marked(blocks, marked) if marked else blocks
 
 
 def article_elements(content: list[Block], long: float) -> set[int]:

@@ -209,6 +209,21 @@ def test_short_nested_blocks_belong_to_the_article(around, inside):
     assert main_text(page).split("\n\n") == [LONG, *entries, LONG]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>{}</article></div>",
+        "<div class='sidebar'><article>{}</article></div><ol>" + 20 * "<li>A, b." + "</ol>",
+        "<form id='page'><div>{}</div></form>",
+        "<article><section id='related-work'>{}</section></article>",
+        "<div class='ad-box'>Buy, now, here.</div><article>{}</article><div id='comments'><p>I say, well, no.</p></div>",
+    ],
+)
+def test_names_hide_only_what_stands_beside_the_article(page):
+    own = f"<h2 id='share-prices'>Prices</h2><p>{LONG}</p><figure><img><figcaption>Caption</figcaption></figure><p>So <math><mi>x</mi></math> is.</p>"
+    assert main_text(page.format(own)) == f"Prices\n\n{LONG}\n\nCaption\n\nSo x is."
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     items = spark.createDataFrame([], "item_id bigint, text string")
