@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.llm.decontamination import find_benchmark_passages, is_contaminated
-from ladderflow.llm.language import UNDETERMINED, fit_languages, with_language
+from ladderflow.llm.language import UNDETERMINED, fit_languages, has_letter, with_language
 from ladderflow.llm.line_dedup import remove_repeated_lines
 from ladderflow.llm.packing import pack_documents
 from ladderflow.llm.queries import tokenizer_file
@@ -20,8 +20,14 @@ from ladderflow.sources.tables import checkpointed
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
-    found = with_language(docs, fit_languages(docs), into="_language")
+    """Documents whose language can be told; those without any letter go.
+
+    Without any labelled document no language can be learned, and all documents with a letter stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    found = with_language(docs, model, into="_language")
     return found.where(F.col("_language.lang") != UNDETERMINED).select(*docs.columns)
 
 

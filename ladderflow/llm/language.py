@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.llm.sampling import sample_per_label
@@ -155,6 +155,16 @@ def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Lang
     return LanguageModel.fit([r["text"].encode("utf-8", "replace") for r in rows], [r["lang"] for r in rows])
 
 
+def has_letter(column: str) -> Column:
+    """Whether a text has a letter, as ``LanguageModel.predict`` asks for; false for null."""
+
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], pa.bool_())
+
+    return found(column)
+
+
 def with_language(docs: DataFrame, model: LanguageModel, into: str = "language") -> DataFrame:
     """``docs`` with a column ``into``: the predicted ``lang`` of ``text`` and its ``score`` from 0 to 1."""
     parts = (model.columns, model.landmarks, model.weights, model.languages)

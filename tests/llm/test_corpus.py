@@ -260,3 +260,12 @@ def test_pipeline(spark, corpus):
     kept = {r.doc_id for r in current.select("doc_id").collect()}
     packed = {r.doc_id for r in pipeline.run(spark, labelled).select("doc_id").collect()}
     assert packed == kept and 0 < len(kept) < len(docs)
+
+
+def test_documents_without_labels_stay(spark, corpus):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    folder, docs, *_ = corpus
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    assert table.where("lang is not null").isEmpty()
+    kept = {r.doc_id for r in pipeline.keep_known_languages(spark, table, folder).collect()}
+    assert kept == {k for k, t in docs.items() if t and any(c.isalpha() for c in t)}
