@@ -38,12 +38,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest number."""
-    kept = near_duplicate_groups(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    one = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    # Rows that repeat a number are one document; without a number, rows that repeat a text.
-    other = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return one.withColumn("_text", other).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest number.
+
+    A row is known by its number and text, so rows without a number or with a
+    repeated one are judged one by one.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

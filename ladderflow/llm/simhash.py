@@ -193,7 +193,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` of the documents reachable by
-    links of at most ``max_bits`` differing bits.
+    links of at most ``max_bits`` differing bits. ``doc_id`` may have any type with an order.
     """
     marked = checkpointed(with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"))
     first = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))

@@ -269,3 +269,14 @@ def test_documents_without_labels_stay(spark, corpus):
     assert table.where("lang is not null").isEmpty()
     kept = {r.doc_id for r in pipeline.keep_known_languages(spark, table, folder).collect()}
     assert kept == {k for k, t in docs.items() if t and any(c.isalpha() for c in t)}
+
+
+def test_near_duplicates_go_row_by_row(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(8)
+    one, two, three, four = (prose(rng, 300) for _ in range(4))
+    near = one.replace(" ", "  ", 1)  # other text, same words
+    rows = [(None, one), (None, near), (None, near), (None, two), (7, three), (7, four), (7, four), (8, four), (None, four)]
+    docs = spark.createDataFrame([(k, t, None, None, None) for k, t in rows], DOCUMENT)
+    kept = sorted((r.doc_id or 0, " ".join(r.text.split())) for r in pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert kept == sorted((k, " ".join(t.split())) for k, t in [(0, one), (0, two), (7, three), (7, four)])
