@@ -1,13 +1,11 @@
-"""Removing passages that earlier documents hold, by relative Lempel-Ziv parsing.
+"""Removing passages that earlier documents hold, by an index of phrases.
 
-Each document is parsed greedily into factors that are copied from documents
-with a smaller ``doc_id``, and single words between them. A factor of at least
-``SPAN`` words is a repeated passage and is removed. The reference is the whole
-corpus; its index holds, for every phrase of ``SPAN`` words that occurs in
-several documents, the first document with it. The parse extends a factor
-phrase by phrase for as long as its source goes on, and phrases that reach
-over the boundary of two factors are looked up too, so no repeated phrase is
-missed where the source changes.
+Every phrase of ``SPAN`` words that a document with a smaller ``doc_id`` holds
+is removed. The index covers the whole corpus; it holds, for every phrase that
+occurs in several documents, the first document with it. Neighbouring phrases
+with the same first document are reported as one factor. Places within that
+document are not compared, so a factor need not stand there in one piece, and
+it is not always the longest match that a Lempel-Ziv parse would find.
 
 The index is cut into blocks by hash, one per shuffle partition, and only
 phrases that can repeat get into it:
@@ -150,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
     """``docs`` with repeated passages cut from ``text``.
 
     ``into`` holds the number of words before (``n_words``), the number removed
-    (``n_removed``) and the factors that went, with the document that each was copied from. Texts
+    (``n_removed``) and the factors that went, with the first document that holds their phrases. Texts
     that lose a passage have their other words joined by single spaces.
     """
     text = F.col("text").cast("binary")
