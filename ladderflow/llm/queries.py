@@ -23,6 +23,7 @@ from ladderflow.llm.simhash import fingerprint_text, near_duplicate_groups
 from ladderflow.llm.substring_dedup import remove_repeated_passages
 from ladderflow.llm.token_files import read_token_files, write_token_files
 from ladderflow.llm.toxicity import fit_toxicity, with_toxicity
+from ladderflow.llm.url_templates import Rule, judge_urls
 from ladderflow.llm.vector_links import link_vectors
 from ladderflow.sources.tables import work_root
 
@@ -131,3 +132,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     found = near_duplicate_groups(_table(spark, data_dir, "documents"))
     return found.select("doc_id", fingerprint_text().alias("fingerprint"), "component_id")
+
+
+# Hosts and languages that are wanted or not.
+URL_RULES = [
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its address alone."""
+    return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")

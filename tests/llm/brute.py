@@ -136,3 +136,61 @@ def vector_links(vectors: dict, threshold: float = 0.9) -> dict:
 def checksum(ids: list[int]) -> int:
     """CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return crc32(np.array(ids, "<u4").tobytes())
+
+
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def tree(leaves: list[str]) -> tuple[str, list[list[str]]]:
+    """Root of a tree with eight children per node, and for each leaf the text of its siblings and the node's place in them."""
+    paths = [[] for _ in leaves]
+    level, under = list(leaves), [[k] for k in range(len(leaves))]
+    while len(level) > 1:
+        for k in range(len(level)):
+            start = k - k % 8
+            for leaf in under[k]:
+                paths[leaf].append(("".join(level[start:k]), "".join(level[k + 1 : start + 8])))
+        level = [digest("".join(level[k : k + 8])) for k in range(0, len(level), 8)]
+        under = [sum(under[k : k + 8], []) for k in range(0, len(under), 8)]
+    return level[0], paths
+
+
+def manifest(rows: list[tuple]) -> dict:
+    """id -> (leaf, subroot, root, hash of the proof, folded root, verified) of (id, group, leaf, found)."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[b"" if row[1] is None else b"+" + row[1].encode()].append(row)
+    trees = {g: tree([r[2] for r in sorted(groups[g], key=lambda r: r[0])]) for g in sorted(groups)}
+    root, tops = tree([t[0] for t in trees.values()])
+    out = {}
+    for (g, (subroot, paths)), top in zip(trees.items(), tops):
+        for (number, _, leaf, found), path in zip(sorted(groups[g], key=lambda r: r[0]), paths):
+            folded = found
+            for before, after in path + top:
+                folded = digest(before + folded + after)
+            proof = digest("".join(a + b for a, b in path + top))
+            out[number] = (leaf, subroot, root, proof, folded, folded == root)
+    return out
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(short) + 1 == len(long) and any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
+
+
+def spelling(counts: dict[str, int], dominance: int = 10) -> dict:
+    """word -> (form, root, n, n_near, form_n)."""
+    form, near = {}, {w: [x for x in counts if one_edit_apart(w, x)] for w in counts}
+    for w, others in near.items():
+        best = min(others, key=lambda x: (-counts[x], x), default=None)
+        form[w] = best if best and counts[best] >= dominance * counts[w] else None
+    out = {}
+    for w in counts:
+        root = w
+        while form[root]:
+            root = form[root]
+        out[w] = (form[w], root, counts[w], len(near[w]), counts[form[w]] if form[w] else None)
+    return out
