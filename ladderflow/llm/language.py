@@ -34,7 +34,8 @@ LANDMARKS = 40
 PER_LANGUAGE = 400
 RIDGE = 0.01
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and numbers such as ½ and Ⅷ that aren't digits.
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 
 # 64 kinds of bytes: letters without case, everything else in ASCII as one, bytes of other characters by five bits.
 _KINDS = np.array([b - 64 & 31 if bytes([b]).isalpha() else 0 if b < 128 else 32 + (b & 31) for b in range(256)], np.int32)
@@ -43,6 +44,10 @@ _GRAMS = 64 + 64**2 + 64**3
 RESULT = "struct<lang:string, score:double>"
 
 
+def text_has_letter(text: str | None) -> bool:
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMBER.finditer(text or ""))
+
+
 def stretches(size: int) -> int:
     """Number of equal stretches that a text of ``size`` bytes is cut into."""
     return max(1, round(size / STRETCH))
@@ -135,7 +140,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text; the score is a softmax of the regression values."""
-        known = [k for k, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
+        known = [k for k, t in enumerate(texts) if self.languages and text_has_letter(t)]
         out = [(UNDETERMINED, 0.0)] * len(texts)
         if known:
             value = np.exp(4 * self.scores([texts[k].encode("utf-8", "replace") for k in known]))
@@ -160,7 +165,7 @@ def has_letter(column: str) -> Column:
 
     @F.arrow_udf("boolean")
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], pa.bool_())
+        return pa.array(list(map(text_has_letter, texts.to_pylist())), pa.bool_())
 
     return found(column)
 

@@ -1,18 +1,18 @@
 """Token files: every document's ids in the fewest bits the vocabulary needs.
 
-A file is a row of blocks and a footer, each followed by a newline byte. All
-numbers are little-endian unless noted.
+The files are Parquet with one block of documents per row:
 
-- Block: ``LFTB``, bits per id (u32), documents (u64), ids (u64); the
-  document numbers (i64, the least value for none); the ids up to each
-  document's end (u64); then the packed ids, eight of them in ``bits`` bytes.
-- Footer: the place of each block in the file (u64), then three numbers that
-  SQL can read, big-endian: the blocks, the file's number and its ids (u64).
+- ``part`` and ``at``: blocks follow each other by ``part``, and within one by
+  the ids of that part before them;
+- ``n``: the ids in the block;
+- ``data``: the block. All its numbers are little-endian: ``LFTB``, bits per id (u32),
+  documents (u64), ids (u64); the document numbers (i64, the least value for
+  none); the ids up to each document's end (u64); then the packed ids, eight of
+  them in ``bits`` bytes.
 
 Ids of any document can be unpacked alone: its first id lies in the group of
-eight at ``start // 8``. Files are numbered in document order. They are
-written by Spark's own writer, so a lost task leaves no half a file, and they
-can live in any store that Spark writes to.
+eight at ``start // 8``. Blocks and files are of bounded size, whatever the
+corpus: a large part goes on in the next file. Tasks read blocks, not files.
 
 Defined results for odd rows: a null or empty text has its end token only; a
 null document number sorts first and comes back as null; repeated rows are
@@ -36,7 +36,10 @@ HEADER = 24
 # Ids after which a block is closed.
 BLOCK_IDS = 1 << 20
 NO_NUMBER = -(1 << 63)
-FOOTER_TAIL = 25  # three numbers and the newline
+# Blocks of about 2 MB in a file, and the bytes of them that a reader holds at once.
+FILE_BLOCKS = 256
+ROW_GROUP_BYTES = 16 << 20
+BLOCKS = "part bigint, at bigint, n bigint, data binary"
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -78,15 +81,15 @@ def encode_block(numbers: list[int | None], ids: list[bytes], bits: int) -> byte
     return head + known.tobytes() + ends.astype("<u8").tobytes() + pack_ids(flat, bits)
 
 
-def decode_block(data: bytes, at: int = 0) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Document numbers and ids of the block at place ``at``."""
-    if data[at : at + 4] != MAGIC:
-        raise ValueError(f"no token block at byte {at}")
-    bits = int(np.frombuffer(data, "<u4", 1, at + 4)[0])
-    docs, n = (int(x) for x in np.frombuffer(data, "<u8", 2, at + 8))
-    numbers = np.frombuffer(data, "<i8", docs, at + HEADER)
-    ends = np.frombuffer(data, "<u8", docs, at + HEADER + 8 * docs).astype(np.int64)
-    body = at + HEADER + 16 * docs
+def decode_block(data: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Document numbers and ids of a block."""
+    if data[:4] != MAGIC:
+        raise ValueError("not a token block")
+    bits = int(np.frombuffer(data, "<u4", 1, 4)[0])
+    docs, n = (int(x) for x in np.frombuffer(data, "<u8", 2, 8))
+    numbers = np.frombuffer(data, "<i8", docs, HEADER)
+    ends = np.frombuffer(data, "<u8", docs, HEADER + 8 * docs).astype(np.int64)
+    body = HEADER + 16 * docs
     ids = unpack_ids(memoryview(data)[body : body + -(-n // 8) * bits], bits, 0, n)
     start = 0
     for number, end in zip(numbers.tolist(), ends.tolist()):
@@ -94,93 +97,71 @@ def decode_block(data: bytes, at: int = 0) -> Iterator[tuple[int | None, np.ndar
         start = end
 
 
-def block_places(data: bytes) -> list[int]:
-    """Where the blocks of a file start, from its footer."""
-    blocks = int.from_bytes(data[-FOOTER_TAIL : -FOOTER_TAIL + 8], "big")
-    return np.frombuffer(data, "<u8", blocks, len(data) - FOOTER_TAIL - 8 * blocks).tolist()
-
-
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, vocabulary: int) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, vocabulary: int, block_ids: int = BLOCK_IDS, file_blocks: int = FILE_BLOCKS
+) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) and write token files in order of ``doc_id``.
 
     ``vocabulary`` is the number of ids; it sets the bits per id. Rows with
-    one ``doc_id`` are ordered by a hash of their text. A file holds what one
-    shuffle partition holds.
+    one ``doc_id`` are ordered by a hash of their text. A block is closed after
+    ``block_ids`` ids, a file after ``file_blocks`` blocks.
     """
     definition = read_tokenizer(tokenizer_path)
     bits = max(1, (vocabulary - 1).bit_length())
+    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition)
-        end = np.array([end_id], "<u4").tobytes()
-        places: list[int] = []
-        at = total = waiting = 0
+        part, at, waiting = TaskContext.get().partitionId(), 0, 0
         numbers: list[int | None] = []
         ids: list[bytes] = []
 
-        def row(data: bytes) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["data"])
-
         def close() -> pa.RecordBatch:
-            nonlocal at, total, waiting, numbers, ids
-            block = encode_block(numbers, ids, bits)
-            places.append(at)
-            at, total, waiting = at + len(block) + 1, total + waiting, 0
-            numbers, ids = [], []
-            return row(block)
-
-        for part in batches:
-            for number, own in zip(part.column(0).to_pylist(), encoder.encode_all(part.column(1).to_pylist())):
+            nonlocal at, waiting, numbers, ids
+            row = pa.RecordBatch.from_pylist([{"part": part, "at": at, "n": waiting, "data": encode_block(numbers, ids, bits)}])
+            at, waiting, numbers, ids = at + waiting, 0, [], []
+            return row
+
+        for batch in batches:
+            for number, own in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1).to_pylist())):
                 numbers.append(number)
                 ids.append(own + end)
                 waiting += len(ids[-1]) // 4
-                if waiting >= BLOCK_IDS:
+                if waiting >= block_ids:
                     yield close()
         if ids:
             yield close()
-        if places:
-            counts = (len(places), TaskContext.get().partitionId(), total)
-            yield row(np.array(places, "<u8").tobytes() + b"".join(n.to_bytes(8, "big") for n in counts))
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     (
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(encode, "data binary")
-        .select(F.col("data").cast("string"))
+        .mapInArrow(encode, BLOCKS)
         .write.option("compression", "none")
-        .text(path)
+        .option("parquet.block.size", ROW_GROUP_BYTES)
+        .option("maxRecordsPerFile", file_blocks)
+        .parquet(path)
     )
 
 
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, at, data in zip(*(batch.column(c) for c in ("part", "at", "data"))):
+            docs = list(decode_block(memoryview(data.as_buffer())))
+            sizes = np.fromiter((len(ids) for _, ids in docs), np.int64, len(docs))
+            starts = at.as_py() + np.cumsum(sizes) - sizes
+            columns = [[part.as_py()] * len(docs), [n for n, _ in docs], starts, [ids.tobytes() for _, ids in docs]]
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "doc_id", "at", "ids"])
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of token files: ``doc_id``, ``ids`` (4 bytes each) and ``start``, the ids of all documents before it."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where("length > 0")
-
-    def number(place: int):
-        return F.conv(F.hex(F.expr(f"substring(content, length(content) - {FOOTER_TAIL - 1 - 8 * place}, 8)")), 16, 10)
-
-    # One row per file; their order needs a single partition.
-    totals = files.select(number(1).cast("bigint").alias("file"), number(2).cast("bigint").alias("n"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            for content in part.column(0):
-                data = content.as_py()
-                file = int.from_bytes(data[-FOOTER_TAIL + 8 : -FOOTER_TAIL + 16], "big")
-                at = 0
-                for place in block_places(data):
-                    rows = []
-                    for doc, ids in decode_block(data, place):
-                        rows.append((file, doc, at, ids.tobytes()))
-                        at += len(ids)
-                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["file", "doc_id", "at", "ids"]
-                    )
-
-    found = files.select("content").mapInArrow(decode, "file bigint, doc_id bigint, at bigint, ids binary")
-    return found.join(F.broadcast(starts), "file").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "ids")
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    # One row per part, of which the writing job had one per task; their order needs a single partition.
+    sizes = blocks.groupBy("part").agg(F.sum("n").alias("n"))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.broadcast(sizes.select("part", F.coalesce(before, F.lit(0)).alias("before")))
+    found = blocks.select("part", "at", "data").mapInArrow(_decode, "part bigint, doc_id bigint, at bigint, ids binary")
+    return found.join(starts, "part").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "ids")

@@ -25,7 +25,7 @@ _WORD_START = re.compile(r" (?=\S)")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 # Characters of text that are encoded together.
-SLICE = 8_000_000
+SLICE = 4_000_000
 
 
 class WordCache(dict):
@@ -65,10 +65,10 @@ class WordCache(dict):
 class TextEncoder:
     """Encodes texts with the tokenizer in ``definition`` (the JSON text of its file).
 
-    ``limit`` bounds the words kept per cache; a word takes about 200 bytes.
+    ``limit`` bounds the words of each of a cache's two generations; a word takes about 200 bytes.
     """
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 200_000):
         import json
 
         from tokenizers import Tokenizer
@@ -128,12 +128,15 @@ class TextEncoder:
             which = which.copy()
             which[heads] = np.arange(len(ids), len(ids) + len(own))
             ids += [self.first[w] if w else b"" for w in own]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        # A slice has far fewer ids than 32 bits can count, and half the bytes are half the memory.
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), "<u4")
-        starts = np.cumsum(sizes) - sizes
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
         each = sizes[which]
-        total = np.r_[0, np.cumsum(each)]
-        found = flat[np.repeat(starts[which] - total[:-1], each) + np.arange(total[-1])]
+        total = np.r_[np.int32(0), np.cumsum(each, dtype=np.int32)]
+        places = np.repeat(starts[which] - total[:-1], each)
+        places += np.arange(total[-1], dtype=np.int32)
+        found = flat[places]
         cuts = total[ends].tolist()
         k = 0
         for text, is_plain in zip(texts, plain):

@@ -22,7 +22,7 @@ from ladderflow.llm.line_dedup import remove_repeated_lines
 from ladderflow.llm.packing import HarmonicPacker, pack_documents
 from ladderflow.llm.simhash import near_duplicate_groups
 from ladderflow.llm.substring_dedup import remove_repeated_passages
-from ladderflow.llm.token_files import pack_ids, unpack_ids
+from ladderflow.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from ladderflow.llm.tokens import TextEncoder, read_tokenizer
 from ladderflow.llm.toxicity import fit_model, with_toxicity
 
@@ -102,6 +102,25 @@ def test_token_files_round_trip(spark, corpus):
     assert found(queries.token_file_digest(spark, folder), "doc_id", "start", "n_tokens", "ids_crc32") == expected
 
 
+def test_token_files_of_bounded_size(spark, tmp_path):
+    """One part goes on over several files, and every document comes back in its place."""
+    rng = random.Random(8)
+    texts = {k: prose(rng, rng.randint(0, 60)) for k in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").coalesce(1)
+    path, tokenizer = str(tmp_path / "files"), queries.tokenizer_file("byte_bpe_50k.json")
+    write_token_files(docs, path, tokenizer, end_id=0, vocabulary=50_257, block_ids=500, file_blocks=3)
+    blocks = [(r.part, r.file) for r in spark.read.parquet(path).select("part", F.input_file_name().alias("file")).collect()]
+    assert max(blocks.count(b) for b in blocks) == 3  # blocks in a file
+    assert len(set(blocks)) > len({part for part, _ in blocks})  # a part on several files
+    start, encoder = 0, Tokenizer.from_file(tokenizer)
+    for row in read_token_files(spark, path).orderBy("doc_id").collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert (row.start, ids) == (start, [*encoder.encode(texts[row.doc_id], add_special_tokens=False).ids, 0])
+        start += len(ids)
+    write_token_files(docs.limit(0), path + "-none", tokenizer, end_id=0, vocabulary=50_257)
+    assert read_token_files(spark, path + "-none").collect() == []
+
+
 def test_packed_pieces_hold_every_id_once(spark, corpus):
     folder, docs, *_ = corpus
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
@@ -161,11 +180,11 @@ def test_languages_and_toxicity_on_unseen_texts(spark):
 
     known = [(text(k), k) for k in sounds for _ in range(60)]
     model = LanguageModel.fit([t.encode() for t, _ in known], [k for _, k in known])
-    rows = [(k, text(lang), lang) for k, lang in enumerate([*sounds] * 20)] + [(900, None, "x"), (901, "", "x"), (902, "12 !?", "x")]
+    rows = [(k, text(lang), lang) for k, lang in enumerate([*sounds] * 20)] + [(900, None, "x"), (901, "", "x"), (902, "12 !?", "x"), (903, "½ ² ① Ⅷ", "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, language string")
     got = {r.doc_id: r.language for r in with_language(docs, model).collect()}  # an input column of that name is replaced
     assert sum(got[k].lang == lang for k, _, lang in rows[:60]) >= 58
-    assert all(got[k].lang == "und" and got[k].score == 0 for k in (900, 901, 902))
+    assert all(got[k].lang == "und" and got[k].score == 0 for k in (900, 901, 902, 903))
 
     # Invented insults: one stem with endings that training never sees together.
     def sample(toxic, ends):
