@@ -41,7 +41,7 @@ def text_field(parsed: Column, name: str) -> Column:
 
 def number(text: Column) -> Column:
     """Decimal number text as a double; NULL for hexadecimal, suffixed, named and padded forms."""
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
 
 
 def level_key(product_id: Column, side: Column, price: Column) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Feed frame time: date, 'T', time, a point, 1 to 6 fraction digits, 'Z'.
-FRAME_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\.\d{1,6}Z$"
+FRAME_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\.\d{1,6}Z\z"
 # Message time as stored in the log.
-MESSAGE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
+MESSAGE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def _wall_clock(text: Column, date_end: int) -> Column:
@@ -21,6 +21,17 @@ def _wall_clock(text: Column, date_end: int) -> Column:
     )
 
 
+def whole_second(time: Column) -> Column:
+    """A ``timestamp_ntz`` cut to the second. ``date_trunc`` would take it through the session time zone,
+    where an hour is missing once a year."""
+    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)
+
+
+def whole_minute(time: Column) -> Column:
+    """A ``timestamp_ntz`` cut to the minute, as ``whole_second``."""
+    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time))
+
+
 def message_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``; NULL if it does not convert."""
     return F.when(text.rlike(MESSAGE_TIME_PATTERN), _wall_clock(text, 10))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.prices import BUY, SELL, SIDES, signed_price
 from ladderflow.functions.text import number
+from ladderflow.functions.times import whole_minute
 from ladderflow.operators.timeline import running
 
 ORDER_AMOUNTS = [100, 1000, 10000]
@@ -43,27 +44,30 @@ def order_costs(book: DataFrame, amounts: list[int] = ORDER_AMOUNTS) -> DataFram
         .withColumn("best", F.first("price").over(best_first))
         .withColumn("worth_before", F.coalesce(F.sum("worth").over(better), F.lit(0.0)))
         .withColumn("size_before", F.coalesce(F.sum("size").over(better), F.lit(0.0)))
+        # What the levels cost beyond the best price. Taking the best from the average price would cancel its digits.
+        .withColumn("beyond", F.abs(F.col("price") - F.col("best")))
+        .withColumn("beyond_before", F.coalesce(F.sum(F.col("size") * F.col("beyond")).over(better), F.lit(0.0)))
         .withColumn("order_amount", F.explode(F.array(*[F.lit(a).cast("bigint") for a in amounts])))
         .where("worth_before < order_amount")
         .groupBy(*side, "order_amount")
-        .agg(F.max_by(F.struct("price", "size", "worth", "best", "worth_before", "size_before"), "rank").alias("last"))
+        .agg(F.max_by(F.struct("price", "size", "worth", "best", "worth_before", "size_before", "beyond", "beyond_before"), "rank").alias("last"))
         .select(*side, "order_amount", "last.*")
     )
     whole = F.col("worth_before") + F.col("worth") <= F.col("order_amount")
-    part = F.col("order_amount") - F.col("worth_before")
+    taken_size = F.when(whole, F.col("size")).otherwise((F.col("order_amount") - F.col("worth_before")) / F.col("price"))
     filled = taken.select(
         "product_id",
         F.when(F.col("side") == SELL, BUY).otherwise(SELL).alias("order_side"),
         "order_amount",
         F.when(whole, F.col("worth_before") + F.col("worth")).otherwise(F.col("order_amount").cast("double")).alias("filled_amount"),
-        (F.col("size_before") + F.when(whole, F.col("size")).otherwise(part / F.col("price"))).alias("filled_size"),
+        (F.col("size_before") + taken_size).alias("filled_size"),
         F.col("price").alias("worst_price"),
         "best",
+        (F.col("beyond_before") + taken_size * F.col("beyond")).alias("beyond"),
     ).withColumn("average_price", F.try_divide("filled_amount", "filled_size"))
-    slippage = 10000 * F.abs(F.col("average_price") - F.col("best")) / F.col("best")
     return filled.select(
         *["product_id", "order_side", "order_amount", "filled_amount", "filled_size", "average_price", "worst_price"],
-        F.when(F.col("worst_price") == F.col("best"), 0.0).otherwise(slippage).alias("slippage_bps"),
+        F.try_divide(10000 * F.try_divide("beyond", "filled_size"), "best").alias("slippage_bps"),
     )
 
 
@@ -100,7 +104,7 @@ def trade_spreads(trades: DataFrame, changes: DataFrame) -> DataFrame:
     events = quotes.withColumn("is_trade", F.lit(False)).unionByName(
         usable.withColumn("is_trade", F.lit(True)), allowMissingColumns=True
     )
-    minute = F.date_trunc("minute", "at")
+    minute = whole_minute(F.col("at"))
     # A quote of the trade's own microsecond counts, so quotes come first.
     found = running(events, ["product_id"], minute, ["at", "is_trade"], F.col("quote"), "held").where("is_trade")
     sign = F.when(F.col("side") == BUY, 2.0).otherwise(-2.0)

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderflow.functions.prices import SIDES, lower_factor, upper_factor
+from ladderflow.functions.times import whole_second
 from ladderflow.operators.book import decode_values
 from ladderflow.sources.tables import checkpointed
 
@@ -298,7 +299,7 @@ def spread_history(changes: DataFrame, log: DataFrame) -> DataFrame:
     before the second ends, not just of its own.
     """
     values = ["nbbo_midpoint", "nbbo_spread", "nbb_size", "nbo_size"]
-    second = F.date_trunc("second", "ingested_at").cast("timestamp_ntz").alias("quote_second")
+    second = whole_second(F.col("ingested_at")).alias("quote_second")
     last = (
         with_ingest_time(changes, log)
         .groupBy("product_id", second)

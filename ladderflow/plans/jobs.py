@@ -3,8 +3,8 @@
 Every job takes a ``SparkSession`` and the folder holding the input tables
 (``level_log``, ``feed_frames``, ``markets``, ``view_requests``, ``trades`` as
 Parquet) and returns a DataFrame. Jobs that keep results store them with
-``TableStore`` under ``output_dir(spark, data_dir, job)``, which lies in the
-session's shared checkpoint folder, and return what they stored.
+``StoredTables``: under SQL names in the database ``database_name(data_dir)``,
+with their files in the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from ladderflow.operators import quality, report
 from ladderflow.operators import quotes as quote_ops
 from ladderflow.plans.views import register_views
 from ladderflow.sources import log as log_source
-from ladderflow.sources.tables import TableStore, output_dir, read_input
+from ladderflow.sources.tables import StoredTables, database_name, output_dir, read_input
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +43,8 @@ def _book_and_quotes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return book, quote_ops.quotes(book)
 
 
-def store_for(spark: SparkSession, data_dir: str, job: str) -> TableStore:
-    return TableStore(spark, output_dir(spark, data_dir, job))
+def stored_tables(spark: SparkSession, data_dir: str) -> StoredTables:
+    return StoredTables(spark, database_name(data_dir), output_dir(spark, data_dir, "tables"))
 
 
 # ---------------------------------------------------------------- the book
@@ -62,56 +62,48 @@ def decode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest values that cannot be decoded, stored as the rejects table."""
-    store = store_for(spark, data_dir, "reject_bad_messages")
-    store.write(book_ops.reject_bad_messages(book_ops.latest_by_key(_log(spark, data_dir))), "message_rejects")
-    return store.read("message_rejects")
+    return stored_tables(spark, data_dir).write(book_ops.reject_bad_messages(book_ops.latest_by_key(_log(spark, data_dir))), "message_rejects")
 
 
-def _store_book(store: TableStore, log_df: DataFrame, keep: bool = False) -> DataFrame | None:
-    """Store the book (partitioned by market), its rejects and both checks' failures.
+def _store_book(store: StoredTables, decoded: DataFrame) -> DataFrame:
+    """Store the book (partitioned by market), its rejects and both checks' failures; return the book.
 
-    The log is compacted and decoded once and kept while its outputs are
-    written. The checks run on that kept copy, which holds exactly the rows
-    stored. With ``keep`` the decoded copy is returned for further tables and
-    the caller unpersists it.
+    ``decoded`` is the compacted, decoded log, kept by the caller while its
+    outputs are written. Readers see the tables once the caller publishes them.
     """
-    decoded = book_ops.decode_values(book_ops.latest_by_key(log_df)).persist(StorageLevel.MEMORY_AND_DISK)
     book = book_ops.book_from_decoded(decoded)
-    try:
-        store.write(
-            decoded.filter(F.col("reject_reason").isNotNull()).select(
-                "seq", "key", "value", F.col("reject_reason").alias("reason")
-            ),
-            "message_rejects",
-        )
-        # Rebalancing on the partition column gives few files per market while
-        # adaptive execution still splits a market too large for one writer.
-        # The folders take a copy of the market id: a folder name can't tell an
-        # empty id from a missing one.
-        by_market = book.withColumn("market", F.col("product_id")).hint("rebalance", "market")
-        store.write(by_market, "book", partition_by=["market"])
-        _store_checks(store, book)
-    except Exception:
-        decoded.unpersist()
-        raise
-    if keep:
-        return decoded
-    decoded.unpersist()
-    return None
+    rejected = decoded.filter(F.col("reject_reason").isNotNull())
+    store.write(rejected.select("seq", "key", "value", F.col("reject_reason").alias("reason")), "message_rejects", publish=False)
+    # Rebalancing on the partition column gives few files per market while
+    # adaptive execution still splits a market too large for one writer.
+    # The folders take a copy of the market id: a folder name can't tell an
+    # empty id from a missing one.
+    by_market = book.withColumn("market", F.col("product_id")).hint("rebalance", "market")
+    stored = store.write(by_market, "order_book", partition_by="market", publish=False)
+    _store_checks(store, book)
+    return stored
+
+
+def _store_checks(store: StoredTables, book: DataFrame) -> DataFrame:
+    """Store each book check's failures as its own table; return them labelled."""
+    checks = quality.book_checks(book)
+    return quality.label_failures({name: store.write(rows, f"failures_{name}", publish=False) for name, rows in checks.items()})
 
 
-def _store_checks(store: TableStore, book: DataFrame) -> DataFrame:
-    """Store each book check's failures as its own table; return them labelled."""
-    for name, failures in quality.book_checks(book).items():
-        store.write(failures, f"failures_{name}")
-    return quality.label_failures({name: store.read(f"failures_{name}") for name in quality.book_checks(book)})
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book_ops.decode_values(book_ops.latest_by_key(_log(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current book; stores it partitioned by market with its rejects and check failures."""
-    store = store_for(spark, data_dir, "order_book")
-    _store_book(store, _log(spark, data_dir))
-    return store.read("book").select(*book_ops.BOOK_COLUMNS)
+    store = stored_tables(spark, data_dir)
+    decoded = _decoded(spark, data_dir)
+    try:
+        stored = _store_book(store, decoded)
+    finally:
+        decoded.unpersist()
+    store.publish()
+    return stored.select(*book_ops.BOOK_COLUMNS)
 
 
 # --------------------------------------------------------------- quotes
@@ -124,9 +116,7 @@ def best_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best bid and offer per market; stored as the quote table."""
-    store = store_for(spark, data_dir, "quotes")
-    store.write(quote_ops.quotes(_book(spark, data_dir)), "quotes")
-    return store.read("quotes")
+    return stored_tables(spark, data_dir).write(quote_ops.quotes(_book(spark, data_dir)), "quotes")
 
 
 def quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,18 +129,20 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store book, best levels and quotes, run both book checks, keep failures.
 
     The log is compacted and decoded once; every table comes from that one
-    version of the book. A rerun commits new versions that replace the old.
+    version of the book, and readers see them all at the same time. A rerun replaces them.
     """
-    store = store_for(spark, data_dir, "build_models")
-    decoded = _store_book(store, _log(spark, data_dir), keep=True)
+    store = stored_tables(spark, data_dir)
+    decoded = _decoded(spark, data_dir)
     try:
+        _store_book(store, decoded)
         top = quote_ops.top_of_book(book_ops.book_from_decoded(decoded)).persist(StorageLevel.MEMORY_AND_DISK)
-        store.write(quote_ops.best_levels_from_top(top), "best_levels")
-        store.write(quote_ops.quotes_from_top(top), "quotes")
+        store.write(quote_ops.best_levels_from_top(top), "best_levels", publish=False)
+        stored = store.write(quote_ops.quotes_from_top(top), "quotes", publish=False)
         top.unpersist()
     finally:
         decoded.unpersist()
-    return store.read("quotes")
+    store.publish()
+    return stored
 
 
 # ---------------------------------------------------------------- checks
@@ -158,33 +150,29 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message types in the book other than snapshot and l2update; failures stored."""
-    store = store_for(spark, data_dir, "check_accepted_values")
-    store.write(quality.check_accepted_values(_book(spark, data_dir)), "failures")
-    return store.read("failures")
+    return stored_tables(spark, data_dir).write(quality.check_accepted_values(_book(spark, data_dir)), "check_accepted_values")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message keys on more than one book row; failures stored."""
-    store = store_for(spark, data_dir, "check_unique")
-    store.write(quality.check_unique(_book(spark, data_dir)), "failures")
-    return store.read("failures")
+    return stored_tables(spark, data_dir).write(quality.check_unique(_book(spark, data_dir)), "check_unique")
 
 
 def store_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both book checks, each check's failures stored as its own relation."""
-    store = store_for(spark, data_dir, "store_failures")
+    store = stored_tables(spark, data_dir)
     book = _book(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _store_checks(store, book)
+        failures = _store_checks(store, book)
     finally:
         book.unpersist()
+    store.publish()
+    return failures
 
 
 def crossed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data check: markets whose book ends crossed or locked; failures stored."""
-    store = store_for(spark, data_dir, "crossed_books")
-    store.write(quality.crossed_books(quote_ops.quotes(_book(spark, data_dir))), "failures")
-    return store.read("failures")
+    return stored_tables(spark, data_dir).write(quality.crossed_books(quote_ops.quotes(_book(spark, data_dir))), "crossed_books")
 
 
 def stale_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,9 +203,7 @@ def price_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binned_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative size per whole-number price bin; stored as the binned depth table."""
-    store = store_for(spark, data_dir, "binned_depth")
-    store.write(depth_ops.binned_depth(_book(spark, data_dir)), "binned_depth")
-    return store.read("binned_depth")
+    return stored_tables(spark, data_dir).write(depth_ops.binned_depth(_book(spark, data_dir)), "binned_depth")
 
 
 def depth_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +234,7 @@ def market_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ladder every logged request asked for; invalid requests stored as rejects."""
-    store = store_for(spark, data_dir, "request_views")
+    store = stored_tables(spark, data_dir)
     requests = read_input(spark, data_dir, "view_requests")
     markets = read_input(spark, data_dir, "markets")
     rejected = report.classify_requests(requests, markets).filter(F.col("reject_reason").isNotNull())
@@ -287,11 +273,10 @@ def parse_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route of every frame; the number of frames per route is stored and logged."""
     frames, _ = _frames(spark, data_dir)
-    store = store_for(spark, data_dir, "route_frames")
-    store.write(feed_ops.route_frames(frames), "routes")
-    routes = store.read("routes")
-    store.write(routes.groupBy("route").agg(F.count(F.lit(1)).alias("frames")), "route_counts")
-    dropped = store.read("route_counts").filter(F.col("route") == "other").select("frames").first()
+    store = stored_tables(spark, data_dir)
+    routes = store.write(feed_ops.route_frames(frames), "routes")
+    counts = store.write(routes.groupBy("route").agg(F.count(F.lit(1)).alias("frames")), "route_counts")
+    dropped = counts.filter(F.col("route") == "other").select("frames").first()
     log.info("feed frames of other types dropped: %d", dropped["frames"] if dropped else 0)
     return routes
 
@@ -313,9 +298,7 @@ def explode_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_bad_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames that cannot be flattened, stored as the frame rejects table."""
-    store = store_for(spark, data_dir, "reject_bad_frames")
-    store.write(feed_ops.reject_bad_frames(*_frames(spark, data_dir)), "frame_rejects")
-    return store.read("frame_rejects")
+    return stored_tables(spark, data_dir).write(feed_ops.reject_bad_frames(*_frames(spark, data_dir)), "frame_rejects")
 
 
 def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +311,7 @@ def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     the messages of copied frames.
     """
     frames, markets = _frames(spark, data_dir)
-    store = store_for(spark, data_dir, "normalize_frames")
+    store = stored_tables(spark, data_dir)
     parsed = feed_ops.parse_raw(frames).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         messages = feed_ops.messages_of(parsed, markets)
@@ -336,14 +319,15 @@ def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            store.write(laid_out.select("key", "value", "seq"), "keyed_log")
-            store.write(laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), "messages")
+            store.write(laid_out.select("key", "value", "seq"), "keyed_log", publish=False)
+            messages = store.write(laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), "messages", publish=False)
         finally:
             laid_out.unpersist()
-        store.write(feed_ops.rejects_of(parsed, markets), "frame_rejects")
+        store.write(feed_ops.rejects_of(parsed, markets), "frame_rejects", publish=False)
     finally:
         parsed.unpersist()
-    return store.read("messages")
+    store.publish()
+    return messages
 
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,18 +345,18 @@ def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rewritten as a keyed log and read back."""
-    store = store_for(spark, data_dir, "log_sink")
-    store.write(log_source.keyed_layout(_log(spark, data_dir).select("key", "value", "seq")), "keyed_log")
-    return store.read("keyed_log").select("seq", "key", "value")
+    store = stored_tables(spark, data_dir)
+    laid_out = log_source.keyed_layout(_log(spark, data_dir).select("key", "value", "seq"))
+    return store.write(laid_out, "level_log_by_key").select("seq", "key", "value")
 
 
 def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log compacted to one record per key with old deletes purged, stored as the new log."""
-    store = store_for(spark, data_dir, "compact_log")
+    store = stored_tables(spark, data_dir)
     # The compaction is already one row per key, hash-partitioned on the key:
     # sorting within those partitions lays it out as a keyed log.
-    store.write(log_source.compact_log(_log(spark, data_dir)).sortWithinPartitions("key", "seq"), "level_log")
-    return store.read("level_log").select("seq", "key", "value", "ingested_at")
+    compacted = log_source.compact_log(_log(spark, data_dir)).sortWithinPartitions("key", "seq")
+    return store.write(compacted, "compacted_log").select("seq", "key", "value", "ingested_at")
 
 
 # --------------------------------------------------------------- history
@@ -396,7 +380,7 @@ def imbalance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable trade against its market's quote at trade time; the others are stored as rejects."""
     trades = costs.classify_trades(read_input(spark, data_dir, "trades"))
-    store = store_for(spark, data_dir, "trade_spreads")
+    store = stored_tables(spark, data_dir)
     rejected = trades.where("reason is not null").drop("price", "size")
     store.write(rejected.withColumnsRenamed({"price_text": "price", "size_text": "size"}), "trade_rejects")
     changes = history.with_ingest_time(history.quote_changes(_log(spark, data_dir)), _log(spark, data_dir))

@@ -99,18 +99,19 @@ usable AS (
     FROM book WHERE product_id IS NOT NULL AND side IN ('buy', 'sell') AND price > 0 AND size > 0
 ),
 queued AS (
-    SELECT *, coalesce(sum(worth) OVER (PARTITION BY product_id, side ORDER BY rank, size
-                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    SELECT *, abs(min(rank) OVER (PARTITION BY product_id, side)) AS best,
+        coalesce(sum(worth) OVER (PARTITION BY product_id, side ORDER BY rank, size
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
     FROM usable
 ),
 filled AS (
     SELECT product_id, side, amount, sum(least(worth, amount - before)) AS worth, sum(least(worth, amount - before) / price) AS size,
-        abs(min(rank)) AS best, abs(max(rank)) AS worst
+        sum(least(worth, amount - before) / price * abs(price - best)) AS beyond, best, abs(max(rank)) AS worst
     FROM queued, (VALUES (100), (1000), (10000)) a(amount) WHERE before < amount GROUP BY ALL
 )
 SELECT product_id, CASE side WHEN 'buy' THEN 'sell' ELSE 'buy' END AS order_side, amount::BIGINT AS order_amount,
     worth AS filled_amount, size AS filled_size, worth / size AS average_price, worst AS worst_price,
-    CASE WHEN best = worst THEN 0 ELSE 10000 * abs(worth / size - best) / best END AS slippage_bps
+    10000 * (beyond / size) / best AS slippage_bps
 FROM filled"""
 )
 

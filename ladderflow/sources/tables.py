@@ -1,23 +1,16 @@
 """Reading the landed tables and storing derived tables.
 
 Inputs are Parquet datasets read with declared schemas. Derived tables are
-written by ``TableStore``: every write goes to a fresh version directory and
-is then recorded in a small commit log next to it. Readers open the newest
-committed version only, so a rerun replaces a table for every reader at
-once, a reader never sees a half-written version, and no existing path is
-ever deleted or overwritten.
+kept under SQL names in a database per input folder (``StoredTables``).
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
-import time
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ladderflow import schemas
 
@@ -32,7 +25,12 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    Lets the session parse JSON objects that repeat a field, as feeds send
+    them now and then: the last one counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -81,80 +79,52 @@ def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{work_root(spark)}/ladderflow/layout-{LAYOUT_VERSION}/{leaf}-{tag}/{job}"
 
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("order", T.LongType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-    ]
-)
-
-
-class TableStore:
-    """Named tables under one folder, replaced by committing new versions."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        # Versions this store committed itself: name -> (version, schema).
-        self._written: dict[str, tuple[str, T.StructType]] = {}
-
-    def _commits_path(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
-
-    def _commits(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path(name))
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return None
-            raise
-
-    def latest(self, name: str) -> T.Row | None:
-        """Newest commit of ``name``: its order, version folder and schema."""
-        commits = self._commits(name)
-        if commits is None:
-            return None
-        return commits.orderBy(F.col("order").desc(), F.col("committed_at").desc()).limit(1).first()
-
-    def is_committed(self, name: str, order: int) -> bool:
-        commits = self._commits(name)
-        return commits is not None and commits.filter(F.col("order") == order).limit(1).count() > 0
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, order: int | None = None) -> str:
-        """Write ``df`` as the new version of ``name`` and commit it.
-
-        ``order`` ranks versions (a stream's batch id); it defaults to the
-        current time in microseconds. Each attempt writes a folder of its
-        own, so a failed attempt leaves nothing a reader would open.
-        """
-        if order is None:
-            order = time.time_ns() // 1000
-        version = f"{order:020d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/version={version}")
-        commit = self.spark.createDataFrame(
-            [(order, version, df.schema.json())], "order long, version string, schema_json string"
-        ).withColumn("committed_at", F.localtimestamp())
-        commit.coalesce(1).write.mode("append").parquet(self._commits_path(name))
-        self._written[name] = (version, df.schema)
-        return version
+def database_name(data_dir: str) -> str:
+    """Database of the tables derived from the input tables in ``data_dir``."""
+    folder = data_dir.rstrip("/")
+    leaf = re.sub("[^a-z0-9]+", "_", folder.rsplit("/", 1)[-1].lower()).strip("_")
+    return f"ladderflow_{leaf}_{hashlib.sha1(folder.encode()).hexdigest()[:8]}"
 
-    def read(self, name: str) -> DataFrame:
-        """The newest committed version of ``name``.
 
-        A version this store has just committed is read without consulting
-        the commit log again.
+class StoredTables:
+    """Derived tables, kept under their names in one database of the session's catalog.
+
+    Every session of the application reads them with ``spark.table`` or SQL;
+    with a metastore, every application does. A write goes to a folder of its
+    own below ``root`` and the table's name, a view, then points to it. So a
+    rerun replaces the rows for all readers at once, queries under way finish on the
+    rows they started with, and no file is ever deleted or overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, root: str):
+        self.spark, self.database, self.root = spark, database, root.rstrip("/")
+        self._written: dict[str, str] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None, publish: bool = True) -> DataFrame:
+        """Store ``df`` as table ``name`` and return what was stored.
+
+        Without ``publish`` readers see the table only after ``publish()``,
+        together with all others written since.
         """
-        if name in self._written:
-            version, schema = self._written[name]
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        if partition_by:
+            df.write.partitionBy(partition_by).parquet(folder)
+            # A table without rows has no partition that could tell its columns.
+            no_rows = self.spark.createDataFrame([], df.drop(partition_by).schema)
+            no_rows.write.mode("append").parquet(f"{folder}/{partition_by}=__HIVE_DEFAULT_PARTITION__")
         else:
-            head = self.latest(name)
-            if head is None:
-                raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-            version, schema = head["version"], T.StructType.fromJson(json.loads(head["schema_json"]))
-        path = f"{self.root}/{name}/version={version}"
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+            df.write.parquet(folder)
+        self._written[name] = folder
+        if publish:
+            self.publish()
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def publish(self) -> None:
+        """Show readers the tables written since the last call."""
+        for name, folder in self._written.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{folder}`")
+        self._written = {}
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")

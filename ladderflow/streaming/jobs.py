@@ -11,9 +11,9 @@ table. In production the same functions take a Kafka source instead
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ladderflow.operators import book as book_ops
 from ladderflow.operators import feed as feed_ops
 from ladderflow.schemas import FEED_FRAMES, LEVEL_LOG, MESSAGE_FIELDS
 from ladderflow.sources import log as log_source
@@ -120,14 +120,25 @@ def _book_job(spark: SparkSession, data_dir: str, job: str, outputs: tuple[str,
     )
 
 
+def upsert_state(spark: SparkSession, root: str) -> DataFrame:
+    """``key``, ``seq`` and ``value`` of every key's last record, as of the last completed trigger.
+
+    Read from the state that the stream under ``root`` keeps in its
+    checkpoint: no history is replayed, and keys that didn't change cost nothing anew.
+    """
+    state = spark.read.format("statestore").load(f"{root}/checkpoint")
+    # The aggregate keeps the winning record first, then its place in the log.
+    last = F.col("value").getField(state.schema["value"].dataType.names[0])
+    return state.select(F.col("key.key").alias("key"), last["seq"].alias("seq"), last["value"].alias("value"))
+
+
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final upsert state of the log stream: one row per key, deletes with NULL value.
 
-    Each trigger's changed keys are stored as change rows; the state is the
-    newest change of every key.
+    Each trigger's changed keys are stored as change rows for tables downstream.
     """
-    maintainer = _book_job(spark, data_dir, "stream_upsert", ("changes",))
-    return book_ops.latest_records(maintainer.read("upsert_changes")).select("key", "seq", "value")
+    _book_job(spark, data_dir, "stream_upsert", ("changes",))
+    return upsert_state(spark, output_dir(spark, data_dir, "stream_upsert"))
 
 
 def stream_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ladderflow.operators import report
 from ladderflow.schemas import LEVEL_LOG
 from ladderflow.sources.tables import read_input
 from ladderflow.streaming import sinks
-from ladderflow.streaming.jobs import run_book_stream, run_frame_stream, stream_quotes
+from ladderflow.streaming.jobs import run_book_stream, run_frame_stream, stream_quotes, upsert_state
 
 from .test_hand_worked import hand_log, log_rows, message
 
@@ -62,8 +62,10 @@ def test_book_stream_equals_batch_over_many_triggers(spark, request, folder):
     assert rows(maintainer.read("best_levels")) == rows(quote_ops.best_levels(book))
     assert rows(maintainer.read("binned_depth")) == rows(depth_ops.binned_depth(book))
     assert rows(maintainer.read("market_view")) == rows(report.market_view(book, quote, markets))
-    final_state = book_ops.latest_records(maintainer.read("upsert_changes"))
-    assert rows(final_state.select("key", "seq", "value")) == rows(book_ops.latest_records(log).select("key", "seq", "value"))
+    last = rows(book_ops.latest_records(log).select("key", "seq", "value"))
+    assert rows(upsert_state(spark, root)) == last
+    # The changes that were emitted lead to the same state.
+    assert rows(book_ops.latest_records(maintainer.read("upsert_changes")).select("key", "seq", "value")) == last
 
 
 def _write_log(folder, name, entries):

@@ -1,50 +1,55 @@
-"""Stored tables: a rerun replaces a table for readers and deletes nothing."""
+"""Stored tables: read by name in any session; a rerun replaces them for readers and deletes nothing."""
 
 from __future__ import annotations
 
-import glob
 import os
 
-from ladderflow.sources.tables import TableStore
-
-
-def test_rerun_replaces_for_readers_and_keeps_old_versions(spark, tmp_path):
-    root = str(tmp_path / "store")
-    first = TableStore(spark, root)
-    first.write(spark.createDataFrame([("A", 1), ("B", 2)], "product_id string, n int"), "t", partition_by=["product_id"])
-    assert sorted((r.product_id, r.n) for r in first.read("t").collect()) == [("A", 1), ("B", 2)]
-    second = TableStore(spark, root)
-    second.write(spark.createDataFrame([("C", 3)], "product_id string, n int"), "t", partition_by=["product_id"])
-    # A fresh store, as another reader would open it, sees only the newest version.
-    reader = TableStore(spark, root)
-    assert sorted((r.product_id, r.n) for r in reader.read("t").collect()) == [("C", 3)]
-    assert len(glob.glob(os.path.join(root, "t", "version=*"))) == 2
-
-
-def test_empty_table_reads_back_empty(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    store.write(spark.createDataFrame([], "value string, n_records long"), "failures")
-    fresh = TableStore(spark, str(tmp_path / "store"))
-    df = fresh.read("failures")
-    assert df.columns == ["value", "n_records"] and df.count() == 0
-
-
-def test_stream_log_epochs_restore_every_partition(spark, tmp_path, monkeypatch):
-    from ladderflow.streaming import sinks
-
-    monkeypatch.setattr(sinks, "EPOCH_TRIGGERS", 2)
-    root = str(tmp_path / "stream")
-    tables = sinks.StreamTables(spark, root)
-    # Market A is written only by the first trigger; B by every trigger.
-    for batch in range(6):
-        assert tables.begin(batch)
-        parts = ["A", "B"] if batch == 0 else ["B"]
-        rows = [(p, batch) for p in parts]
-        tables.replace_parts("t", spark.createDataFrame(rows, "product_id string, n long"), "product_id", parts, batch)
-        tables.commit(batch)
-    # A restart at batch 6 reads only the log folders of epochs 2 and 3.
-    restarted = sinks.StreamTables(spark, root)
-    assert restarted.begin(6)
-    current = restarted.read_current("t", spark.createDataFrame([], "product_id string, n long").schema)
-    assert sorted((r.product_id, r.n) for r in current.collect()) == [("A", 0), ("B", 5)]
-    assert not restarted.begin(5)
+from ladderflow.plans import jobs
+from ladderflow.sources.tables import StoredTables, database_name
+
+
+def table(spark, rows):
+    return spark.createDataFrame(rows, "product_id string, n int")
+
+
+def test_rerun_replaces_rows_for_readers(spark, tmp_path):
+    first = StoredTables(spark, "ladderflow_rerun", str(tmp_path))
+    stored = first.write(table(spark, [("A", 1), ("B", 2)]), "t", partition_by="product_id")
+    other = spark.newSession()
+    under_way = other.table("ladderflow_rerun.t")
+    assert sorted((r.product_id, r.n) for r in under_way.collect()) == [("A", 1), ("B", 2)]
+    StoredTables(spark, "ladderflow_rerun", str(tmp_path)).write(table(spark, [("C", 3)]), "t", partition_by="product_id")
+    assert [(r.product_id, r.n) for r in other.table("ladderflow_rerun.t").collect()] == [("C", 3)]
+    # Whoever began to read before keeps the rows of then.
+    assert under_way.count() == stored.count() == 2
+    assert len(os.listdir(tmp_path / "t")) == 2
+
+
+def test_tables_of_one_build_appear_together(spark, tmp_path):
+    store = StoredTables(spark, "ladderflow_together", str(tmp_path))
+    for n in (1, 2):
+        store.write(table(spark, [("A", n)]), "book", publish=False)
+        store.write(table(spark, [("A", n)]), "quotes", publish=False)
+        if n == 1:
+            store.publish()
+    assert [store.read(t).first().n for t in ("book", "quotes")] == [1, 1]
+    store.publish()
+    assert [store.read(t).first().n for t in ("book", "quotes")] == [2, 2]
+
+
+def test_empty_tables_keep_their_columns(spark, tmp_path):
+    store = StoredTables(spark, "ladderflow_empty", str(tmp_path))
+    store.write(table(spark, []), "plain")
+    store.write(table(spark, []), "cut", partition_by="product_id")
+    for name in ("plain", "cut"):
+        assert set(store.read(name).columns) == {"product_id", "n"} and store.read(name).count() == 0
+
+
+def test_models_are_read_in_sql_by_another_session(spark, sf0001):
+    built = jobs.build_models(spark, sf0001)
+    other = spark.newSession()
+    other.catalog.setCurrentDatabase(database_name(sf0001))
+    assert sorted(map(tuple, other.table("quotes").collect()), key=str) == sorted(map(tuple, built.collect()), key=str)
+    one = other.sql("SELECT * FROM order_book WHERE market = 'EZE-USD'")
+    plan = one._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(market" in plan and one.count() == other.table("order_book").where("product_id = 'EZE-USD'").count() > 0
