@@ -146,6 +146,9 @@ def rejects_of(parsed: DataFrame, markets: DataFrame) -> DataFrame:
     return unreadable.unionByName(failing).dropDuplicates(["frame_seq"])
 
 
+ENTRY = "struct<side:string,price:string,size:string>"
+
+
 def _entries() -> Column:
     """All of a frame's levels or changes as ``(side, price, size)`` structs, in order."""
 
@@ -170,7 +173,13 @@ def flatten_frames(accepted: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``keep_empty`` gives frames without entries one row without a level.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = accepted.select("frame_seq", "type", "product_id", "time", explode(_entries()).alias("position", "entry"))
+    return _messages_from(accepted, explode(_entries()))
+
+
+def _messages_from(frames: DataFrame, entries: Column, *kept: Column | str) -> DataFrame:
+    """One message per generated entry of parsed frames, with the columns ``kept`` of its frame."""
+    exploded = frames.select("frame_seq", "type", "product_id", "time", *kept, entries.alias("position", "entry"))
+    others = exploded.columns[4:-2]
     side, price = F.col("entry.side"), F.col("entry.price")
     return exploded.select(
         "frame_seq",
@@ -182,6 +191,7 @@ def flatten_frames(accepted: DataFrame, keep_empty: bool = False) -> DataFrame:
         price.alias("price"),
         F.col("entry.size").alias("size"),
         frame_time_to_second(F.col("time")).alias("message_created_at_utc"),
+        *others,
     )
 
 
@@ -202,12 +212,13 @@ def explode_update(frames: DataFrame, markets: DataFrame) -> DataFrame:
     return flatten_frames(accepted).dropDuplicates(["frame_seq", "position"]).select(*MESSAGE_COLUMNS)
 
 
-def to_log_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their log position ``seq`` and key bytes."""
+def to_log_messages(messages: DataFrame, *kept: str) -> DataFrame:
+    """Messages with their log position ``seq`` and key bytes, and the columns ``kept``."""
     return messages.select(
         (F.col("frame_seq") * F.lit(POSITIONS_PER_FRAME) + F.col("position")).alias("seq"),
         F.encode(F.col("message_key"), "UTF-8").alias("key"),
         *MESSAGE_FIELDS,
+        *kept,
     )
 
 
@@ -226,6 +237,22 @@ def messages_of(parsed: DataFrame, markets: DataFrame) -> DataFrame:
     return to_log_messages(flatten_frames(accepted)).select(*LOG_MESSAGE_COLUMNS)
 
 
+def messages_and_rejects(frames: DataFrame, markets: DataFrame) -> DataFrame:
+    """Level messages and rejected frames in one table, copies included, from one pass without state.
+
+    A row with a ``reason`` is a rejected frame with its ``raw`` text; the others are messages.
+    """
+    listed = markets.select("product_id").distinct().withColumn("listed", F.lit(True))
+    reason = F.when(~F.col("valid_json"), F.lit("invalid_json")).otherwise(frame_reject_reason())
+    wanted = F.col("type").isin(SNAPSHOT, UPDATE) & F.col("listed")
+    judged = parse_raw(frames).join(listed, "product_id", "left").where(~F.col("valid_json") | wanted).withColumn("reason", reason)
+    rejected = F.col("reason").isNotNull()
+    # A rejected frame gives one row without an entry.
+    entries = F.when(rejected, F.array(F.lit(None).cast(ENTRY))).otherwise(_entries())
+    rows = _messages_from(judged, F.posexplode(entries), "reason", F.when(rejected, F.col("raw")).alias("raw"))
+    return to_log_messages(rows, "frame_seq", "reason", "raw")
+
+
 def normalize_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
     """Distinct level messages of all accepted frames, keyed and positioned for the log."""
     return log_messages(frames, markets).dropDuplicates(["seq"])

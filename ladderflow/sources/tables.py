@@ -51,7 +51,7 @@ def work_root(spark: SparkSession) -> str:
 # Version of the stored layout (tables, manifests, stream state). Outputs
 # of another layout live in another folder, so a stream never resumes from
 # a checkpoint it cannot read.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

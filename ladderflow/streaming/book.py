@@ -6,16 +6,15 @@ so an older record arriving late cannot revive a deleted level) and in
 ``update`` mode emits each trigger's changed keys with their winning value.
 
 ``BookMaintainer`` is the ``foreachBatch`` handler that applies those
-changes. Stored tables are replaced market by market; a trigger rewrites only
-the markets it touched, so its cost follows the size of the touched books,
-not the length of the history:
-
-* ``levels``: live book rows with their key and seq, partitioned by the
-  market named in the key (available even for a delete, which has no
-  payload); the book is these rows without key and seq;
-* ``rejects``: keys whose latest value cannot be decoded;
-* ``best_levels``, ``quotes``, ``binned_depth``, ``market_view``: derived per
-  market (the payload's ``product_id``) from the current book.
+changes. Its tables are kept in groups of markets. A trigger reads and writes
+only the groups it touched, so its cost follows the size of their books, not
+that of all books or the length of the history:
+
+* ``records``: where each live key's level is, and the keys whose latest value
+  cannot be decoded; by the market named in the key, which a delete has too;
+* ``book``: live levels with their key, by the payload's ``product_id``;
+* ``best_levels``, ``quotes``, ``binned_depth``, ``market_view``: derived from
+  the current book, by ``product_id``.
 """
 
 from __future__ import annotations
@@ -30,28 +29,23 @@ from ladderflow.operators import depth as depth_ops
 from ladderflow.operators import quotes as quote_ops
 from ladderflow.operators import report
 from ladderflow.schemas import BOOK
-from ladderflow.streaming.sinks import StreamTables
+from ladderflow.streaming.market_tables import MarketTables
 
 # Outputs a maintainer can keep, beyond the book itself.
 DERIVED = ("best_levels", "quotes", "binned_depth", "market_view")
 
-LEVELS = T.StructType(
-    [
-        T.StructField("key", T.BinaryType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("key_product", T.StringType()),
-        *BOOK.fields,
-    ]
-)
-REJECTS = T.StructType(
+LEVELS = T.StructType([T.StructField("key", T.BinaryType()), *BOOK.fields])
+RECORDS = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("key", T.BinaryType()),
         T.StructField("value", T.BinaryType()),
         T.StructField("reason", T.StringType()),
         T.StructField("key_product", T.StringType()),
+        T.StructField("product_id", T.StringType()),
     ]
 )
+REJECTS = T.StructType(RECORDS.fields[:5])
 CHANGES = T.StructType(
     [T.StructField("key", T.BinaryType()), T.StructField("seq", T.LongType()), T.StructField("value", T.BinaryType())]
 )
@@ -97,8 +91,6 @@ MARKET_VIEW = T.StructType(
     ]
 )
 SCHEMAS = {
-    "levels": LEVELS,
-    "rejects": REJECTS,
     "best_levels": BEST_LEVELS,
     "quotes": QUOTES,
     "binned_depth": BINNED_DEPTH,
@@ -120,22 +112,10 @@ def key_product(key: F.Column) -> F.Column:
     return F.coalesce(product_from_key(utf8_text(key)), F.lit(""))
 
 
-def _among(column: str, values: list) -> F.Column:
-    """``column`` is one of ``values``; NULL matches a NULL among them."""
-    present = [v for v in values if v is not None]
-    test = F.col(column).isin(present) if present else F.lit(False)
-    return test | F.col(column).isNull() if None in values else test
-
-
-def _distinct_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a column holding market ids: at most one per market."""
-    return [row[0] for row in df.select(column).distinct().collect()]
-
-
 class BookMaintainer:
     """``foreachBatch`` handler applying upsert changes to the stored tables."""
 
-    def __init__(self, tables: StreamTables, outputs: tuple[str, ...] = (), markets: DataFrame | None = None, bps: int = 10, rows: int = 10):
+    def __init__(self, tables: MarketTables, outputs: tuple[str, ...] = (), markets: DataFrame | None = None, bps: int = 10, rows: int = 10):
         unknown = set(outputs) - set(DERIVED) - {"changes"}
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -148,8 +128,7 @@ class BookMaintainer:
         self.rows = rows
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        tables = self.tables
-        if not tables.begin(batch_id):
+        if batch_id <= self.tables.last_committed():
             # The tables have this trigger, but the upsert state is saved only
             # when its rows are read: read them all and write nothing.
             changes.write.format("noop").mode("overwrite").save()
@@ -159,57 +138,62 @@ class BookMaintainer:
             self._apply(changes, batch_id)
         finally:
             changes.unpersist()
-        tables.commit(batch_id)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         tables = self.tables
+        tables.begin("records", batch_id)
         if "changes" in self.outputs:
             tables.append("upsert_changes", changes.select("key", "seq", "value"), batch_id)
-        touched = _distinct_values(changes, "key_product")
         changed_keys = changes.select("key")
+        key_groups = tables.groups_of(changes, "key_product")
+        before = tables.read("records", RECORDS, key_groups, upto=batch_id - 1)
+
+        decoded = book_ops.decode_values(changes.where("value IS NOT NULL")).withColumnRenamed("reject_reason", "reason").persist()
+        try:
+            live = decoded.where("reason IS NULL AND size != 0")
+            # Where the book may have changed: in the markets of the changed keys' levels before and after this trigger.
+            gone = before.where("reason IS NULL").join(changed_keys, "key", "left_semi").select("product_id")
+            touched = tables.groups_of(gone.unionByName(live.select("product_id")), "product_id")
+
+            placed = live.withColumn("value", F.lit(None).cast("binary"))
+            bad = decoded.where("reason IS NOT NULL").withColumn("product_id", F.lit(None).cast("string"))
+            now = placed.select(*RECORDS.fieldNames()).unionByName(bad.select(*RECORDS.fieldNames()))
+            kept = before.join(changed_keys, "key", "left_anti")
+            tables.replace("records", kept.unionByName(now), "key_product", key_groups, batch_id)
+
+            levels = tables.read("book", LEVELS, touched, upto=batch_id - 1).join(changed_keys, "key", "left_anti")
+            tables.replace("book", levels.unionByName(live.select(*LEVELS.fieldNames())), "product_id", touched, batch_id)
+        finally:
+            decoded.unpersist()
+        self._derive(touched, batch_id)
 
-        old_levels = tables.read_current("levels", LEVELS).filter(_among("key_product", touched))
-        old_rejects = tables.read_current("rejects", REJECTS).filter(_among("key_product", touched))
-        decoded = book_ops.decode_values(changes.filter(F.col("value").isNotNull()))
-        live = decoded.filter(F.col("reject_reason").isNull() & (F.col("size") != 0)).select(*LEVELS.fieldNames())
-        bad = decoded.filter(F.col("reject_reason").isNotNull()).select(
-            "seq", "key", "value", F.col("reject_reason").alias("reason"), "key_product"
-        )
-        new_levels = old_levels.join(changed_keys, on="key", how="left_anti").unionByName(live)
-        new_rejects = old_rejects.join(changed_keys, on="key", how="left_anti").unionByName(bad)
-        derived = [name for name in DERIVED if name in self.outputs]
-        if derived:
-            # Markets whose book may have changed: those of the changed keys'
-            # rows before and after this trigger.
-            markets_touched = _distinct_values(
-                old_levels.join(changed_keys, on="key", how="left_semi").select("product_id").unionByName(live.select("product_id")),
-                "product_id",
-            )
-        tables.replace_parts("levels", new_levels, "key_product", touched, batch_id)
-        tables.replace_parts("rejects", new_rejects, "key_product", touched, batch_id)
-        if not derived:
+    def _derive(self, touched: list[int], batch_id: int) -> None:
+        """Rebuild the derived tables of the groups ``touched`` from the book that this trigger has written."""
+        tables, outputs = self.tables, self.outputs
+        if not touched or not set(outputs) & set(DERIVED):
             return
-        levels_now = tables.read_current("levels", LEVELS, pending=True)
-        book = levels_now.filter(_among("product_id", markets_touched)).select(*BOOK.fieldNames())
-        if "best_levels" in derived or "quotes" in derived:
+        book = tables.read("book", BOOK, touched, upto=batch_id)
+        if "best_levels" in outputs or "quotes" in outputs:
             top = quote_ops.top_of_book(book).persist()
             try:
-                if "best_levels" in derived:
-                    tables.replace_parts("best_levels", quote_ops.best_levels_from_top(top), "product_id", markets_touched, batch_id)
-                if "quotes" in derived:
-                    tables.replace_parts("quotes", quote_ops.quotes_from_top(top), "product_id", markets_touched, batch_id)
+                if "best_levels" in outputs:
+                    tables.replace("best_levels", quote_ops.best_levels_from_top(top), "product_id", touched, batch_id)
+                if "quotes" in outputs:
+                    tables.replace("quotes", quote_ops.quotes_from_top(top), "product_id", touched, batch_id)
             finally:
                 top.unpersist()
-        if "binned_depth" in derived:
-            tables.replace_parts("binned_depth", depth_ops.binned_depth(book), "product_id", markets_touched, batch_id)
-        if "market_view" in derived:
+        if "binned_depth" in outputs:
+            tables.replace("binned_depth", depth_ops.binned_depth(book), "product_id", touched, batch_id)
+        if "market_view" in outputs:
             view = report.market_view(book, quote_ops.quotes(book), self.markets, self.bps, self.rows)
-            tables.replace_parts("market_view", view, "product_id", markets_touched, batch_id)
+            tables.replace("market_view", view, "product_id", touched, batch_id)
 
     def read(self, table: str) -> DataFrame:
-        """Current committed rows of one of the maintained tables."""
+        """Rows of one of the maintained tables as of the last completed trigger."""
         if table == "book":
-            return self.tables.read_current("levels", LEVELS).select(*BOOK.fieldNames())
+            return self.tables.read("book", BOOK)
+        if table == "rejects":
+            return self.tables.read("records", RECORDS).where("reason IS NOT NULL").select(*REJECTS.fieldNames())
         if table == "upsert_changes":
-            return self.tables.read_appended("upsert_changes", CHANGES)
-        return self.tables.read_current(table, SCHEMAS[table])
+            return self.tables.read_appended("upsert_changes", CHANGES, "key")
+        return self.tables.read(table, SCHEMAS[table])

@@ -16,10 +16,9 @@ from pyspark.sql import types as T
 
 from ladderflow.operators import feed as feed_ops
 from ladderflow.schemas import FEED_FRAMES, LEVEL_LOG, MESSAGE_FIELDS
-from ladderflow.sources import log as log_source
 from ladderflow.sources.tables import output_dir, read_input
 from ladderflow.streaming.book import BookMaintainer, upsert_stream
-from ladderflow.streaming.sinks import StreamTables
+from ladderflow.streaming.market_tables import MarketTables
 
 # The dashboard's default refresh interval.
 MARKET_VIEW_TRIGGER = "1 second"
@@ -63,7 +62,7 @@ def run_book_stream(
     the query triggers on that interval and is stopped once it has caught
     up; otherwise it runs with ``availableNow``.
     """
-    maintainer = BookMaintainer(StreamTables(spark, f"{root}/tables"), outputs, markets)
+    maintainer = BookMaintainer(MarketTables(spark, f"{root}/tables", f"{root}/checkpoint"), outputs, markets)
     _check_checkpoint_kept(spark, root, maintainer.tables)
     writer = (
         upsert_stream(log_stream(spark, log_folder, files_per_trigger))
@@ -80,11 +79,10 @@ def run_book_stream(
         query.awaitTermination()
     if query.exception():
         raise query.exception()
-    _check_tables_follow(query, maintainer.tables)
     return maintainer
 
 
-def _check_checkpoint_kept(spark: SparkSession, root: str, tables: StreamTables) -> None:
+def _check_checkpoint_kept(spark: SparkSession, root: str, tables: MarketTables) -> None:
     """Refuse to start a new checkpoint over tables that an earlier one filled.
 
     The upsert state lives in the checkpoint: without it, records that lost
@@ -92,23 +90,10 @@ def _check_checkpoint_kept(spark: SparkSession, root: str, tables: StreamTables)
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/checkpoint/offsets")
     started = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
-    if not started and tables.has_commits():
+    if not started and tables.is_filled("records"):
         raise RuntimeError(f"tables under {tables.root} are filled but their stream checkpoint is gone; use a new root")
 
 
-def _check_tables_follow(query, tables: StreamTables) -> None:
-    """Fail when the checkpoint has progressed past the tables' own log.
-
-    That happens only if the tables were removed or belong to another
-    layout; resuming would then report empty tables as if they were current.
-    """
-    progress = query.lastProgress
-    if progress is None:
-        return
-    if tables.last_committed() < 0 and progress.get("batchId", -1) >= 0 and progress.get("numInputRows", 0) == 0:
-        raise RuntimeError(f"stream checkpoint under {tables.root} has progressed but its tables have no commits")
-
-
 def _book_job(spark: SparkSession, data_dir: str, job: str, outputs: tuple[str, ...], markets=None, processing_time=None):
     return run_book_stream(
         spark,
@@ -167,50 +152,35 @@ def stream_market_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ frames
 
-_MESSAGES = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("key", T.BinaryType())]
-    + [T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS]
-)
-_FRAME_REJECTS = T.StructType(
-    [T.StructField("frame_seq", T.LongType()), T.StructField("reason", T.StringType()), T.StructField("raw", T.StringType())]
+
+_FRAME_LOG = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("key", T.BinaryType()),
+        *[T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS],
+        T.StructField("frame_seq", T.LongType()),
+        T.StructField("raw", T.StringType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+    ]
 )
 
 
-class FrameNormalizer:
-    """``foreachBatch`` handler flattening each trigger's frames into the log.
+class FrameLog:
+    """What the frame stream has appended under ``root``: the keyed log, and the frames it could not flatten.
 
-    Stateless: copies within a trigger are dropped in the keyed layout's
-    shuffle on the key, and a frame copied into a later trigger yields rows
-    with the same ``seq`` as before, which log readers treat as copies of one
-    record.
+    Spark's own file sink writes them and tells readers which files belong to completed triggers.
     """
 
-    def __init__(self, tables: StreamTables, markets: DataFrame):
-        self.tables = tables
-        self.markets = markets
-
-    def __call__(self, frames: DataFrame, batch_id: int) -> None:
-        if not self.tables.begin(batch_id):
-            return
-        parsed = feed_ops.parse_raw(frames).persist()
-        try:
-            messages = feed_ops.messages_of(parsed, self.markets)
-            laid_out = log_source.keyed_layout(messages.withColumn("value", feed_ops.message_value())).persist()
-            try:
-                self.tables.append("keyed_log", laid_out.select("key", "value", "seq"), batch_id)
-                self.tables.append("messages", laid_out.select(*feed_ops.LOG_MESSAGE_COLUMNS), batch_id)
-            finally:
-                laid_out.unpersist()
-            self.tables.append("frame_rejects", feed_ops.rejects_of(parsed, self.markets), batch_id)
-        finally:
-            parsed.unpersist()
-        self.tables.commit(batch_id)
+    def __init__(self, spark: SparkSession, root: str):
+        self._stored = spark.read.schema(_FRAME_LOG).parquet(f"{root}/frame_log")
 
     def messages(self) -> DataFrame:
-        return self.tables.read_appended("messages", _MESSAGES).dropDuplicates(["seq"])
+        """Log records with their text fields. A copied frame gives its records again, with the same ``seq``."""
+        return self._stored.where("reason IS NULL").dropDuplicates(["seq"]).select("value", *feed_ops.LOG_MESSAGE_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return self.tables.read_appended("frame_rejects", _FRAME_REJECTS).dropDuplicates(["frame_seq"])
+        return self._stored.where("reason IS NOT NULL").dropDuplicates(["frame_seq"]).select("frame_seq", "reason", "raw")
 
 
 def run_frame_stream(
@@ -219,12 +189,20 @@ def run_frame_stream(
     markets: DataFrame,
     root: str,
     files_per_trigger: int | None = None,
-) -> FrameNormalizer:
-    """Run the frame stream over the frame files in ``frames_folder`` until all are processed."""
-    normalizer = FrameNormalizer(StreamTables(spark, f"{root}/tables"), markets)
+) -> FrameLog:
+    """Flatten the frame files in ``frames_folder`` into the log under ``root`` until all are processed.
+
+    Each frame is parsed once and no state is kept. Records of a key go to one file per trigger.
+    """
+    frames = frame_stream(spark, frames_folder, files_per_trigger)
+    key = F.coalesce("key", F.encode(F.col("frame_seq").cast("string"), "UTF-8"))
     query = (
-        frame_stream(spark, frames_folder, files_per_trigger)
-        .writeStream.foreachBatch(normalizer)
+        feed_ops.messages_and_rejects(frames, markets)
+        .repartition(key)
+        .withColumn("value", F.when(F.col("reason").isNull(), feed_ops.message_value()))
+        .writeStream.format("parquet")
+        .partitionBy("reason")
+        .option("path", f"{root}/frame_log")
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -232,15 +210,13 @@ def run_frame_stream(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    _check_tables_follow(query, normalizer.tables)
-    return normalizer
+    return FrameLog(spark, root)
 
 
 def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed frames flattened continuously into the keyed log; returns the appended messages."""
     markets = read_input(spark, data_dir, "markets")
-    normalizer = run_frame_stream(
+    log = run_frame_stream(
         spark, _table_path(data_dir, "feed_frames"), markets, output_dir(spark, data_dir, "stream_normalize")
     )
-    return normalizer.messages().select(*feed_ops.LOG_MESSAGE_COLUMNS)
-
+    return log.messages().select(*feed_ops.LOG_MESSAGE_COLUMNS)

@@ -20,8 +20,9 @@ from ladderflow.operators import quotes as quote_ops
 from ladderflow.operators import report
 from ladderflow.schemas import LEVEL_LOG
 from ladderflow.sources.tables import read_input
-from ladderflow.streaming import sinks
+from ladderflow.streaming.book import LEVELS, BookMaintainer
 from ladderflow.streaming.jobs import run_book_stream, run_frame_stream, stream_quotes, upsert_state
+from ladderflow.streaming.market_tables import MarketTables
 
 from .test_hand_worked import hand_log, log_rows, message
 
@@ -85,9 +86,7 @@ def _write_log(folder, name, entries):
     pq.write_table(table, os.path.join(folder, name))
 
 
-def test_cuts_restarts_and_replay(spark, monkeypatch):
-    # Epochs of two triggers, so restarts cross several epoch folders.
-    monkeypatch.setattr(sinks, "EPOCH_TRIGGERS", 2)
+def test_cuts_restarts_and_replay(spark):
     folder = tempfile.mkdtemp(prefix="ladderflow-cuts-")
     root = tempfile.mkdtemp(prefix="ladderflow-cuts-out-")
     entries = [(seq, bytes(key).decode(), value) for seq, key, value, *_ in hand_log()]
@@ -148,22 +147,23 @@ def test_a_trigger_that_dies_midway_is_redone_on_restart(spark, sf001):
     folder = tempfile.mkdtemp(prefix="ladderflow-crash-")
     split_table(os.path.join(sf001, "level_log.parquet"), "seq", 3, folder)
     root = tempfile.mkdtemp(prefix="ladderflow-crash-out-")
-    real_replace = sinks.StreamTables.replace_parts
+    real_replace = MarketTables.replace
     calls = {"n": 0}
 
-    def dying_replace(self, table, df, part, touched, batch_id):
-        # Simulated failure: the second trigger dies after writing its levels.
-        real_replace(self, table, df, part, touched, batch_id)
-        if batch_id == 1 and table == "levels":
+    def dying_replace(self, table, rows, market, touched, batch_id):
+        # Simulated failure: the second trigger dies after writing some of its tables, one of them with other rows.
+        dies = batch_id == 1 and table == "book"
+        real_replace(self, table, rows.limit(1) if dies else rows, market, touched, batch_id)
+        if dies:
             calls["n"] += 1
             raise _Crash("simulated executor loss")
 
-    sinks.StreamTables.replace_parts = dying_replace
+    MarketTables.replace = dying_replace
     try:
         with pytest.raises(Exception):
             run_book_stream(spark, folder, root, ("quotes",), files_per_trigger=1)
     finally:
-        sinks.StreamTables.replace_parts = real_replace
+        MarketTables.replace = real_replace
     assert calls["n"] == 1
     maintainer = run_book_stream(spark, folder, root, ("quotes",), files_per_trigger=1)
     book = book_ops.order_book(read_input(spark, sf001, "level_log"))
@@ -176,16 +176,16 @@ def test_streams_read_folders_and_survive_a_crash_between_commits(spark, sf001,
     os.mkdir(f"{data_dir}/level_log.parquet")
     split_table(os.path.join(sf001, "level_log.parquet"), "seq", 3, f"{data_dir}/level_log.parquet")
     expected = rows(quote_ops.quotes(book_ops.order_book(read_input(spark, data_dir, "level_log"))))
-    commit = sinks.StreamTables.commit
+    handle = BookMaintainer.__call__
 
-    def commit_and_die(self, batch_id):
-        commit(self, batch_id)
-        raise RuntimeError("lost after the tables were committed")
+    def handle_and_die(self, changes, batch_id):
+        handle(self, changes, batch_id)
+        raise RuntimeError("lost after the tables were written")
 
-    monkeypatch.setattr(sinks.StreamTables, "commit", commit_and_die)
+    monkeypatch.setattr(BookMaintainer, "__call__", handle_and_die)
     with pytest.raises(Exception, match="lost after the tables"):
         stream_quotes(spark, data_dir)
-    monkeypatch.setattr(sinks.StreamTables, "commit", commit)
+    monkeypatch.setattr(BookMaintainer, "__call__", handle)
     assert rows(stream_quotes(spark, data_dir)) == expected
 
 
@@ -196,3 +196,13 @@ def test_a_new_checkpoint_over_filled_tables_is_refused(spark):
     os.rename(f"{root}/checkpoint", f"{root}/moved")
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         run_book_stream(spark, folder, root)
+
+
+def test_a_trigger_reads_only_the_markets_it_touches(spark):
+    folder, root = (tempfile.mkdtemp(prefix=f"ladderflow-{k}-") for k in ("log", "root"))
+    spark.createDataFrame(hand_log(), LEVEL_LOG).coalesce(1).write.mode("append").parquet(folder)
+    tables = run_book_stream(spark, folder, root).tables
+    [group] = tables.groups_of(spark.createDataFrame([("AAA-USD",)], "id string"), "id")
+    files = tables.read("book", LEVELS, [group]).inputFiles()
+    assert files and all(f"group={group}/" in name for name in files)
+    assert len(tables.read("book", LEVELS).inputFiles()) > len(files)
