@@ -109,9 +109,14 @@ def reject_bad_messages(upserts: DataFrame) -> DataFrame:
     )
 
 
+def live_levels(decoded: DataFrame) -> DataFrame:
+    """Decoded upserts that are levels of the book: size 0 deletes, NULL sizes go, negatives stay."""
+    return decoded.filter(F.col("reject_reason").isNull() & (F.col("size") != 0))
+
+
 def book_from_decoded(decoded: DataFrame) -> DataFrame:
-    """Live levels of decoded upserts: size 0 deletes, NULL sizes go, negatives stay."""
-    return decoded.filter(F.col("reject_reason").isNull() & (F.col("size") != 0)).select(*BOOK_COLUMNS)
+    """The book's columns of all live levels."""
+    return live_levels(decoded).select(*BOOK_COLUMNS)
 
 
 def order_book(log: DataFrame) -> DataFrame:

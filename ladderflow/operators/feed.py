@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ladderflow.functions.text import json_values, level_key, only_object, text_field
 from ladderflow.functions.times import frame_time_is_valid, frame_time_to_second
 from ladderflow.schemas import MESSAGE_FIELDS, TEXT_LISTS
+from ladderflow.sources.log import without_copies
 
 SNAPSHOT = "snapshot"
 UPDATE = "l2update"
@@ -37,7 +38,7 @@ LOG_MESSAGE_COLUMNS = ["seq", "key", *MESSAGE_FIELDS]
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per ``frame_seq``: copied frames are identical, so any copy serves."""
-    return frames.dropDuplicates(["frame_seq"])
+    return without_copies(frames, "frame_seq")
 
 
 def parse_raw(frames: DataFrame) -> DataFrame:

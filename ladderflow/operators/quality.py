@@ -3,13 +3,18 @@
 Each check returns its failures as ``value, n_records``; no rows means the
 check passes. Both are one grouped count with map-side partial counts, so a
 value repeated on a third of the rows costs one partial row per task.
+
+``watched`` counts what the book checks look for while the book is written, so
+that a clean book needs no check of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ladderflow.functions.text import utf8_text
+
 ACCEPTED_MESSAGE_TYPES = ["snapshot", "l2update"]
 
 ACCEPTED_VALUES_CHECK = "accepted_values_message_type"
@@ -49,6 +54,43 @@ def book_checks(book: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def unknown_type() -> Column:
+    """Whether a level fails the check of message types."""
+    kind = F.col("message_type")
+    return kind.isNotNull() & ~kind.isin(*ACCEPTED_MESSAGE_TYPES)
+
+
+def misnamed() -> Column:
+    """Whether a level's ``message_key`` is not the log ``key`` it came under.
+
+    A key has one level. So of the levels that share a message key one at
+    most has it as its own key, and without misnamed levels all are unique.
+    """
+    named = F.col("message_key")
+    return named.isNotNull() & ~F.coalesce(named == utf8_text(F.col("key")), F.lit(False))
+
+
+def watched(levels: DataFrame) -> tuple[DataFrame, Observation]:
+    """``levels`` (the book with its log ``key``) and, once they are written, the number of suspects per book check.
+
+    A check without suspects has no failures.
+    """
+    seen = Observation()
+    counts = {ACCEPTED_VALUES_CHECK: unknown_type(), UNIQUE_CHECK: misnamed()}
+    return levels.observe(seen, *[F.count_if(c).alias(name) for name, c in counts.items()]), seen
+
+
+def failures_among(suspects: DataFrame, book: DataFrame) -> DataFrame:
+    """Labelled failures of both book checks, given all levels of ``book`` that are suspects of either."""
+    shared = suspects.where(misnamed()).select("message_key").distinct()
+    return label_failures(
+        {
+            ACCEPTED_VALUES_CHECK: check_accepted_values(suspects),
+            UNIQUE_CHECK: check_unique(book.select("message_key").join(shared, "message_key", "left_semi")),
+        }
+    )
+
+
 def label_failures(failures: dict[str, DataFrame]) -> DataFrame:
     """All checks' failures in one relation with a ``check_name`` column."""
     labelled = [df.select(F.lit(name).alias("check_name"), "value", "n_records") for name, df in failures.items()]

@@ -71,22 +71,28 @@ def _store_book(store: StoredTables, decoded: DataFrame) -> DataFrame:
     ``decoded`` is the compacted, decoded log, kept by the caller while its
     outputs are written. Readers see the tables once the caller publishes them.
     """
-    book = book_ops.book_from_decoded(decoded)
+    levels, suspects = quality.watched(book_ops.live_levels(decoded))
     rejected = decoded.filter(F.col("reject_reason").isNotNull())
     store.write(rejected.select("seq", "key", "value", F.col("reject_reason").alias("reason")), "message_rejects", publish=False)
     # Rebalancing on the partition column gives few files per market while
     # adaptive execution still splits a market too large for one writer.
     # The folders take a copy of the market id: a folder name can't tell an
     # empty id from a missing one.
-    by_market = book.withColumn("market", F.col("product_id")).hint("rebalance", "market")
+    by_market = levels.select(*book_ops.BOOK_COLUMNS, F.col("product_id").alias("market")).hint("rebalance", "market")
     stored = store.write(by_market, "order_book", partition_by="market", publish=False)
-    _store_checks(store, book)
+    _store_checks(store, book_ops.book_from_decoded(decoded), suspects.get)
     return stored
 
 
-def _store_checks(store: StoredTables, book: DataFrame) -> DataFrame:
-    """Store each book check's failures as its own table; return them labelled."""
+def _store_checks(store: StoredTables, book: DataFrame, suspects: dict[str, int] | None = None) -> DataFrame:
+    """Store each book check's failures as its own table; return them labelled.
+
+    A check for which ``suspects`` counts none has no failures, and the book isn't read for it.
+    """
     checks = quality.book_checks(book)
+    for name, rows in checks.items():
+        if suspects and not suspects[name]:
+            checks[name] = store.spark.createDataFrame([], rows.schema)
     return quality.label_failures({name: store.write(rows, f"failures_{name}", publish=False) for name, rows in checks.items()})
 
 
@@ -344,10 +350,14 @@ def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log rewritten as a keyed log and read back."""
+    """The log rewritten as a keyed log and read back.
+
+    The table is bucketed and sorted by key: jobs that group it by key don't shuffle it.
+    """
     store = stored_tables(spark, data_dir)
-    laid_out = log_source.keyed_layout(_log(spark, data_dir).select("key", "value", "seq"))
-    return store.write(laid_out, "level_log_by_key").select("seq", "key", "value")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = log_source.keyed_layout(_log(spark, data_dir).select("key", "value", "seq"), buckets)
+    return store.write_bucketed(laid_out, "level_log_by_key", buckets, "key", "seq").select("seq", "key", "value")
 
 
 def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:

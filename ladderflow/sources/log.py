@@ -12,15 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.text import any_field, json_values, number, utf8_text
+from ladderflow.sources.tables import checkpointed
 
 # Deletes younger than this, relative to the newest record, are kept when
 # compacting, so that a replay of older records cannot revive their level.
 DELETE_RETENTION = "INTERVAL 1 HOUR"
 
 
+def without_copies(rows: DataFrame, number: str) -> DataFrame:
+    """One row for each value of column ``number``, which copies of a row share.
+
+    Copies are few, so their numbers are found first, on that column alone,
+    and stored. Only rows with such a number are shuffled. Spark
+    broadcasts the stored numbers if their size allows it and joins by shuffle otherwise.
+    """
+    repeated = checkpointed(rows.groupBy(number).agg(F.count(F.lit(1)).alias("_times")).where("_times > 1").select(number))
+    if repeated.isEmpty():
+        return rows
+    same = rows[number].eqNullSafe(repeated[number])
+    return rows.join(repeated, same, "left_anti").unionByName(rows.join(repeated, same, "left_semi").dropDuplicates([number]))
+
+
 def log_scan(log: DataFrame) -> DataFrame:
     """One row per distinct record; copies share ``seq``. Nothing is decoded."""
-    return log.dropDuplicates(["seq"]).select("seq", "key", "value", "partition", "ingested_at")
+    return without_copies(log.select("seq", "key", "value", "partition", "ingested_at"), "seq")
 
 
 def keyed_layout(records: DataFrame, num_partitions: int | None = None) -> DataFrame:

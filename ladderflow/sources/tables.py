@@ -115,15 +115,29 @@ class StoredTables:
             no_rows.write.mode("append").parquet(f"{folder}/{partition_by}=__HIVE_DEFAULT_PARTITION__")
         else:
             df.write.parquet(folder)
-        self._written[name] = folder
+        self._written[name] = f"parquet.`{folder}`"
         if publish:
             self.publish()
         return self.spark.read.schema(df.schema).parquet(folder)
 
+    def write_bucketed(self, df: DataFrame, name: str, buckets: int, key: str, *order: str) -> DataFrame:
+        """Store ``df`` as table ``name`` in buckets by ``key``, each sorted by ``key`` and ``order``.
+
+        Jobs that group or join the table by ``key`` read it without a
+        shuffle. ``df`` should come in ``buckets`` partitions by ``key``, which gives one file per bucket.
+        """
+        version = uuid.uuid4().hex
+        table = f"{self.database}.{name}_{version}"
+        bucketed = df.write.bucketBy(buckets, key).sortBy(key, *order)
+        bucketed.option("path", f"{self.root}/{name}/{version}").saveAsTable(table)
+        self._written[name] = table
+        self.publish()
+        return self.read(name)
+
     def publish(self) -> None:
         """Show readers the tables written since the last call."""
-        for name, folder in self._written.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{folder}`")
+        for name, stored in self._written.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM {stored}")
         self._written = {}
 
     def read(self, name: str) -> DataFrame:

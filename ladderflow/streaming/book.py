@@ -13,6 +13,7 @@ that of all books or the length of the history:
 * ``records``: where each live key's level is, and the keys whose latest value
   cannot be decoded; by the market named in the key, which a delete has too;
 * ``book``: live levels with their key, by the payload's ``product_id``;
+* ``suspects``: levels that may fail a data check, counted while the book is written and normally none;
 * ``best_levels``, ``quotes``, ``binned_depth``, ``market_view``: derived from
   the current book, by ``product_id``.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from ladderflow.functions.text import product_from_key, utf8_text
 from ladderflow.operators import book as book_ops
 from ladderflow.operators import depth as depth_ops
+from ladderflow.operators import quality
 from ladderflow.operators import quotes as quote_ops
 from ladderflow.operators import report
 from ladderflow.schemas import BOOK
@@ -116,7 +118,7 @@ class BookMaintainer:
     """``foreachBatch`` handler applying upsert changes to the stored tables."""
 
     def __init__(self, tables: MarketTables, outputs: tuple[str, ...] = (), markets: DataFrame | None = None, bps: int = 10, rows: int = 10):
-        unknown = set(outputs) - set(DERIVED) - {"changes"}
+        unknown = set(outputs) - set(DERIVED) - {"changes", "checks"}
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
         if "market_view" in outputs and markets is None:
@@ -162,11 +164,25 @@ class BookMaintainer:
             tables.replace("records", kept.unionByName(now), "key_product", key_groups, batch_id)
 
             levels = tables.read("book", LEVELS, touched, upto=batch_id - 1).join(changed_keys, "key", "left_anti")
-            tables.replace("book", levels.unionByName(live.select(*LEVELS.fieldNames())), "product_id", touched, batch_id)
+            self._write_book(levels.unionByName(live.select(*LEVELS.fieldNames())), touched, batch_id)
         finally:
             decoded.unpersist()
         self._derive(touched, batch_id)
 
+    def _write_book(self, levels: DataFrame, touched: list[int], batch_id: int) -> None:
+        tables = self.tables
+        if "checks" not in self.outputs or not touched:
+            tables.replace("book", levels, "product_id", touched, batch_id)
+            return
+        levels, counts = quality.watched(levels)
+        tables.replace("book", levels, "product_id", touched, batch_id)
+        if any(counts.get.values()):
+            written = tables.read("book", LEVELS, touched, upto=batch_id)
+            suspects = written.where(quality.unknown_type() | quality.misnamed())
+        else:
+            suspects = tables.spark.createDataFrame([], LEVELS)
+        tables.replace("suspects", suspects, "product_id", touched, batch_id)
+
     def _derive(self, touched: list[int], batch_id: int) -> None:
         """Rebuild the derived tables of the groups ``touched`` from the book that this trigger has written."""
         tables, outputs = self.tables, self.outputs
@@ -192,6 +208,8 @@ class BookMaintainer:
         """Rows of one of the maintained tables as of the last completed trigger."""
         if table == "book":
             return self.tables.read("book", BOOK)
+        if table == "check_failures":
+            return quality.failures_among(self.tables.read("suspects", LEVELS), self.read("book"))
         if table == "rejects":
             return self.tables.read("records", RECORDS).where("reason IS NOT NULL").select(*REJECTS.fieldNames())
         if table == "upsert_changes":

@@ -127,8 +127,8 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The book table kept current from the log stream."""
-    return _book_job(spark, data_dir, "stream_book", ()).read("book")
+    """The book table kept current from the log stream, with the levels that fail a data check."""
+    return _book_job(spark, data_dir, "stream_book", ("checks",)).read("book")
 
 
 def stream_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ladderflow.operators import book as book_ops
 from ladderflow.operators import depth as depth_ops
 from ladderflow.operators import feed as feed_ops
 from ladderflow.operators import quotes as quote_ops
-from ladderflow.operators import report
+from ladderflow.operators import quality, report
 from ladderflow.schemas import LEVEL_LOG
 from ladderflow.sources.tables import read_input
 from ladderflow.streaming.book import LEVELS, BookMaintainer
@@ -53,7 +53,7 @@ def test_book_stream_equals_batch_over_many_triggers(spark, request, folder):
     split_table(os.path.join(data_dir, "level_log.parquet"), "seq", 4, split_log)
     root = tempfile.mkdtemp(prefix="ladderflow-stream-")
     markets = read_input(spark, data_dir, "markets")
-    outputs = ("changes", "best_levels", "quotes", "binned_depth", "market_view")
+    outputs = ("changes", "checks", "best_levels", "quotes", "binned_depth", "market_view")
     maintainer = run_book_stream(spark, split_log, root, outputs, markets, files_per_trigger=1)
     log = read_input(spark, data_dir, "level_log")
     book = book_ops.order_book(log)
@@ -63,6 +63,7 @@ def test_book_stream_equals_batch_over_many_triggers(spark, request, folder):
     assert rows(maintainer.read("best_levels")) == rows(quote_ops.best_levels(book))
     assert rows(maintainer.read("binned_depth")) == rows(depth_ops.binned_depth(book))
     assert rows(maintainer.read("market_view")) == rows(report.market_view(book, quote, markets))
+    assert rows(maintainer.read("check_failures")) == rows(quality.label_failures(quality.book_checks(book)))
     last = rows(book_ops.latest_records(log).select("key", "seq", "value"))
     assert rows(upsert_state(spark, root)) == last
     # The changes that were emitted lead to the same state.
