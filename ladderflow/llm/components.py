@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with its smaller neighbours, until all nodes hang on their component's
     smallest. That takes about as many rounds as the longest path has binary
     digits. No node's neighbours are gathered: both steps are a minimum per
-    node and a join. Rounds are cut by tables in the shared folder.
+    node and a join. The minima are stored before they are joined, so that Spark
+    can split a node with a large part of all edges. Rounds are cut by tables in the shared folder.
     """
     edges = checkpointed(
         edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
@@ -48,9 +49,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if unfinished.where("up > 1 or (up = 1 and down = 1)").isEmpty():
             break
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        lowest = checkpointed(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
         edges = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+        edges = checkpointed(edges)
+        lowest = checkpointed(edges.groupBy("u").agg(F.min("v").alias("m")))
         edges = edges.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = checkpointed(edges.unionAll(lowest.select("u", F.col("m").alias("v"))).distinct())
     found = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

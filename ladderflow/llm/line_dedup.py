@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.llm.occurrences import with_first_place
+from ladderflow.llm.occurrences import free_name, with_first_place
 from ladderflow.llm.workers import binary_lists
 
 WINDOW = 3
@@ -82,8 +82,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, into: str = "li
     )
     repeated = with_first_place(windows.where("high <> 0 or low <> 0"), ["high", "low"], ["_document", "at"])
     later = repeated.where(~(F.col("first._document").eqNullSafe(F.col("_document")) & (F.col("first.at") == F.col("at"))))
-    starts = later.groupBy("_document").agg(F.collect_set("at").alias("_starts"))
-    joined = docs.drop(into).withColumn("_document", key).join(starts, "_document", "left")
-    cut = joined.withColumn("_cut", _without_lines(window)(F.col("text").cast("binary"), F.col("_starts")))
-    columns = [F.col("_cut.text").cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != into]
-    return cut.select(*columns, F.col("_cut.removed").alias(into))
+    document, places, result = (free_name(docs, name) for name in ("_document", "_starts", "_cut"))
+    starts = later.groupBy(F.col("_document").alias(document)).agg(F.collect_set("at").alias(places))
+    joined = docs.drop(into).withColumn(document, key).join(starts, document, "left")
+    cut = joined.withColumn(result, _without_lines(window)(F.col("text").cast("binary"), F.col(places)))
+    columns = [F.col(result)["text"].cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != into]
+    return cut.select(*columns, F.col(result)["removed"].alias(into))

@@ -1,4 +1,4 @@
-"""Finding which of many equal windows came first."""
+"""Finding which of many equal windows came first, and names for columns of one's own."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from ladderflow.sources.tables import checkpointed
 
 
+def free_name(df: DataFrame, stem: str) -> str:
+    """``stem``, with underscores behind it until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def with_first_place(windows: DataFrame, key: list[str], place: list[str], into: str = "first") -> DataFrame:
     """Windows whose ``key`` occurs more than once, with the smallest ``place`` of the key as a struct.
 

@@ -203,7 +203,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
             "component", F.coalesce("component", "fingerprint")
         )
     )
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored, so that Spark can split the join of a component that holds much of the corpus.
+    smallest = checkpointed(grouped.groupBy("component").agg(F.min("first").alias("component_id")))
     named = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

@@ -1,11 +1,15 @@
-"""Removing passages that earlier documents hold, by an index of phrases.
+"""Removing passages that earlier documents hold, by a relative Lempel-Ziv parse.
 
-Every phrase of ``SPAN`` words that a document with a smaller ``doc_id`` holds
-is removed. The index covers the whole corpus; it holds, for every phrase that
-occurs in several documents, the first document with it. Neighbouring phrases
-with the same first document are reported as one factor. Places within that
-document are not compared, so a factor need not stand there in one piece, and
-it is not always the longest match that a Lempel-Ziv parse would find.
+Every document is read as factors copied from earlier documents and words of
+its own. A factor is a passage of at least ``SPAN`` words that stands in one
+piece in its source, the document with the smallest ``doc_id`` that holds its
+beginning. A parse goes through the text once: where the phrase of ``SPAN`` words at
+hand occurs in an earlier document, it follows that document word by word, as far as
+both agree and no still earlier one takes over. The words of all factors are removed.
+Where one source takes over from another, their factors overlap.
+
+The reference is an index of the whole corpus: for every phrase that occurs in
+several documents, its first document and its place there.
 
 The index is cut into blocks by hash, one per shuffle partition, and only
 phrases that can repeat get into it:
@@ -21,7 +25,7 @@ third of all documents costs one row per task. Phrases are compared by 64-bit ha
 
 Defined results for odd rows: a null text has no words and stays null; texts
 of fewer than ``SPAN`` words stay whole; rows with one ``doc_id`` are no earlier
-than one another and are each judged by their own text; a row without
+than one another and are each judged by their own text, and places in such a source may be those of either text; a row without
 ``doc_id`` keeps its text and is no source. Input columns are kept but for
 ``text``; one named like the result column is replaced.
 """
@@ -37,13 +41,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderflow.llm.occurrences import free_name
 from ladderflow.llm.scratch import ScratchTables
 from ladderflow.llm.workers import binary_lists
 
 SPAN = 13
 RUN = 4
 
-RESULT = "struct<n_words:bigint, n_removed:bigint, factors:array<struct<start:bigint, words:bigint, source:bigint>>, text:binary>"
+RESULT = "struct<n_words:bigint, n_removed:bigint, factors:array<struct<start:bigint, words:bigint, source:bigint, place:bigint>>, text:binary>"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,23 +92,35 @@ def _anchors(texts: pa.Array) -> pa.Array:
 
 
 def _phrases_at(texts: pa.Array, anchors: pa.Array) -> pa.Array:
-    out = []
+    """Distinct phrases with a shared anchor, each with its first place in the text."""
+    found, places = [], []
     for text, shared in zip(_texts(texts), anchors):
         own, anchor = phrases((text or b"").split())
-        out.append(np.unique(own[np.isin(anchor, shared.values.to_numpy())]))
-    return binary_lists(out, pa.int64())
+        at = np.flatnonzero(np.isin(anchor, shared.values.to_numpy()))
+        own, first = np.unique(own[at], return_index=True)
+        found.append(own)
+        places.append(at[first].astype(np.int32))
+    return pa.StructArray.from_arrays([binary_lists(found, pa.int64()), binary_lists(places, pa.int32())], ["phrase", "place"])
+
 
+def parse(
+    own: np.ndarray, known: np.ndarray, sources: np.ndarray, places: np.ndarray, span: int = SPAN
+) -> list[tuple[int, int, int, int]]:
+    """Factors (start, words, source, place there) of a text whose phrases are ``own``.
 
-def parse(own: np.ndarray, known: np.ndarray, sources: np.ndarray, span: int = SPAN) -> list[tuple[int, int, int]]:
-    """Factors (start, words, source) of a text whose phrases are ``own``; ``known`` phrases, sorted, have ``sources``."""
+    ``known`` phrases, sorted, stand in ``sources`` at ``places``.
+    """
     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
     found = np.flatnonzero(known[at] == own)
     if not len(found):
         return []
-    source = sources[at[found]]
-    first = np.flatnonzero(np.r_[True, (np.diff(found) > 1) | (source[1:] != source[:-1])])
+    source, place = sources[at[found]], places[at[found]]
+    # A factor goes on while the next phrase is also the next one in the same source.
+    follows = (np.diff(found) == 1) & (source[1:] == source[:-1]) & (np.diff(place) == 1)
+    first = np.flatnonzero(np.r_[True, ~follows])
     last = np.r_[first[1:], len(found)] - 1
-    return list(zip(found[first].tolist(), (found[last] - found[first] + span).tolist(), source[first].tolist()))
+    words = found[last] - found[first] + span
+    return list(zip(found[first].tolist(), words.tolist(), source[first].tolist(), place[first].tolist()))
 
 
 def _parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -111,23 +128,23 @@ def _parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         counts, removed, factors, kept = [], [], [], []
         for text, known in zip(_texts(texts), repeated):
             words = text.split() if text else []
-            found: list[tuple[int, int, int]] = []
+            found: list[tuple[int, int, int, int]] = []
             if known.is_valid and len(known.values):
-                hashes, sources = (known.values.field(k).to_numpy() for k in range(2))
+                hashes, sources, places = (known.values.field(k).to_numpy() for k in range(3))
                 order = np.argsort(hashes)
-                found = parse(phrases(words)[0], hashes[order], sources[order])
+                found = parse(phrases(words)[0], hashes[order], sources[order], places[order])
             if found:
                 gone = np.zeros(len(words) + 1, np.int64)
-                for start, n, _ in found:
+                for start, n, *_ in found:
                     gone[start] += 1
                     gone[start + n] -= 1
                 left = np.flatnonzero(np.cumsum(gone[:-1]) == 0)
                 text = b" ".join([words[k] for k in left])
             counts.append(len(words))
             removed.append(len(words) - len(left) if found else 0)
-            factors.append([{"start": a, "words": n, "source": s} for a, n, s in found])
+            factors.append([dict(zip(("start", "words", "source", "place"), f)) for f in found])
             kept.append(text)
-        factor = pa.struct([("start", pa.int64()), ("words", pa.int64()), ("source", pa.int64())])
+        factor = pa.struct([(name, pa.int64()) for name in ("start", "words", "source", "place")])
         yield pa.StructArray.from_arrays(
             [
                 pa.array(counts, pa.int64()),
@@ -148,8 +165,8 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
     """``docs`` with repeated passages cut from ``text``.
 
     ``into`` holds the number of words before (``n_words``), the number removed
-    (``n_removed``) and the factors that went, with the first document that holds their phrases. Texts
-    that lose a passage have their other words joined by single spaces.
+    (``n_removed``) and the factors that went: first word, length, source document and first word there.
+    Texts that lose a passage have their other words joined by single spaces.
     """
     text = F.col("text").cast("binary")
     named = docs.where("doc_id is not null")
@@ -158,25 +175,29 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
     # Texts are shuffled twice, to meet their anchors and their repeated phrases; they travel compressed.
     packed = _column(_compressed, "binary", text)
 
-    def in_several(rows: DataFrame, key: str) -> DataFrame:
-        # Each document names a key once.
-        found = rows.groupBy(key).agg(F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("times"))
-        return found.where("times > 1").drop("times")
+    def in_several(rows: DataFrame, key: str, *first: Column) -> DataFrame:
+        # Each document names a key once. Stored, so that Spark can split the join with a key that stands in much of the corpus.
+        found = rows.groupBy(key).agg(F.count(F.lit(1)).alias("times"), *first)
+        return tables.keep(found.where("times > 1").drop("times"))
 
-    shared = anchors.join(in_several(anchors, "anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    own = named.select("doc_id", packed.alias("text")).join(shared, "doc_id").select(
-        "doc_id", F.explode(_column(_phrases_at, "array<bigint>", F.col("text"), F.col("anchors"))).alias("phrase")
-    )
-    own = tables.keep(own)
+    common = in_several(anchors, "anchor")
+    shared = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    found = _column(_phrases_at, "struct<phrase:array<bigint>, place:array<int>>", F.col("text"), F.col("anchors"))
+    own = named.select("doc_id", packed.alias("text")).join(shared, "doc_id").select("doc_id", found.alias("found"))
+    own = tables.keep(own.select("doc_id", F.inline(F.arrays_zip("found.phrase", "found.place"))))
     tables.drop(anchors)
+    tables.drop(common)
+    first = in_several(own, "phrase", F.min("doc_id").alias("source"), F.min_by("place", "doc_id").alias("source_place"))
+    known = free_name(docs, "_repeated")
     repeated = tables.keep(
-        own.join(in_several(own, "phrase"), "phrase")
+        own.join(first, "phrase")
         .where("source < doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("phrase", "source")).alias("_repeated"))
+        .agg(F.collect_set(F.struct("phrase", "source", "source_place")).alias(known))
     )
     tables.drop(own)
+    tables.drop(first)
     result = docs.drop(into).withColumn("text", packed).join(repeated, "doc_id", "left")
-    result = result.withColumn(into, _column(_parsed, RESULT, F.col("text"), F.col("_repeated")))
+    result = result.withColumn(into, _column(_parsed, RESULT, F.col("text"), F.col(known)))
     columns = [F.col(into)["text"].cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != into]
     return result.select(*columns, F.col(into).dropFields("text").alias(into))

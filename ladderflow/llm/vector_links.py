@@ -3,8 +3,9 @@
 Vectors are scaled to length one and rounded to 8-bit codes with a scale of
 their own. The rounding error of each is known exactly, and with it a bound
 on how far a product of codes can lie from the true cosine. Tiles of codes
-are multiplied as matrices; only pairs whose upper bound reaches the threshold
-are computed again in double precision.
+are multiplied as matrices, a strip at a time; only pairs whose upper bound reaches the threshold
+are computed again in double precision. They are counted and merged at once, so
+a tile of equal directions takes no more memory than any other.
 
 Every vector meets every other in one tile: blocks of bounded size are paired,
 and each pair of blocks is a task of its own. The work grows with the square
@@ -33,6 +34,10 @@ from ladderflow.sources.tables import checkpointed
 THRESHOLD = 0.9
 BLOCK_ROWS = 8192
 
+# Rows multiplied at a time, and pairs computed again at a time.
+_STRIP = 256
+_PAIRS = 1 << 16
+
 # A single-precision sum of products is off by less than this for each of its terms.
 _ROUNDING = 2e-7
 
@@ -45,29 +50,33 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scale, error
 
 
-def tile_links(left: np.ndarray, right: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of all pairs with a cosine of at least ``threshold``; each pair once if both sides are the ``same``."""
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` at length one. They are brought near it by a power of two first, so no square over- or underflows."""
+    near = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return near / np.linalg.norm(near, axis=1, keepdims=True)
+
+
+def tile_links(left: np.ndarray, right: np.ndarray, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs with a cosine of at least ``threshold``, some at a time; each pair once if both sides are the ``same``."""
     if not len(left) or not len(right):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    unit = [v / np.linalg.norm(v, axis=1, keepdims=True) for v in (left, right)]
+        return
+    unit = [unit_vectors(v) for v in (left, right)]
     (a, a_scale, a_error), (b, b_scale, b_error) = map(quantise, unit)
     # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, and |x'| <= 1 + |x - x'|.
     # Two more columns add the bound of each pair to the product of its codes.
     a = np.c_[a * a_scale[:, None], a_error, 1 + a_error].astype(np.float32)
     b = np.c_[b * b_scale[:, None], np.ones(len(b)), b_error].astype(np.float32).T
-    rows, columns = [], []
-    for at in range(0, len(a), 1024):
-        near = np.flatnonzero(a[at : at + 1024] @ b >= threshold - _ROUNDING * len(b))
+    for at in range(0, len(a), _STRIP):
+        near = np.flatnonzero(a[at : at + _STRIP] @ b >= threshold - _ROUNDING * len(b))
         x, y = np.divmod(near, b.shape[1])
         x += at
         if same:
             x, y = x[x < y], y[x < y]
-        for k in range(0, len(x), 1 << 16):
-            i, j = x[k : k + (1 << 16)], y[k : k + (1 << 16)]
+        for k in range(0, len(x), _PAIRS):
+            i, j = x[k : k + _PAIRS], y[k : k + _PAIRS]
             true = np.einsum("ij,ij->i", unit[0][i], unit[1][j]) >= threshold
-            rows.append(i[true])
-            columns.append(j[true])
-    return np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.int64), *columns])
+            if true.any():
+                yield i[true], j[true]
 
 
 def _tile(threshold: float):
@@ -77,10 +86,11 @@ def _tile(threshold: float):
         vectors = np.array(table.column("vector").combine_chunks().flatten(), np.float64).reshape(len(ids), -1)
         i, j = key[1].as_py(), key[2].as_py()
         first, second = np.flatnonzero(blocks == i), np.flatnonzero(blocks == j)
-        a, b = tile_links(vectors[first], vectors[second], threshold, i == j)
-        a, b = first[a], second[b]
-        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        roots = local_roots(len(ids), a, b)
+        links, roots = np.zeros(len(ids)), np.arange(len(ids))
+        for a, b in tile_links(vectors[first], vectors[second], threshold, i == j):
+            a, b = first[a], second[b]
+            links += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            roots = local_roots(len(ids), roots[a], roots[b])[roots]
         some = np.flatnonzero(links)
         return pa.table({"rep": ids[some], "links": links[some].astype(np.int64), "root": ids[roots[some]]})
 
@@ -120,7 +130,9 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, block_rows: i
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     named = distinct.join(links, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     named = named.withColumn("component", F.coalesce("component", "rep"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Both are stored, so that Spark can split the join of a component that holds much of the table.
+    named = checkpointed(named)
+    smallest = checkpointed(named.groupBy("component").agg(F.min("first").alias("component_id")))
     named = named.join(smallest, "component").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
