@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ladderflow.llm.decontamination import find_benchmark_passages, is_contaminated
 from ladderflow.llm.language import UNDETERMINED, fit_languages, has_letter, with_language
 from ladderflow.llm.line_dedup import remove_repeated_lines
+from ladderflow.llm.occurrences import free_name
 from ladderflow.llm.packing import pack_documents
 from ladderflow.llm.queries import tokenizer_file
 from ladderflow.llm.simhash import near_duplicate_groups
@@ -27,13 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(has_letter("text"))
-    found = with_language(docs, model, into="_language")
-    return found.where(F.col("_language.lang") != UNDETERMINED).select(*docs.columns)
+    language = free_name(docs, "_language")
+    found = with_language(docs, model, into=language)
+    return found.where(F.col(language)["lang"] != UNDETERMINED).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that repeat, three in a row, what came before; ``n_chars`` follows the text."""
-    cut = remove_repeated_lines(docs, into="_removed")
+    cut = remove_repeated_lines(docs, into=free_name(docs, "_removed"))
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
@@ -45,15 +47,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text"))
     groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    name = free_name(docs, "_row")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
+    return docs.withColumn(name, row).join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that don't consist of benchmark passages to a twentieth or more."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    found = find_benchmark_passages(docs, benchmark, into="_found")
-    return found.where(~is_contaminated(F.col("_found"))).select(*docs.columns)
+    result = free_name(docs, "_found")
+    found = find_benchmark_passages(docs, benchmark, into=result)
+    return found.where(~is_contaminated(F.col(result))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
