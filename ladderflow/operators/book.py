@@ -62,21 +62,26 @@ def decode_values(upserts: DataFrame) -> DataFrame:
     failure. Input columns are kept.
     """
     text = utf8_text(F.col("value"))
-    # The parse sits inside a generator so that it runs once per value: a
-    # plain projection would be copied into every filter on its fields.
-    decoded = upserts.select(
-        *upserts.columns,
-        F.inline(F.array(F.struct(text.alias("_text"), json_values(text).alias("_values")))),
+    price, size, created = F.col("_price"), F.col("_size"), F.col("_created")
+
+    def once(rows: DataFrame, *made: F.Column) -> DataFrame:
+        # A generator's results are computed once per row. A plain projection
+        # would be copied into every expression and filter that uses it.
+        return rows.select(*rows.columns, F.inline(F.array(F.struct(*made))))
+
+    decoded = once(upserts, text.alias("_text"), json_values(text).alias("_values"))
+    decoded = once(decoded, only_object(F.col("_text"), F.col("_values")).alias("_parsed")).drop("_values")
+    msg = {name: F.col(f"_field_{name}") for name in MESSAGE_FIELDS}
+    decoded = once(decoded, *[any_field(F.col("_parsed"), name).alias(f"_field_{name}") for name in MESSAGE_FIELDS])
+    decoded = once(
+        decoded,
+        number(msg["price"]).alias("_price"),
+        number(msg["size"]).alias("_size"),
+        message_time(msg["message_created_at_utc"]).alias("_created"),
     )
-    parsed = F.col("_parsed")
-    decoded = decoded.withColumn("_parsed", only_object(F.col("_text"), F.col("_values")))
-    msg = {name: any_field(parsed, name) for name in MESSAGE_FIELDS}
-    price = number(msg["price"])
-    size = number(msg["size"])
-    created = message_time(msg["message_created_at_utc"])
     reason = (
         F.when(F.col("_text").isNull(), F.lit("invalid_utf8"))
-        .when(parsed.isNull(), F.lit("invalid_json"))
+        .when(F.col("_parsed").isNull(), F.lit("invalid_json"))
         .when(msg["price"].isNotNull() & price.isNull(), F.lit("bad_price"))
         .when(msg["size"].isNotNull() & size.isNull(), F.lit("bad_size"))
         .when(msg["message_created_at_utc"].isNotNull() & created.isNull(), F.lit("bad_time"))

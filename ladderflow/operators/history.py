@@ -98,14 +98,15 @@ def level_versions(log: DataFrame, per_chunk: int = DEFAULT_EVENTS_PER_RANGE) ->
     lo, width = stats.select("lo").scalar(), stats.select("width").scalar()
     # Values are decoded where they are read, so the shuffle carries typed
     # columns rather than JSON text. One shuffle on (key, seq chunk) then
-    # serves the removal of copies (which share key and seq), the per-chunk
-    # window and the per-chunk aggregate.
+    # serves the removal of copies (which share key and seq) and the
+    # per-chunk window.
     decoded = decode_values(log.select("key", "seq", "value"))
     live = F.col("value").isNotNull() & F.col("reject_reason").isNull() & (F.col("size") != 0)
+    chunk = F.floor((F.col("seq") - lo) / width).alias("chunk")
     chunked = (
         decoded.select(
             "key",
-            F.floor((F.col("seq") - lo) / width).alias("chunk"),
+            chunk,
             "seq",
             F.coalesce(live, F.lit(False)).alias("live"),
             "product_id",
@@ -119,7 +120,8 @@ def level_versions(log: DataFrame, per_chunk: int = DEFAULT_EVENTS_PER_RANGE) ->
     )
     in_chunk = Window.partitionBy("key", "chunk").orderBy("seq")
     chunked = chunked.withColumn("next_in_chunk", F.lead("seq").over(in_chunk))
-    firsts = chunked.groupBy("key", "chunk").agg(F.min("seq").alias("first_seq"))
+    # From the log itself: taken from ``chunked``, every value would be decoded a second time.
+    firsts = log.select("key", chunk, "seq").groupBy("key", "chunk").agg(F.min("seq").alias("first_seq"))
     following = firsts.withColumn("next_chunk_first", F.lead("first_seq").over(Window.partitionBy("key").orderBy("chunk")))
     joined = chunked.join(following.select("key", "chunk", "next_chunk_first"), on=["key", "chunk"], how="left")
     return joined.filter(F.col("live")).select(

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from ladderflow.operators import book as book_ops
-from ladderflow.operators import depth, report
+from ladderflow.operators import depth, history, report
 from ladderflow.operators import quotes as quote_ops
 from ladderflow.plans.views import register_views
 from ladderflow.sources.tables import read_input
@@ -71,6 +71,17 @@ def test_book_reads_three_columns_and_parses_once(spark, sf001):
     assert len(parsing) == 1 and "Generate" in parsing[0]
 
 
+def test_history_parses_each_record_once(spark, sf001):
+    versions = history.level_versions(read_input(spark, sf001, "level_log"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        versions.explain()
+    lines = out.getvalue().splitlines()
+    assert len([line for line in lines if re.search(r"parse_?json\(", line, re.IGNORECASE)]) == 1
+    # Each field is taken from the parsed value once, however many columns and checks use it.
+    assert out.getvalue().count("$.price") == 1
+
+
 def test_views_answer_sql(spark, sf001):
     names = register_views(spark, sf001, prefix="t_")
     assert "t_quotes" in names
