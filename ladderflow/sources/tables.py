@@ -23,14 +23,22 @@ INPUT_SCHEMAS = {
     "trades": schemas.TRADES,
 }
 
+# Most bytes of a file that one task reads. JSON records unpack to over ten
+# times their size in Parquet, and a task that compacts the log sorts them all.
+READ_AT_ONCE = "16m"
+_READ_AT_ONCE = "spark.sql.files.maxPartitionBytes"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 
     Lets the session parse JSON objects that repeat a field, as feeds send
-    them now and then: the last one counts.
+    them now and then: the last one counts. Unless the session says how much
+    of a file a task reads, that becomes ``READ_AT_ONCE``, which bounds a task's memory.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get(_READ_AT_ONCE, None) is None:
+        spark.conf.set(_READ_AT_ONCE, READ_AT_ONCE)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

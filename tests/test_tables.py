@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from ladderflow.plans import jobs
-from ladderflow.sources.tables import StoredTables, database_name
+from ladderflow.sources.tables import StoredTables, database_name, read_input
 
 
 def table(spark, rows):
@@ -53,3 +53,13 @@ def test_models_are_read_in_sql_by_another_session(spark, sf0001):
     one = other.sql("SELECT * FROM order_book WHERE market = 'EZE-USD'")
     plan = one._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(market" in plan and one.count() == other.table("order_book").where("product_id = 'EZE-USD'").count() > 0
+
+
+def test_tasks_read_bounded_pieces_of_the_log(spark, sf0001):
+    at_once = "spark.sql.files.maxPartitionBytes"
+    fresh, tuned = spark.newSession(), spark.newSession()
+    read_input(fresh, sf0001, "level_log")
+    assert fresh.conf.get(at_once) == "16m"
+    tuned.conf.set(at_once, "4m")
+    read_input(tuned, sf0001, "level_log")
+    assert tuned.conf.get(at_once) == "4m"
