@@ -17,7 +17,11 @@ phrases that can repeat get into it:
 1. A phrase's *anchor* is the smallest hash of the four-word runs within it.
    Equal phrases have equal anchors, and neighbouring phrases mostly share
    theirs, so a document has few. Anchors that two documents share are found first.
-2. Only phrases with a shared anchor are indexed.
+2. Only phrases with a shared anchor are indexed. Neighbours with one anchor
+   form a *stretch*. Where all documents have the same stretch around an
+   anchor, as within a repeated passage, its phrases have one first document
+   and the stretch is indexed whole. Only other stretches, as at the ends of a
+   passage, are taken apart into phrases.
 3. Each document gets back its phrases that an earlier document holds, and is parsed.
 
 Counts and minima are taken before each shuffle, so a passage that stands in a
@@ -49,6 +53,7 @@ SPAN = 13
 RUN = 4
 
 RESULT = "struct<n_words:bigint, n_removed:bigint, factors:array<struct<start:bigint, words:bigint, source:bigint, place:bigint>>, text:binary>"
+STRETCHES = "array<struct<anchor:bigint, content:bigint, place:int, phrases:array<bigint>>>"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,16 +96,40 @@ def _anchors(texts: pa.Array) -> pa.Array:
     return binary_lists([np.unique(phrases((t.as_py() or b"").split())[1]) for t in texts], pa.int64())
 
 
-def _phrases_at(texts: pa.Array, anchors: pa.Array) -> pa.Array:
-    """Distinct phrases with a shared anchor, each with its first place in the text."""
-    found, places = [], []
+def _stretches(texts: pa.Array, anchors: pa.Array) -> pa.Array:
+    """Phrases with a shared anchor, each at its first place in the text, in stretches of neighbours with one anchor.
+
+    ``content`` is a hash of all phrases of a stretch in their order.
+    """
+    own, around, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for text, shared in zip(_texts(texts), anchors):
-        own, anchor = phrases((text or b"").split())
+        phrase, anchor = phrases((text or b"").split())
         at = np.flatnonzero(np.isin(anchor, shared.values.to_numpy()))
-        own, first = np.unique(own[at], return_index=True)
-        found.append(own)
-        places.append(at[first].astype(np.int32))
-    return pa.StructArray.from_arrays([binary_lists(found, pa.int64()), binary_lists(places, pa.int32())], ["phrase", "place"])
+        at = at[np.sort(np.unique(phrase[at], return_index=True)[1])]
+        own.append(phrase[at])
+        around.append(anchor[at])
+        places.append(at)
+    document = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    phrase, anchor, place = map(np.concatenate, (own, around, places))
+    goes_on = (np.diff(document) == 0) & (np.diff(anchor) == 0) & (np.diff(place) == 1)
+    first = np.flatnonzero(np.r_[True, ~goes_on][: len(place)])
+    ends = np.r_[first, len(place)]
+    order = (np.arange(1, len(place) + 1) - np.repeat(first, np.diff(ends))).astype(np.uint64)
+    content = (phrase.view(np.uint64) ^ (order * _STEP)) * _STEP
+    content ^= content >> np.uint64(32)
+    content = np.add.reduceat(content * _STEP, first) if len(first) else content
+    found = pa.StructArray.from_arrays(
+        [
+            pa.array(anchor[first]),
+            pa.array(content.view(np.int64)),
+            pa.array(place[first].astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(phrase)),
+        ],
+        ["anchor", "content", "place", "phrases"],
+    )
+    # Document 0 is the empty one in front.
+    each = np.cumsum(np.bincount(document[first], minlength=len(places)))
+    return pa.ListArray.from_arrays(pa.array(each.astype(np.int32)), found)
 
 
 def parse(
@@ -123,6 +152,15 @@ def parse(
     return list(zip(found[first].tolist(), words.tolist(), source[first].tolist(), place[first].tolist()))
 
 
+def _each_phrase(stretches: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases of stretches, each with its source and its place there."""
+    inner, source, place = (stretches.field(k) for k in range(3))
+    sizes = inner.value_lengths().to_numpy()
+    before = np.cumsum(sizes) - sizes
+    places = np.repeat(place.to_numpy() - before, sizes) + np.arange(sizes.sum())
+    return inner.flatten().to_numpy(), np.repeat(source.to_numpy(), sizes), places
+
+
 def _parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, repeated in batches:
         counts, removed, factors, kept = [], [], [], []
@@ -130,7 +168,7 @@ def _parsed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             words = text.split() if text else []
             found: list[tuple[int, int, int, int]] = []
             if known.is_valid and len(known.values):
-                hashes, sources, places = (known.values.field(k).to_numpy() for k in range(3))
+                hashes, sources, places = _each_phrase(known.values)
                 order = np.argsort(hashes)
                 found = parse(phrases(words)[0], hashes[order], sources[order], places[order])
             if found:
@@ -181,21 +219,26 @@ def remove_repeated_passages(docs: DataFrame, into: str = "repeated_passages") -
         return tables.keep(found.where("times > 1").drop("times"))
 
     common = in_several(anchors, "anchor")
-    shared = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    found = _column(_phrases_at, "struct<phrase:array<bigint>, place:array<int>>", F.col("text"), F.col("anchors"))
+    shared = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    found = _column(_stretches, STRETCHES, F.col("text"), F.col("anchors"))
     own = named.select("doc_id", packed.alias("text")).join(shared, "doc_id").select("doc_id", found.alias("found"))
-    own = tables.keep(own.select("doc_id", F.inline(F.arrays_zip("found.phrase", "found.place"))))
+    own = tables.keep(own.select("doc_id", F.inline("found")))
     tables.drop(anchors)
     tables.drop(common)
-    first = in_several(own, "phrase", F.min("doc_id").alias("source"), F.min_by("place", "doc_id").alias("source_place"))
-    known = free_name(docs, "_repeated")
-    repeated = tables.keep(
-        own.join(first, "phrase")
-        .where("source < doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("phrase", "source", "source_place")).alias(known))
-    )
+    source = [F.min("doc_id").alias("source"), F.min_by("place", "doc_id").alias("source_place")]
+    around = in_several(own, "anchor", (F.min("content") == F.max("content")).alias("alike"), *source)
+    met = tables.keep(own.join(around, "anchor").where("not alike or source < doc_id").drop("anchor", "content"))
     tables.drop(own)
+    tables.drop(around)
+    apart = met.where("not alike").select("doc_id", "place", F.posexplode("phrases").alias("after", "phrase"))
+    apart = apart.select("doc_id", "phrase", (F.col("place") + F.col("after")).alias("place"))
+    first = in_several(apart, "phrase", *source)
+    stretch = ["phrases", "source", "source_place"]
+    single = apart.join(first, "phrase").where("source < doc_id").withColumn("phrases", F.array("phrase"))
+    both = met.where("alike").select("doc_id", *stretch).union(single.select("doc_id", *stretch))
+    known = free_name(docs, "_repeated")
+    repeated = tables.keep(both.groupBy("doc_id").agg(F.collect_list(F.struct(*stretch)).alias(known)))
+    tables.drop(met)
     tables.drop(first)
     result = docs.drop(into).withColumn("text", packed).join(repeated, "doc_id", "left")
     result = result.withColumn(into, _column(_parsed, RESULT, F.col("text"), F.col(known)))

@@ -8,11 +8,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ladderflow.llm.line_dedup import remove_repeated_lines
 from ladderflow.llm.occurrences import with_first_place
-from ladderflow.llm.substring_dedup import SPAN, remove_repeated_passages
+from ladderflow.llm.substring_dedup import SPAN, _anchors, _compressed, _stretches, phrases, remove_repeated_passages
 from ladderflow.llm.vector_links import link_vectors, tile_links
 
 
@@ -37,6 +38,19 @@ def test_factors_stand_in_one_piece_in_their_source(spark):
     assert (found[1].n_removed, found[2].n_removed, found[3].n_removed, found[4].n_removed) == (0, 0, 120, 50)
 
 
+def test_repeated_passages_are_indexed_in_stretches():
+    rng = random.Random(3)
+    passage = words(rng, 400)
+    texts = pa.array([f"{words(rng, 20)} {passage} {words(rng, 20)}".encode(), None, passage.encode()])
+    one, none, other = _stretches(_compressed(texts), _anchors(texts)).to_pylist()
+    own = phrases(passage.encode().split())[0].tolist()
+    assert none == [] and [p for s in other for p in s["phrases"]] == own
+    assert len(other) < len(own) / 3
+    # But for its ends, the passage has the same stretches wherever it stands.
+    places = {(s["anchor"], s["content"]): s["place"] for s in one}
+    assert all(places[s["anchor"], s["content"]] == s["place"] + 20 for s in other[1:-1])
+
+
 def test_a_key_of_half_the_rows_is_split(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
