@@ -21,15 +21,21 @@ from ladderflow.llm.workers import worker_cache
 # A space before white space or at the end belongs to the run around it.
 _SPACE_IN_RUN = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
+# A line's end that starts a run of white space.
+_LINE_END = re.compile(r"\n(?<!\s\n)")
 # Python splits at these; the tokenizers' white space doesn't include them.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Letters that a tokenizer always parts from punctuation and white space. Not so İ, whose small form ends in a mark.
+_LETTERS = "^\n?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
 
 # Characters of text that are encoded together.
 SLICE = 4_000_000
+# New words that are encoded in one call.
+TOGETHER = 1000
 
 
 class WordCache(dict):
-    """Ids, as little-endian 32-bit integers, of words that follow ``lead``.
+    """Ids, as little-endian 32-bit integers, of words that follow ``lead`` or start with a line's end.
 
     Two generations bound its size: when the young one is full it becomes
     the old one, and words still in use move back on their next lookup.
@@ -39,9 +45,66 @@ class WordCache(dict):
         super().__init__()
         self.any_case = any_case  # the tokenizer lower-cases by itself
         self.tokenizer, self.lead, self.limit, self.old = tokenizer, lead, limit, {}
+        # Always encoded apart from the words around it.
+        self.mark = "!" if lead else " . "
+        self.mark_id = self.encode(self.mark)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # Unlike encode(), this doesn't work out where in the text each id stands.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _encode_led(self, word: str) -> bytes:
+        return self.encode(word if word[:1] == "\n" else self.lead + word)
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, which a mark keeps apart in one text."""
+        ids = self.encode(self.mark.join([w if w[0] == "\n" else self.lead + w for w in words]))
+        marks = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.mark_id, "<u4")[0])
+        if len(self.mark_id) != 4 or len(marks) != len(words) - 1:
+            return [self._encode_led(w) for w in words]
+        return [ids[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(ids)])]
+
+    def encode_words(self, words: pa.Array) -> list[bytes]:
+        """Ids of every word. New words of letters, with or without punctuation behind them, are encoded many at a time."""
+        cores = pc.utf8_rtrim(words, string.punctuation)
+        tailed = np.not_equal(pc.binary_length(cores), pc.binary_length(words))
+        coded = (pc.ascii_lower(cores) if self.any_case else cores).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        known = list(map(self.get, distinct))
+        kept: dict[str, bytes] = {}
+        new = []
+        letters = pc.match_substring_regex(coded.dictionary, _LETTERS).to_numpy(zero_copy_only=False)
+        for k in np.flatnonzero(letters).tolist():
+            if known[k] is None:
+                word = distinct[k]
+                if word in self.old:
+                    known[k] = kept[word] = self.old[word]
+                else:
+                    new.append(k)
+        for at in range(0, len(new), TOGETHER):
+            some = new[at : at + TOGETHER]
+            for k, ids in zip(some, self._encode_letters([distinct[k] for k in some])):
+                known[k] = ids
+                if len(distinct[k]) <= 40:
+                    kept[distinct[k]] = ids
+        which = coded.indices.to_numpy()
+        found = [known[k] for k in which.tolist()]
+        tails: dict[str, bytes] = {}
+        odd = ~letters[which]
+        others = np.flatnonzero(tailed | odd)
+        for k, word in zip(others.tolist(), words.take(pa.array(others)).to_pylist()):
+            tail = word[len(distinct[which[k]]) :]
+            if odd[k] or "<|" in tail:
+                found[k] = self[word]
+                continue
+            if tail not in tails:
+                tails[tail] = self.encode(tail)
+            found[k] += tails[tail]
+        if len(self) + len(kept) > self.limit:
+            self.old = dict(self)
+            self.clear()
+        self.update(kept)
+        return found
 
     def __missing__(self, word: str) -> bytes:
         if "<|" not in word:
@@ -53,7 +116,7 @@ class WordCache(dict):
             if core and len(core) < len(word) and core[-1].lower().isalpha() and core[-1] < "ɐ":
                 tail = "\0" + word[len(core) :]
                 return self[core] + (self.get(tail) or self.setdefault(tail, self.encode(tail[1:])))
-        ids = self.old.get(word) or self.encode(self.lead + word)
+        ids = self.old.get(word) or self._encode_led(word)
         if len(word) <= 40:
             if len(self) >= self.limit:
                 self.old = dict(self)
@@ -115,12 +178,16 @@ class TextEncoder:
 
     def _encode_slice(self, texts: list[str | None]) -> Iterator[bytes]:
         plain = [self._is_plain(t) for t in texts]
-        chosen = pa.array([t for t, p in zip(texts, plain) if p], pa.large_string())
+        whole = [t for t, p in zip(texts, plain) if p]
+        if self.keeps_space:
+            # Lines begin with a word of their own, which keeps the line's end in front.
+            whole = [_LINE_END.sub(" \n", t) for t in whole]
+        chosen = pa.array(whole, pa.large_string())
         split = pc.split_pattern(chosen, " ") if self.keeps_space else pc.utf8_split_whitespace(chosen)
         ends = split.offsets.to_numpy()
         words = split.flatten().dictionary_encode()
         which = words.indices.to_numpy()
-        ids = list(map(self.later.__getitem__, words.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        ids = self.later.encode_words(words.dictionary)
         if self.keeps_space and len(chosen):
             # The first word of a text has no space before it.
             heads = ends[:-1]

@@ -23,7 +23,7 @@ from ladderflow.llm.packing import HarmonicPacker, pack_documents
 from ladderflow.llm.simhash import near_duplicate_groups
 from ladderflow.llm.substring_dedup import remove_repeated_passages
 from ladderflow.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
-from ladderflow.llm.tokens import TextEncoder, read_tokenizer
+from ladderflow.llm.tokens import TextEncoder, WordCache, read_tokenizer
 from ladderflow.llm.toxicity import fit_model, with_toxicity
 
 from . import brute
@@ -171,6 +171,21 @@ def test_encoder_equals_tokenizer(name):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together(name, monkeypatch):
+    path, rng = queries.tokenizer_file(name), random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzéñÉİ"
+    words = ["".join(rng.choices(letters, k=7)) + rng.choice(["", ",", ".\n", "!"]) for _ in range(4000)]
+    text = " ".join(words).replace("\n ", "\n")
+    tokenizer, encoder = Tokenizer.from_file(path), TextEncoder(read_tokenizer(path))
+    calls, encode = [], WordCache.encode
+    monkeypatch.setattr(WordCache, "encode", lambda cache, part: calls.append(part) or encode(cache, part))
+    (ids,) = encoder.encode_all([text])
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    # Words with the letter İ are encoded alone.
+    assert len(calls) < sum("İ" in w for w in words) + 100
+
+
 def test_languages_and_toxicity_on_unseen_texts(spark):
     rng = random.Random(4)
     sounds = {"aa": ["ka", "ro", "mi", "ta"], "bb": ["sch", "ung", "er", "ich"], "cc": ["ção", "lh", "em", "ar"]}
